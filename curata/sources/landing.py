@@ -39,12 +39,10 @@ def usable_file(file_name, size_bytes):
     return (size_bytes > 0) & ~file_name.startswith("_")
 
 
-def locate_sources(listing: DataFrame, required=REQUIRED_FORMS) -> DataFrame:
-    """(folder, required_name, status, path, complete) for every folder of the listing.
+def folder_tallies(listing: DataFrame, required=REQUIRED_FORMS) -> DataFrame:
+    """Per folder: how many usable files match each required name, and the largest path.
 
-    A file matches when its whole lower-cased name equals the required name.  Status is
-    'found' with the single match's path, 'missing', or 'ambiguous' for two or more.
-    ``complete`` is true on both rows of a folder when every required name is found.
+    An aggregate that also runs on a stream, where it is kept up to date per folder.
     """
     name = F.lower(F.col("file_name"))
     ok = usable_file(F.col("file_name"), F.col("size_bytes"))
@@ -52,7 +50,11 @@ def locate_sources(listing: DataFrame, required=REQUIRED_FORMS) -> DataFrame:
     for i, req in enumerate(required):
         hit = ok & (name == F.lit(req))
         aggs += [F.count_if(hit).alias(f"n{i}"), F.max(F.when(hit, F.col("path"))).alias(f"p{i}")]
-    per_folder = listing.groupBy("folder").agg(*aggs)
+    return listing.groupBy("folder").agg(*aggs)
+
+
+def manifest_rows(tallies: DataFrame, required=REQUIRED_FORMS) -> DataFrame:
+    """Two rows per folder from its tallies: status, path and completeness."""
     complete = F.lit(True)
     for i in range(len(required)):
         complete = complete & (F.col(f"n{i}") == 1)
@@ -66,11 +68,21 @@ def locate_sources(listing: DataFrame, required=REQUIRED_FORMS) -> DataFrame:
                 F.when(n == 1, F.col(f"p{i}")).alias("path"),
             )
         )
-    return per_folder.select("folder", F.explode(F.array(*entries)).alias("e"), complete.alias("complete")).select(
+    return tallies.select("folder", F.explode(F.array(*entries)).alias("e"), complete.alias("complete")).select(
         "folder", "e.required_name", "e.status", "e.path", "complete"
     )
 
 
+def locate_sources(listing: DataFrame, required=REQUIRED_FORMS) -> DataFrame:
+    """(folder, required_name, status, path, complete) for every folder of the listing.
+
+    A file matches when its whole lower-cased name equals the required name.  Status is
+    'found' with the single match's path, 'missing', or 'ambiguous' for two or more.
+    ``complete`` is true on both rows of a folder when every required name is found.
+    """
+    return manifest_rows(folder_tallies(listing, required), required)
+
+
 def found_paths(manifest: DataFrame) -> DataFrame:
     """Paths of the required files in complete folders, one row each."""
     return manifest.where(F.col("complete") & (F.col("status") == "found")).select("folder", "required_name", "path")
