@@ -17,8 +17,9 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 # A whole line that is a comma-separated sequence of such fields.
 WELL_FORMED_LINE = r"\A" + _FIELD + r"(?:," + _FIELD + r")*+\z"
 
-# Each field together with the comma (or line start) before it; group 1 is the field.
-FIELD_WITH_SEPARATOR = r"(?:\A|,)(" + _FIELD + r")"
+# Each field with the comma before it; group 1 is the field.  Lines get a leading
+# comma first, so every match consumes at least that comma.
+FIELD_WITH_SEPARATOR = r",(" + _FIELD + r")"
 
 
 def is_well_formed(line: Column) -> Column:
@@ -31,9 +32,7 @@ def raw_fields(line: Column) -> Column:
 
     An empty line gives one empty field, like any CSV reader.
     """
-    return F.when(line == "", F.array(F.lit(""))).otherwise(
-        F.regexp_extract_all(line, F.lit(FIELD_WITH_SEPARATOR), 1)
-    )
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_WITH_SEPARATOR), 1)
 
 
 def unquote(field: Column) -> Column:

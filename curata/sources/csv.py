@@ -75,7 +75,7 @@ def parse_lines(
     records = split.where(good).select(
         F.col(path_col),
         F.col(line_no_col),
-        *[F.col("__fields")[i].alias(name) for i, name in enumerate(fields)],
+        *[F.get(F.col("__fields"), i).alias(name) for i, name in enumerate(fields)],
     )
     quarantine = split.where(~good).select(
         F.col(path_col),
