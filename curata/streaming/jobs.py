@@ -89,7 +89,8 @@ def run(query: StreamingQuery) -> StreamingQuery:
 def curate_stream(spark: SparkSession, job: Stream, schema, types: dict, key: str = "student_id", trigger=None) -> StreamingQuery:
     """Append each new distinct typed row once, partitioned by key bucket."""
     rows = typed_rows(arrivals(spark, job.source, schema), types).dropDuplicates()
-    out = rows.withColumn("key_bucket", key_bucket(key))
+    # One task per bucket writes it, so a batch adds at most one file per bucket.
+    out = rows.withColumn("key_bucket", key_bucket(key)).repartition("key_bucket")
     writer = (
         out.writeStream.format("parquet")
         .option("path", job.sink)
