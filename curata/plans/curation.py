@@ -156,19 +156,31 @@ def counts_frame(spark: SparkSession, counts) -> DataFrame:
 # ---------------------------------------------------------------- registered jobs
 
 
+def _written(spark: SparkSession, job: str, table: str, curated: Curated) -> DataFrame:
+    """Write a curated frame as its Parquet table and return the table as written."""
+    from curata.sources.tables import output_root
+
+    path = f"{output_root(spark, job)}/{table}"
+    try:
+        write_parquet(curated.df, path)
+    finally:
+        curated.release()
+    return read_parquet(spark, path)
+
+
 def curate_responses(spark: SparkSession, root: str) -> DataFrame:
-    """Curated student table: clean headers, typed, stamped, deduplicated, bucketed."""
-    return curated_responses(spark, root).df
+    """Curated student table (clean headers, typed, stamped, deduplicated, bucketed), written."""
+    return _written(spark, "curate_responses", CURATED_STUDENT, curated_responses(spark, root, keep=True))
 
 
 def curate_assessments(spark: SparkSession, root: str) -> DataFrame:
-    """Curated stress-level table: clean headers, typed, stamped, deduplicated."""
-    return curated_assessments(spark, root).df
+    """Curated stress-level table (clean headers, typed, stamped, deduplicated), written."""
+    return _written(spark, "curate_assessments", CURATED_LEVELS, curated_assessments(spark, root))
 
 
 def build_master_table(spark: SparkSession, root: str) -> DataFrame:
-    """Master table: curated responses left-joined to curated assessments by student."""
-    return master_frame(spark, root)
+    """Master table: curated responses left-joined to curated assessments, written."""
+    return _written(spark, "build_master_table", MASTER, Curated(master_frame(spark, root)))
 
 
 def build_curated_tables(spark: SparkSession, root: str) -> DataFrame:
