@@ -64,6 +64,21 @@ def infer_upload_schema(spark: SparkSession, root: str) -> DataFrame:
     return types.join(names, "position", "left").select("position", "column_name", "inferred_type", "non_null")
 
 
+def upload_quarantine_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per uploaded file and reason: quarantined lines, and the first and last line number.
+
+    Shows which exports are damaged (cut-short rows, extra fields, broken quoting)
+    before their records reach the dashboard.
+    """
+    bad = parse_lines(read_table(spark, root, UPLOADS)).quarantine
+    return bad.groupBy("upload_path", "reason").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.min("line_no").alias("first_line"),
+        F.max("line_no").alias("last_line"),
+    )
+
+
 def upload_dashboard_summary(spark: SparkSession, root: str) -> DataFrame:
     """Dashboard metrics and bucket counts over all uploaded records."""
     return upload_summary(parse_lines(read_table(spark, root, UPLOADS)).records)
+

@@ -122,6 +122,15 @@ def test_upload_jobs(spark, sf001):
     assert summary[("metric", "rows")] == records.count()
 
 
+def test_upload_quarantine_report(spark, sf001):
+    report = uploads.upload_quarantine_report(spark, sf001)
+    lines = spark.read.parquet(os.path.join(sf001, "upload_lines.parquet"))
+    body = lines.where((F.col("line_no") != 1) & (F.col("line") != "")).count()
+    records = uploads.parse_upload_csv(spark, sf001).count()
+    assert report.agg(F.sum("lines")).first()[0] == body - records
+    assert report.where(F.col("first_line") > F.col("last_line")).count() == 0
+
+
 def test_listing_a_real_folder(spark, scratch):
     drop = os.path.join(scratch, "site-1", "2025-09-02")
     os.makedirs(drop)
