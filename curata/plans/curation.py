@@ -245,7 +245,7 @@ def stress_buckets_approx(spark: SparkSession, root: str) -> DataFrame:
     return _bucketed(spark, root, 0.05)
 
 
-def stress_buckets_reference_nulls(spark: SparkSession, root: str) -> DataFrame:
+def stress_buckets_missing_as_high(spark: SparkSession, root: str) -> DataFrame:
     """Exact-cut labels where a missing level falls into 'high'."""
     return _bucketed(spark, root, 0.0, null_label="high")
 

@@ -72,7 +72,7 @@ STRESS_CUT_POINTS_SQL = CURATED_TABLES_SQL + "SELECT q1, q2, n FROM cuts"
 
 STRESS_BUCKETS_SQL = CURATED_TABLES_SQL + "SELECT student_id, submit_time, stress_level, stress_bucket FROM curated_student"
 
-STRESS_BUCKETS_REFERENCE_NULLS_SQL = (
+STRESS_BUCKETS_MISSING_AS_HIGH_SQL = (
     CURATED_TABLES_SQL
     + "SELECT student_id, submit_time, stress_level, coalesce(stress_bucket, 'high') AS stress_bucket FROM curated_student"
 )

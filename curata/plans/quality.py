@@ -24,6 +24,7 @@ from curata.operators.columns import header_mapping
 from curata.operators.dedup import duplicate_summary as duplicate_table
 from curata.operators.summaries import grouped_means, row_counts, unpivot_counts
 from curata.plans.curation import ASSESSMENTS, RESPONSES, curated_assessments, curated_responses
+from curata.plans.curation_sql import CURATED_TABLES_SQL
 from curata.sources.tables import output_root, read_table, read_tables, write_parquet
 
 RAW_TABLES = ("stress_responses", "level_assessments", "landing_files", "upload_lines")
@@ -181,6 +182,19 @@ def assessment_score_histograms(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- DuckDB statements
 
+DAILY_RESPONSE_COUNTS_SQL = CURATED_TABLES_SQL + """
+SELECT survey_date, count(*) AS responses,
+       round(avg(CASE WHEN NOT isnan(stress_level) THEN stress_level END), 2) AS avg_stress
+FROM curated_student GROUP BY survey_date"""
+
+ASSESSMENT_SCORE_HISTOGRAMS_SQL = CURATED_TABLES_SQL + """
+SELECT 'anxiety_score' AS score_name, anxiety_score AS score, count(*) AS rows FROM curated_stress_levels GROUP BY 2
+UNION ALL SELECT 'depression_score', depression_score, count(*) FROM curated_stress_levels GROUP BY 2
+UNION ALL SELECT 'self_esteem', self_esteem, count(*) FROM curated_stress_levels GROUP BY 2
+UNION ALL SELECT 'sleep_quality', sleep_quality, count(*) FROM curated_stress_levels GROUP BY 2
+UNION ALL SELECT 'headache_freq', headache_freq, count(*) FROM curated_stress_levels GROUP BY 2
+UNION ALL SELECT 'peer_pressure', peer_pressure, count(*) FROM curated_stress_levels GROUP BY 2"""
+
 _NUM = r"-?[0-9]+(\.[0-9]+)?"
 _CAL = r"[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
 

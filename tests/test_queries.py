@@ -15,7 +15,7 @@ from curata.plans import curation, curation_sql, dashboard, landing, quality
 CASES = {
     "stress_cut_points": (curation.stress_cut_points, curation_sql.STRESS_CUT_POINTS_SQL),
     "stress_buckets": (curation.stress_buckets, curation_sql.STRESS_BUCKETS_SQL),
-    "stress_buckets_reference_nulls": (curation.stress_buckets_reference_nulls, curation_sql.STRESS_BUCKETS_REFERENCE_NULLS_SQL),
+    "stress_buckets_missing_as_high": (curation.stress_buckets_missing_as_high, curation_sql.STRESS_BUCKETS_MISSING_AS_HIGH_SQL),
     "deduplicate_responses": (curation.deduplicate_responses, curation_sql.DEDUPLICATE_RESPONSES_SQL),
     "deduplicate_assessments": (curation.deduplicate_assessments, curation_sql.DEDUPLICATE_ASSESSMENTS_SQL),
     "master_join_fanout": (dashboard.master_join_fanout, dashboard.MASTER_JOIN_FANOUT_SQL),
@@ -43,9 +43,31 @@ CASES = {
     "table_row_counts": (quality.table_row_counts, quality.TABLE_ROW_COUNTS_SQL),
     "duplicate_summary": (quality.duplicate_summary, quality.DUPLICATE_SUMMARY_SQL),
     "profile_numeric_text": (quality.profile_numeric_text, quality.PROFILE_NUMERIC_TEXT_SQL),
+    "daily_response_counts": (quality.daily_response_counts, quality.DAILY_RESPONSE_COUNTS_SQL),
+    "assessment_score_histograms": (quality.assessment_score_histograms, quality.ASSESSMENT_SCORE_HISTOGRAMS_SQL),
 }
 
 
+def test_sketch_cut_points_within_rank_error(spark):
+    folder = data_dir("sf0.01")
+    approx = curation.stress_cut_points_approx(spark, folder).first()
+    levels = sorted(
+        r[0]
+        for r in curation.curate(spark.read.parquet(f"{folder}/stress_responses.parquet")).df.select("stress_level").collect()
+        if r[0] is not None and r[0] == r[0]
+    )
+    n = len(levels)
+    assert approx.n == n
+    for q, p in ((approx.q1, 0.33), (approx.q2, 0.66)):
+        first = levels.index(q) + 1
+        last = n - levels[::-1].index(q)
+        assert any(abs(r - p * n) <= 0.05 * n for r in range(first, last + 1))
+    labels = curation.stress_buckets_approx(spark, folder)
+    order = {"low": 0, "moderate": 1, "high": 2}
+    pairs = sorted({(r.stress_level, order[r.stress_bucket]) for r in labels.where("stress_bucket IS NOT NULL").collect()})
+    assert all(a[1] <= b[1] for a, b in zip(pairs, pairs[1:]))
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_statement(spark, name, scale):
