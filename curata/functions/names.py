@@ -19,14 +19,15 @@ def snake_case(name: str) -> str:
 
     Other punctuation stays, runs of '_' are not collapsed and camel case is not split:
     'Student ID' gives 'student_id' and 'Q1. Feeling anxious?' gives
-    'q1__feeling_anxious?'.  Applying the rule to its own output changes nothing.
+    'q1__feeling_anxious?'.  White space that deleting a bracket leaves at an end is
+    trimmed too, so applying the rule to its own output changes nothing.
     """
     out = name.strip().lower()
     for ch in SNAKE_TO_UNDERSCORE:
         out = out.replace(ch, "_")
     for ch in SNAKE_DELETE:
         out = out.replace(ch, "")
-    return out
+    return out.strip()
 
 
 def light_case(name: str) -> str:
