@@ -58,7 +58,8 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> t
     return (F.broadcast(df) if small else df), small
 
 
-def _right_renamed(left: DataFrame, right: DataFrame, key: str, suffix: str) -> DataFrame:
+def suffix_clashes(left: DataFrame, right: DataFrame, key: str, suffix: str = "_right") -> DataFrame:
+    """``right`` with non-key columns that clash with ``left`` renamed by ``suffix``."""
     left_names = set(left.columns)
     cols = []
     for name in right.columns:
@@ -72,7 +73,8 @@ def _right_renamed(left: DataFrame, right: DataFrame, key: str, suffix: str) ->
     return right.select(*cols)
 
 
-def _ordered(df: DataFrame, key: str, left: DataFrame, right: DataFrame) -> DataFrame:
+def ordered_columns(df: DataFrame, key: str, left: DataFrame, right: DataFrame) -> DataFrame:
+    """The key, then the other left columns, then the other right columns."""
     names = [key] + [c for c in left.columns if c != key] + [c for c in right.columns if c != key]
     if len(set(names)) != len(names):
         raise DuplicateColumnError(f"join output repeats a column name: {names}")
@@ -126,10 +128,10 @@ def auto_join(
     key = shared_key(left, right, candidates)
     if key is None:
         return left
-    right = _right_renamed(left, right, key, suffix)
+    right = suffix_clashes(left, right, key, suffix)
     hot = hot_keys(left, key, hot_min_rows, hot_fraction) if split_hot_keys else []
     if not hot:
-        return _ordered(left.join(right, key, "left"), key, left, right)
+        return ordered_columns(left.join(right, key, "left"), key, left, right)
 
     k = F.col(quoted(key))
     is_hot = k.isin(hot)
@@ -140,4 +142,4 @@ def auto_join(
         warm = left_hot.join(right_hot, key, "left")
     else:
         warm = _salted(left_hot, right.where(is_hot), key, salt_buckets)
-    return _ordered(cold, key, left, right).unionByName(_ordered(warm, key, left, right))
+    return ordered_columns(cold, key, left, right).unionByName(ordered_columns(warm, key, left, right))

@@ -7,12 +7,13 @@ available and stops; pass ``trigger={"processingTime": "1 minute"}`` to keep run
 
 * The curated form streams deduplicate against every row seen before (state grows with
   the distinct rows; a RocksDB state store keeps it on disk) and append to Parquet
-  sinks partitioned by key bucket.
+  sinks.
 * Summary streams read those sinks as streams, aggregate in update mode and write the
   changed keys per batch (see ``changelog``).
 * The daily stream closes a day once it can accept no more rows, with a state timeout.
-* The master refresh recomputes only the key buckets a batch touched and overwrites
-  those partitions, replacing provisional unmatched rows once their match arrives.
+* The master is kept as matched pairs appended by a stream-stream join; responses
+  without a match are added at read time, so a provisional unmatched row is replaced
+  as soon as its match arrives, with no rewrite.
 """
 
 from __future__ import annotations
@@ -26,16 +27,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from curata.functions.clock import day_start_micros, epoch_micros
-from curata.operators.joins import auto_join, broadcast_if_small
+from curata.operators.joins import broadcast_if_small, ordered_columns, suffix_clashes
 from curata.operators.summaries import MEASURES, kpis
 from curata.sources.csv import MASTER_EXPORT_FIELDS, parse_lines
 from curata.sources.landing import REQUIRED_FORMS, folder_tallies, manifest_rows
 from curata.streaming import changelog
 from curata.streaming.rows import (
     ASSESSMENT_TYPES,
-    KEY_BUCKETS,
     RESPONSE_TYPES,
-    key_bucket,
     typed_rows,
     with_bucket_label,
 )
@@ -86,16 +85,13 @@ def run(query: StreamingQuery) -> StreamingQuery:
 # ---------------------------------------------------------------- curated forms
 
 
-def curate_stream(spark: SparkSession, job: Stream, schema, types: dict, key: str = "student_id", trigger=None) -> StreamingQuery:
-    """Append each new distinct typed row once, partitioned by key bucket."""
+def curate_stream(spark: SparkSession, job: Stream, schema, types: dict, trigger=None) -> StreamingQuery:
+    """Append each new distinct typed row once to a Parquet sink."""
     rows = typed_rows(arrivals(spark, job.source, schema), types).dropDuplicates()
-    # One task per bucket writes it, so a batch adds at most one file per bucket.
-    out = rows.withColumn("key_bucket", key_bucket(key)).repartition("key_bucket")
     writer = (
-        out.writeStream.format("parquet")
+        rows.writeStream.format("parquet")
         .option("path", job.sink)
         .option("checkpointLocation", job.checkpoint)
-        .partitionBy("key_bucket")
         .outputMode("append")
     )
     return _start(writer, trigger)
@@ -110,8 +106,8 @@ def curate_assessments_stream(spark, job: Stream, schema, trigger=None) -> Strea
 
 
 def curated_rows(spark: SparkSession, sink: str) -> DataFrame:
-    """The committed rows of a curated sink, without the bucket column."""
-    return spark.read.parquet(sink).drop("key_bucket")
+    """The committed rows of a curated sink."""
+    return spark.read.parquet(sink)
 
 
 # ---------------------------------------------------------------- summaries of a curated sink
@@ -266,36 +262,43 @@ def landing_manifest_result(spark, out: str, required=REQUIRED_FORMS) -> DataFra
 # ---------------------------------------------------------------- the master table
 
 
-def refresh_master_buckets(spark, left_sink: str, right_sink: str, master: str, buckets, cut_points) -> None:
-    """Recompute the master rows of the given key buckets and overwrite those partitions."""
-    chosen = F.col("key_bucket").isin(list(buckets))
-    left = with_bucket_label(spark.read.parquet(left_sink).where(chosen).drop("key_bucket"), cut_points)
-    right = spark.read.parquet(right_sink).where(chosen).drop("key_bucket")
-    joined = auto_join(left, right).withColumn("key_bucket", key_bucket("student_id"))
-    (
-        joined.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("key_bucket")
-        .parquet(master)
-    )
+def _master_sides(left: DataFrame, right: DataFrame, cut_points):
+    left = with_bucket_label(left, cut_points)
+    right = suffix_clashes(left, right, "student_id")
+    return left, right
 
 
-def master_refresh_stream(
-    spark, left_sink: str, right_sink: str, master: str, checkpoint: str, cut_points, trigger=None
+def master_pairs_stream(
+    spark, left_sink: str, right_sink: str, pairs: str, checkpoint: str, cut_points, trigger=None
 ) -> StreamingQuery:
-    """Keep the master table current from the two curated sinks, bucket by bucket."""
-    touched = sink_stream(spark, left_sink).select("key_bucket").unionByName(
-        sink_stream(spark, right_sink).select("key_bucket")
-    )
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        buckets = [r[0] for r in batch.distinct().limit(KEY_BUCKETS + 2).collect()]
-        if buckets:
-            refresh_master_buckets(spark, left_sink, right_sink, master, buckets, cut_points)
+    """Append every (response, assessment) pair of equal student id once, as either arrives.
 
-    writer = touched.writeStream.option("checkpointLocation", checkpoint).foreachBatch(refresh)
+    A stream-stream inner join: each side's rows wait in state for matches from the
+    other, so a pair is written when its later half arrives, whichever side that is.
+    """
+    left, right = _master_sides(sink_stream(spark, left_sink), sink_stream(spark, right_sink), cut_points)
+    joined = ordered_columns(left.join(right, "student_id"), "student_id", left, right)
+    writer = (
+        joined.writeStream.format("parquet")
+        .option("path", pairs)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+    )
     return _start(writer, trigger)
 
 
-def master_result(spark, master: str) -> DataFrame:
-    return spark.read.parquet(master).drop("key_bucket")
+def master_result(spark, left_sink: str, right_sink: str, pairs: str, cut_points) -> DataFrame:
+    """The current master table: the matched pairs, plus each response with no match.
+
+    Responses without a match are found at read time with an anti join against the
+    assessed student ids, so a provisional unmatched row disappears as soon as its
+    first match is written, without rewriting anything.
+    """
+    left, right = _master_sides(spark.read.parquet(left_sink), spark.read.parquet(right_sink), cut_points)
+    matched = spark.read.parquet(pairs)
+    keys = right.select("student_id").where(F.col("student_id").isNotNull()).distinct()
+    lonely = left.join(keys, "student_id", "left_anti")
+    for f in right.schema.fields:
+        if f.name != "student_id":
+            lonely = lonely.withColumn(f.name, F.lit(None).cast(f.dataType))
+    return matched.unionByName(ordered_columns(lonely, "student_id", left, right))
