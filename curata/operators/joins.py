@@ -84,21 +84,16 @@ def ordered_columns(df: DataFrame, key: str, left: DataFrame, right: DataFrame)
 def hot_keys(df: DataFrame, key: str, min_rows: int, fraction: float, max_keys: int = 10_000) -> list:
     """Keys holding at least max(min_rows, fraction * rows) rows.
 
-    At most 1/fraction keys can pass, so the list brought back is bounded.
+    One pass counts rows per key and keeps the largest keys with at least ``min_rows``
+    (a bounded top-k); only if there are any is the table counted for the fraction.
+    At most 1/fraction keys can pass, so with ``max_keys`` above that none is missed.
     """
-    total = df.count()
-    threshold = max(min_rows, math.ceil(total * fraction))
-    if total < threshold:
+    per_key = df.where(F.col(quoted(key)).isNotNull()).groupBy(quoted(key)).count()
+    candidates = per_key.where(F.col("count") >= min_rows).orderBy(F.desc("count")).limit(max_keys).collect()
+    if not candidates:
         return []
-    rows = (
-        df.where(F.col(quoted(key)).isNotNull())
-        .groupBy(quoted(key))
-        .count()
-        .where(F.col("count") >= threshold)
-        .limit(max_keys + 1)
-        .collect()
-    )
-    return [r[0] for r in rows]
+    threshold = max(min_rows, math.ceil(df.count() * fraction))
+    return [r[0] for r in candidates if r["count"] >= threshold]
 
 
 def _salted(left: DataFrame, right: DataFrame, key: str, buckets: int) -> DataFrame:

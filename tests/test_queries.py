@@ -74,3 +74,18 @@ def test_job_matches_statement(spark, name, scale):
     job, sql = CASES[name]
     folder = data_dir(scale)
     assert_same_as_sql(job(spark, folder), folder, sql)
+
+
+@pytest.mark.parametrize("ansi, zone", [("false", "America/New_York"), ("true", "Asia/Kolkata")])
+def test_results_do_not_depend_on_session_settings(spark, ansi, zone):
+    folder = data_dir("odd")
+    names = ["stress_cut_points", "cast_temporal_text", "late_file_rows", "headline_metrics", "facet_values_cascading"]
+    old = {k: spark.conf.get(k) for k in ("spark.sql.ansi.enabled", "spark.sql.session.timeZone")}
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        for n in names:
+            assert_same_as_sql(CASES[n][0](spark, folder), folder, CASES[n][1])
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
