@@ -24,7 +24,7 @@ from curata.operators.columns import drop_columns, normalize_columns, run_instan
 from curata.operators.dedup import deduplicate
 from curata.operators.joins import DEFAULT_KEYS, auto_join
 from curata.operators.quantiles import approx_quantiles, exact_quantiles, quantile_bucket
-from curata.sources.tables import materialize, read_parquet, read_table, write_parquet
+from curata.sources.tables import materialize, read_parquet, read_table, reuse, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -75,7 +75,9 @@ def curate(
 
     ``rel_error=0`` takes exact cut points; a positive value uses the sketch.  With
     ``keep`` the deduplicated rows are materialized once for the cut-point pass and the
-    write that follows; call ``release`` afterwards.
+    write that follows; call ``release`` afterwards.  Otherwise, when labelling, the
+    deduplicated rows are checkpointed if the session names a checkpoint folder, so the
+    cut-point pass and later jobs share one deduplication.
     """
     df = normalize_columns(drop_columns(raw, drop), "snake")
     typed, types = type_text_columns(df, min_ratio)
@@ -83,6 +85,8 @@ def curate(
     kept = None
     if keep and bucket_col:
         deduped = kept = materialize(deduped)
+    elif bucket_col:
+        deduped = reuse(deduped)
     cut = None
     if bucket_col:
         deduped, cut = quantile_bucket(deduped, bucket_col, bucket_out, rel_error=rel_error, null_label=null_label)

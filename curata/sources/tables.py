@@ -56,3 +56,15 @@ def materialize(df: DataFrame) -> DataFrame:
     from pyspark import StorageLevel
 
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Cut lineage for a frame read by several jobs, when the session has somewhere to put it.
+
+    With a checkpoint folder configured, the rows are written there once and every later
+    job reads them instead of recomputing (and reshuffling) them; nothing stays cached in
+    executor memory.  Without one the frame is returned as it is and recomputed.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
