@@ -268,18 +268,45 @@ def _master_sides(left: DataFrame, right: DataFrame, cut_points):
     return left, right
 
 
+def _salted_sides(left: DataFrame, right: DataFrame, hot_keys, buckets: int):
+    """Spread the rows of hot keys over ``buckets`` salts; other keys keep salt 0.
+
+    A left row takes one salt from a hash of its columns; a right row of a hot key is
+    copied to every salt, so each pair still meets exactly once, in one of ``buckets``
+    state partitions instead of one.
+    """
+    hot = F.col("student_id").isin(list(hot_keys)) if hot_keys else F.lit(False)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(buckets))
+    left = left.withColumn("__salt", F.when(hot, salt).otherwise(F.lit(0).cast("bigint")))
+    copies = F.when(hot, F.sequence(F.lit(0).cast("bigint"), F.lit(buckets - 1).cast("bigint")))
+    right = right.withColumn("__salt", F.explode(copies.otherwise(F.array(F.lit(0).cast("bigint")))))
+    return left, right
+
+
 def master_pairs_stream(
-    spark, left_sink: str, right_sink: str, pairs: str, checkpoint: str, cut_points, trigger=None
+    spark,
+    left_sink: str,
+    right_sink: str,
+    pairs: str,
+    checkpoint: str,
+    cut_points,
+    hot_keys=(),
+    salt_buckets: int = 8,
+    trigger=None,
 ) -> StreamingQuery:
     """Append every (response, assessment) pair of equal student id once, as either arrives.
 
     A stream-stream inner join: each side's rows wait in state for matches from the
     other, so a pair is written when its later half arrives, whichever side that is.
+    Keys known to be hot (a shared account, say, from a batch ``hot_keys`` pass) are
+    salted so their state is spread over several partitions.
     """
     left, right = _master_sides(sink_stream(spark, left_sink), sink_stream(spark, right_sink), cut_points)
-    joined = ordered_columns(left.join(right, "student_id"), "student_id", left, right)
+    salted_left, salted_right = _salted_sides(left, right, hot_keys, salt_buckets)
+    joined = salted_left.join(salted_right, ["student_id", "__salt"]).drop("__salt")
     writer = (
-        joined.writeStream.format("parquet")
+        ordered_columns(joined, "student_id", left, right)
+        .writeStream.format("parquet")
         .option("path", pairs)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")

@@ -109,3 +109,19 @@ def test_landing_manifest_stream_equals_batch(spark, scratch):
     jobs.run(jobs.landing_manifest_stream(spark, job, listing.schema))
     streamed = sorted(map(tuple, jobs.landing_manifest_result(spark, job.sink).collect()), key=str)
     assert streamed == sorted(map(tuple, locate_sources(listing).collect()), key=str)
+
+
+def test_master_pairs_with_salted_hot_key(spark, scratch):
+    # Made-up curated sinks: student 1 is a shared account with many responses.
+    left_rows = [(1, f"r{i}", float(i % 10)) for i in range(40)] + [(2, "x", 5.0), (None, "y", 3.0), (3, "z", 9.0)]
+    right_rows = [(1, 11), (1, 12), (2, 21), (None, 99), (4, 41)]
+    left_sink, right_sink = os.path.join(scratch, "left"), os.path.join(scratch, "right")
+    spark.createDataFrame(left_rows, "student_id bigint, comments string, stress_level double").write.parquet(left_sink)
+    spark.createDataFrame(right_rows, "student_id bigint, anxiety_score int").write.parquet(right_sink)
+    results = []
+    for hot in ((), (1,)):
+        pairs = os.path.join(scratch, f"pairs{len(hot)}")
+        jobs.run(jobs.master_pairs_stream(spark, left_sink, right_sink, pairs, pairs + "_cp", (4.0, 6.0), hot_keys=hot))
+        results.append(sorted(map(str, jobs.master_result(spark, left_sink, right_sink, pairs, (4.0, 6.0)).collect())))
+    assert results[0] == results[1]
+    assert len(results[0]) == 40 * 2 + 1 + 1 + 1
