@@ -25,7 +25,6 @@ from curata.operators.quantiles import (
     exact_quantiles,
     label_by_cut_points,
     quantile_bucket,
-    quantiles,
 )
 from curata.operators.summaries import (
     facet_value_counts,
@@ -66,7 +65,6 @@ __all__ = [
     "preview",
     "profile_text",
     "quantile_bucket",
-    "quantiles",
     "rewrite_numeric_text",
     "rewrite_temporal_text",
     "row_counts",

@@ -17,7 +17,6 @@ from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from curata.operators.casting import type_text_columns
 from curata.operators.columns import drop_columns, normalize_columns, run_instant, stamp_ingestion

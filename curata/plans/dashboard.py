@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curata.functions.text import mean_2dp
 from curata.operators.columns import numeric_columns as numeric_column_list
 from curata.operators.summaries import (
     FACETS,

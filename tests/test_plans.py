@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir, rows_of
+from conftest import rows_of
 
 from curata.plans import curation, dashboard, landing, quality, uploads
 from curata.sources.csv import parse_lines
