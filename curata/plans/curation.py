@@ -35,6 +35,9 @@ MASTER = "master_table"
 
 RUN_AT_CONF = "curata.run.at"
 
+# Facet columns the master table is clustered by when written, most selective first.
+MASTER_CLUSTER = ("department", "gender")
+
 
 @dataclass
 class Curated:
@@ -144,7 +147,8 @@ def build_tables(
 
     left = read_parquet(spark, paths[CURATED_STUDENT])
     right = read_parquet(spark, paths[CURATED_LEVELS])
-    write_parquet(auto_join(left, right, candidates), paths[MASTER])
+    # The dashboard filters the master by facet; clustering keeps those filters selective.
+    write_parquet(auto_join(left, right, candidates), paths[MASTER], cluster_by=MASTER_CLUSTER)
     if on_written:
         on_written(MASTER)
     counts = [(n, read_parquet(spark, p).count()) for n, p in paths.items()]

@@ -26,8 +26,14 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_parquet(df: DataFrame, path: str) -> None:
-    """Replace the Parquet folder at ``path`` with the rows of ``df``, unpartitioned."""
+def write_parquet(df: DataFrame, path: str, cluster_by=()) -> None:
+    """Replace the Parquet folder at ``path`` with the rows of ``df``, unpartitioned.
+
+    ``cluster_by`` sorts each task's rows by those columns before writing (no shuffle),
+    so Parquet row-group statistics are narrow and filters on them skip row groups.
+    """
+    if cluster_by:
+        df = df.sortWithinPartitions(*cluster_by)
     df.write.mode("overwrite").parquet(path)
 
 
