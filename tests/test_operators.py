@@ -251,3 +251,27 @@ def test_value_counts_and_facets(spark, responses):
 def test_is_empty(spark, responses):
     assert is_empty(responses).first().is_empty is False
     assert is_empty(responses.where(F.lit(False))).first().is_empty is True
+
+
+def test_equal_cut_points_leave_middle_empty(spark):
+    df = spark.createDataFrame([(1.0,), (1.0,), (1.0,), (1.0,), (2.0,)], "x double")
+    out, cut = quantile_bucket(df, "x", "b", rel_error=0)
+    assert cut == [1.0, 1.0]
+    assert sorted({(r.x, r.b) for r in out.collect()}) == [(1.0, "low"), (2.0, "high")]
+
+
+def test_small_side_is_broadcast_after_counting(spark):
+    from curata.plans.landing import late_rows
+
+    responses = spark.createDataFrame(
+        [("/a", "2025-09-01 10:00:00"), ("/a", "bad"), ("/b", "2025-08-01 00:00:00")], "source_file string, submit_time string"
+    )
+    listing = spark.createDataFrame(
+        [("/a", "/d1", datetime(2025, 9, 2, 10)), ("/b", "/d2", datetime(2025, 9, 2))],
+        "path string, folder string, modified_at timestamp_ntz",
+    )
+    out = late_rows(responses, listing)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    got = {r.folder: (r.rows, r.late_rows, r.max_lag_days) for r in out.collect()}
+    assert got == {"/d1": (2, 0, 1.0), "/d2": (1, 1, 32.0)}
