@@ -112,15 +112,28 @@ def type_text_columns(df: DataFrame, min_ratio: float = 0.9, hints=DEFAULT_HINTS
     return apply_types(df, decided), decided
 
 
-def cast_numeric_strings(df: DataFrame, min_ratio: float = 0.9, columns=None) -> DataFrame:
-    """Turn text columns into doubles when enough cells are plain numbers."""
+def cast_numeric_strings(df: DataFrame, mode: str = "typed", min_ratio: float = 0.9, columns=None) -> DataFrame:
+    """Turn text columns into doubles when enough cells are plain numbers.
+
+    ``mode="text"`` instead rewrites each plain-number cell as its double text and keeps
+    every column text (no profiling pass).
+    """
+    if mode == "text":
+        return rewrite_numeric_text(df, columns)
     profiles = profile_text(df, columns, hints=())
     decided = {k: v for k, v in decide_types(profiles, min_ratio).items() if v == "double"}
     return apply_types(df, decided)
 
 
-def cast_temporal_strings(df: DataFrame, min_ratio: float = 0.9, hints=DEFAULT_HINTS, columns=None) -> DataFrame:
-    """Turn name-hinted text columns into date or timestamp_ntz when enough cells parse."""
+def cast_temporal_strings(
+    df: DataFrame, hints=DEFAULT_HINTS, mode: str = "typed", min_ratio: float = 0.9, columns=None
+) -> DataFrame:
+    """Turn name-hinted text columns into date or timestamp_ntz when enough cells parse.
+
+    ``mode="text"`` instead rewrites each parsable cell as its 'yyyy-MM-dd' date text.
+    """
+    if mode == "text":
+        return rewrite_temporal_text(df, hints, columns)
     columns = [c for c in (text_columns(df) if columns is None else columns) if has_hint(c, hints)]
     profiles = {k: TextProfile(k, p.non_null, 0, p.temporal, p.with_time) for k, p in profile_text(df, columns, hints).items()}
     return apply_types(df, decide_types(profiles, min_ratio))

@@ -7,9 +7,12 @@ aggregate.  Facet selections are value lists per column; an empty list filters n
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curata.operators.columns import normalize_columns
 from curata.operators.columns import numeric_columns as numeric_column_list
 from curata.operators.summaries import (
     FACETS,
@@ -58,30 +61,74 @@ class EmptyTableError(RuntimeError):
     """The table to summarise holds no row."""
 
 
-def summarize(master: DataFrame, selections: dict, bins: int = 30) -> DataFrame:
-    """(section, key, value) rows: metrics, bucket counts and a stress histogram.
+@dataclass
+class Page:
+    """Everything one dashboard page shows, each part a lazy DataFrame."""
+
+    options: DataFrame
+    metrics: DataFrame
+    buckets: DataFrame | None
+    histogram: DataFrame | None
+    preview: DataFrame
+
+
+def dashboard_page(
+    df: DataFrame,
+    selections: dict,
+    facets=FACETS,
+    measures: dict = MEASURES,
+    bucket_col: str = "stress_bucket",
+    histogram_col: str = "stress_level",
+    bins: int = 30,
+    preview_rows: int = 200,
+) -> Page:
+    """The whole page for a table: filter options, metrics, bucket counts, histogram, preview.
+
+    Names are first normalised by the light rule, as for any uploaded table.  Stops with
+    ``EmptyTableError`` when the table is empty; a part whose column is missing is None.
+    """
+    if df.isEmpty():
+        raise EmptyTableError("the table holds no row")
+    df = normalize_columns(df, "light")
+    chosen = filter_facets(df, selections)
+    return Page(
+        options=facet_values(df, facets, selections),
+        metrics=kpis(chosen, measures),
+        buckets=value_counts(chosen, bucket_col, dropna=True) if bucket_col in df.columns else None,
+        histogram=histogram(chosen, histogram_col, bins) if histogram_col in df.columns else None,
+        preview=preview(chosen, preview_rows),
+    )
+
+
+def summarize(master: DataFrame, selections: dict, bins: int = 30, measures: dict = MEASURES,
+              bucket_col: str = "stress_bucket", histogram_col: str = "stress_level") -> DataFrame:
+    """(section, key, value) rows: metrics, bucket counts and a histogram, as doubles.
 
     Stops with ``EmptyTableError`` before computing anything when the table is empty.
-    Cut points inside the table were fixed before this filter.
+    Cut points inside the table were fixed before this filter.  Sections whose column
+    is missing are left out.
     """
     if master.isEmpty():
         raise EmptyTableError("the master table holds no row")
     chosen = filter_facets(master, selections)
-    metrics = kpis(chosen, MEASURES)
+    metrics = kpis(chosen, measures)
     metric_rows = metrics.select(
         F.explode(
             F.array(
-                *[F.struct(F.lit(k).alias("key"), F.col(k).cast("double").alias("value")) for k in ["rows", *MEASURES]]
+                *[F.struct(F.lit(k).alias("key"), F.col(k).cast("double").alias("value")) for k in ["rows", *measures]]
             )
         ).alias("m")
     ).select(F.lit("metric").alias("section"), "m.key", "m.value")
-    buckets = value_counts(chosen, "stress_bucket", dropna=True).select(
-        F.lit("bucket").alias("section"), F.col("stress_bucket").alias("key"), F.col("rows").cast("double").alias("value")
-    )
-    hist = histogram(chosen, "stress_level", bins).select(
-        F.lit("histogram").alias("section"), F.col("bin").cast("string").alias("key"), F.col("n").cast("double").alias("value")
-    )
-    return metric_rows.unionByName(buckets).unionByName(hist)
+    out = metric_rows
+    if bucket_col in master.columns:
+        out = out.unionByName(value_counts(chosen, bucket_col, dropna=True).select(
+            F.lit("bucket").alias("section"), F.col(bucket_col).cast("string").alias("key"), F.col("rows").cast("double").alias("value")
+        ))
+    if histogram_col in master.columns:
+        out = out.unionByName(histogram(chosen, histogram_col, bins).select(
+            F.lit("histogram").alias("section"), F.col("bin").cast("string").alias("key"), F.col("n").cast("double").alias("value")
+        ))
+    return out
 
 
 # ---------------------------------------------------------------- registered jobs

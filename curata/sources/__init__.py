@@ -8,7 +8,7 @@ from curata.sources.csv import (
     parse_lines,
     scan_csv,
 )
-from curata.sources.jdbc import publish, read_jdbc, write_jdbc
+from curata.sources.jdbc import publish, publish_tables, read_jdbc, write_jdbc
 from curata.sources.landing import (
     REQUIRED_FORMS,
     MissingSourceError,
@@ -16,6 +16,7 @@ from curata.sources.landing import (
     list_landing,
     locate_sources,
     require_sources,
+    source_manifest,
 )
 from curata.sources.tables import materialize, output_root, read_parquet, read_table, read_tables, write_parquet
 
@@ -33,12 +34,14 @@ __all__ = [
     "output_root",
     "parse_lines",
     "publish",
+    "publish_tables",
     "read_jdbc",
     "read_parquet",
     "read_table",
     "read_tables",
     "require_sources",
     "scan_csv",
+    "source_manifest",
     "write_jdbc",
     "write_parquet",
 ]

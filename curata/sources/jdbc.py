@@ -79,3 +79,9 @@ def publish(tables: dict[str, DataFrame], url: str, properties: dict | None = No
         write_jdbc(df, url, name, properties, truncate=truncate)
         loaded.append((name, rows))
     return loaded
+
+
+def publish_tables(spark: SparkSession, root: str, names, url: str, properties: dict | None = None, truncate: bool = False):
+    """Load the Parquet tables ``<root>/<name>`` into the database, one after another."""
+    tables = {n: spark.read.parquet(f"{root.rstrip('/')}/{n}") for n in names}
+    return publish(tables, url, properties, truncate)

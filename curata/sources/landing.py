@@ -83,6 +83,11 @@ def locate_sources(listing: DataFrame, required=REQUIRED_FORMS) -> DataFrame:
     return manifest_rows(folder_tallies(listing, required), required)
 
 
+def source_manifest(spark: SparkSession, root: str, required=REQUIRED_FORMS, glob: str | None = None) -> DataFrame:
+    """List a landing folder and report every required form per drop folder."""
+    return locate_sources(list_landing(spark, root, glob), required)
+
+
 def found_paths(manifest: DataFrame) -> DataFrame:
     """Paths of the required files in complete folders, one row each."""
     return manifest.where(F.col("complete") & (F.col("status") == "found")).select("folder", "required_name", "path")

@@ -275,3 +275,20 @@ def test_small_side_is_broadcast_after_counting(spark):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     got = {r.folder: (r.rows, r.late_rows, r.max_lag_days) for r in out.collect()}
     assert got == {"/d1": (2, 0, 1.0), "/d2": (1, 1, 32.0)}
+
+
+def test_cast_modes(spark):
+    df = spark.createDataFrame(
+        [("12", "2024-03-05", "2024-03-05 10:11:12"), ("007", None, "2024-02-30"), (None, "2024-03-06", "14:22:05")],
+        "score string, survey_date string, submit_time string",
+    )
+    from curata.operators import cast_numeric_strings, cast_temporal_strings
+
+    typed = cast_numeric_strings(df)
+    assert dict(typed.dtypes)["score"] == "double" and [r.score for r in typed.collect()] == [12.0, 7.0, None]
+    text = cast_numeric_strings(df, mode="text")
+    assert [r.score for r in text.collect()] == ["12.0", "7.0", None]
+    dates = cast_temporal_strings(df, min_ratio=0.3)
+    assert dict(dates.dtypes) == {"score": "string", "survey_date": "date", "submit_time": "timestamp_ntz"}
+    legacy = cast_temporal_strings(df, mode="text").collect()
+    assert [r.submit_time for r in legacy] == ["2024-03-05", "2024-02-30", "14:22:05"]

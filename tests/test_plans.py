@@ -185,3 +185,14 @@ def test_plan_has_no_python_and_pushes_facets(spark, scratch, sf001):
     plan = kpis(filter_facets(master, dashboard.DASHBOARD_SELECTION))._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     assert "PushedFilters: [In(gender" in plan or "In(gender" in plan
+
+
+def test_dashboard_page_parts(spark, odd):
+    master = curation.master_frame(spark, odd, AT)
+    page = dashboard.dashboard_page(master, dashboard.PAGE_SELECTION)
+    assert page.preview.count() <= 200
+    assert page.metrics.first().rows == dashboard.filter_facets(master, dashboard.PAGE_SELECTION).count()
+    assert page.histogram.agg(F.sum("n")).first()[0] <= page.metrics.first().rows
+    assert {r.facet for r in page.options.collect()} <= set(dashboard.FACETS)
+    lean = dashboard.summarize(master.drop("stress_bucket"), {})
+    assert {r.section for r in lean.collect()} == {"metric", "histogram"}
