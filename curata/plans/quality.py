@@ -173,6 +173,25 @@ def daily_response_counts(spark: SparkSession, root: str) -> DataFrame:
     return out.select("survey_date", "responses", "avg_stress")
 
 
+# A student id holding at least this share of the curated responses is a shared account.
+SHARED_ACCOUNT_SHARE = 0.01
+
+
+def shared_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Student ids holding at least 1% of the curated responses, with their share.
+
+    A walk-in kiosk answers under one account; its rows skew every per-student figure
+    and every join on student id.  The total is counted first; rows are then counted
+    per id with partial aggregation and compared with it, so at most 100 ids pass.
+    """
+    curated = curated_responses(spark, root).df.where(F.col("student_id").isNotNull())
+    total = curated.count()
+    per_id = curated.groupBy("student_id").agg(F.count(F.lit(1)).alias("rows"))
+    return per_id.where(F.col("rows") >= F.lit(total * SHARED_ACCOUNT_SHARE)).select(
+        "student_id", "rows", (F.col("rows") / F.lit(total)).alias("share")
+    )
+
+
 def assessment_score_histograms(spark: SparkSession, root: str) -> DataFrame:
     """Rows per (score name, score) over the curated assessments, NULL a group."""
     from pyspark.sql import types as T
@@ -187,6 +206,11 @@ SELECT survey_date, count(*) AS responses,
        round(avg(CASE WHEN NOT isnan(stress_level) THEN stress_level END), 2) AS avg_stress
 FROM curated_student GROUP BY survey_date"""
 
+SHARED_ACCOUNTS_SQL = CURATED_TABLES_SQL + """,
+per_id AS (SELECT student_id, count(*) AS rows FROM curated_student WHERE student_id IS NOT NULL GROUP BY 1),
+total AS (SELECT count(*) AS total FROM curated_student WHERE student_id IS NOT NULL)
+SELECT student_id, rows, rows / total AS share FROM per_id, total WHERE rows >= total * 0.01"""
+
 ASSESSMENT_SCORE_HISTOGRAMS_SQL = CURATED_TABLES_SQL + """
 SELECT 'anxiety_score' AS score_name, anxiety_score AS score, count(*) AS rows FROM curated_stress_levels GROUP BY 2
 UNION ALL SELECT 'depression_score', depression_score, count(*) FROM curated_stress_levels GROUP BY 2
