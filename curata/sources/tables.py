@@ -49,6 +49,23 @@ def output_root(spark: SparkSession, job: str) -> str:
     return f"{base.rstrip('/')}/{job}"
 
 
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder the session names, if any.
+
+    Taken from the context, or from ``spark.checkpoint.dir`` (then also given to the
+    context so ``checkpoint()`` can use it).  Never invented here.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    named = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if named:
+        sc.setCheckpointDir(named)
+        return sc.getCheckpointDir()
+    return None
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage for a frame read several times.
 
@@ -56,8 +73,7 @@ def materialize(df: DataFrame) -> DataFrame:
     (reliable storage that survives losing an executor); otherwise the frame is kept
     in memory and on disk, and recomputed from its lineage if a block is lost.
     """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
+    if checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
     from pyspark import StorageLevel
 
@@ -71,6 +87,6 @@ def reuse(df: DataFrame) -> DataFrame:
     job reads them instead of recomputing (and reshuffling) them; nothing stays cached in
     executor memory.  Without one the frame is returned as it is and recomputed.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
+    if checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
     return df
