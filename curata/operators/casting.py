@@ -150,8 +150,3 @@ def rewrite_temporal_text(df: DataFrame, hints=DEFAULT_HINTS, columns=None) -> D
     pool = text_columns(df) if columns is None else columns
     targets = {c for c in pool if has_hint(c, hints)}
     return df.select(*[date_text(F.col(quoted(n))).alias(n) if n in targets else F.col(quoted(n)) for n in df.columns])
-
-
-def fixed_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
-    """Apply known target types without profiling, as a stream must."""
-    return apply_types(df, {k: v for k, v in types.items() if k in df.columns})

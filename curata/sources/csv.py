@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curata.functions import csv as csvf
-from curata.functions.names import light_case
-from curata.functions.text import PLAIN_INTEGER, PLAIN_NUMBER
+from curata.functions.text import PLAIN_INTEGER, PLAIN_NUMBER, strip_ws
 
 # Field names of a master-table export, by position.
 MASTER_EXPORT_FIELDS = (
@@ -96,8 +95,6 @@ def header_fields(lines: DataFrame, path_col: str = "upload_path", line_no_col:
 
 def light_names(headers: DataFrame) -> DataFrame:
     """Add ``light_name``: trimmed, lower-cased, spaces as '_' (the dashboard's rule)."""
-    from curata.functions.text import strip_ws
-
     return headers.withColumn("light_name", F.regexp_replace(F.lower(strip_ws(F.col("header_text"))), " ", "_"))
 
 
@@ -137,7 +134,6 @@ __all__ = [
     "ParsedLines",
     "header_fields",
     "infer_field_types",
-    "light_case",
     "light_names",
     "parse_lines",
     "scan_csv",
