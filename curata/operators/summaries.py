@@ -56,21 +56,30 @@ def facet_values(df: DataFrame, facets=FACETS, selections: dict | None = None) -
     """(facet, value): distinct non-NULL, non-empty values per facet, cascading.
 
     A facet's values come from the rows passing the selections on earlier facets only.
-    One scan: each row emits (facet, value) pairs, then one distinct.
+    One scan: each row emits (facet, value) pairs, then one distinct.  Options come out
+    in facet order, each facet sorted on its own type (year 2 before year 10).
     """
     selections = selections or {}
     present = [f for f in facets if f in df.columns]
     pairs = []
     earlier: dict = {}
-    for name in present:
+    for i, name in enumerate(present):
         passes = facet_predicate(df, earlier)
-        v = value_text(df, name)
-        pairs.append(F.struct(F.lit(name).alias("facet"), F.when(passes, v).alias("value")))
+        numeric = isinstance(df.schema[name].dataType, T.NumericType)
+        pairs.append(
+            F.struct(
+                F.lit(i).alias("pos"),
+                F.lit(name).alias("facet"),
+                F.when(passes, value_text(df, name)).alias("value"),
+                (_c(name).cast("double") if numeric else F.lit(None).cast("double")).alias("num"),
+            )
+        )
         earlier[name] = selections.get(name, [])
     if not pairs:
         return df.sparkSession.createDataFrame([], "facet string, value string")
-    exploded = df.select(F.explode(F.array(*pairs)).alias("p")).select("p.facet", "p.value")
-    return exploded.where(F.col("value").isNotNull() & (F.col("value") != "")).distinct()
+    exploded = df.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
+    options = exploded.where(F.col("value").isNotNull() & (F.col("value") != "")).distinct()
+    return options.orderBy("pos", "num", "value").select("facet", "value")
 
 
 def facet_value_counts(df: DataFrame, facets=FACETS) -> DataFrame:

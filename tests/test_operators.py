@@ -292,3 +292,9 @@ def test_cast_modes(spark):
     assert dict(dates.dtypes) == {"score": "string", "survey_date": "date", "submit_time": "timestamp_ntz"}
     legacy = cast_temporal_strings(df, mode="text").collect()
     assert [r.submit_time for r in legacy] == ["2024-03-05", "2024-02-30", "14:22:05"]
+
+
+def test_facet_options_sorted_on_their_type(spark):
+    df = spark.createDataFrame([(10, "b"), (2, "a"), (2, "c"), (None, "")], "year int, course string")
+    got = [(r.facet, r.value) for r in facet_values(df, ["year", "course"]).collect()]
+    assert got == [("year", "2"), ("year", "10"), ("course", "a"), ("course", "b"), ("course", "c")]
