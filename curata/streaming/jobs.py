@@ -10,7 +10,8 @@ available and stops; pass ``trigger={"processingTime": "1 minute"}`` to keep run
   sinks.
 * Summary streams read those sinks as streams, aggregate in update mode and write the
   changed keys per batch (see ``changelog``).
-* The daily stream closes a day once it can accept no more rows, with a state timeout.
+* The daily stream closes a day once it can accept no more rows, with a state timeout;
+  each day is split over several state groups so a busy day is not one task's work.
 * The master is kept as matched pairs appended by a stream-stream join; responses
   without a match are added at read time, so a provisional unmatched row is replaced
   as soon as its match arrives, with no rewrite.
@@ -161,16 +162,26 @@ def headline_result(spark, out: str) -> DataFrame:
 # ---------------------------------------------------------------- days closed by arrival time
 
 _DAY_STATE = "rows long, stress_sum double, stress_n long, close_ms long"
-_DAY_OUT = "day date, rows long, stress_sum double, stress_n long, final boolean"
+_DAY_OUT = "day date, part int, rows long, stress_sum double, stress_n long, final boolean"
+
+# Each day's rows are spread over this many state groups, so a busy day is summed by
+# several tasks; the parts are added up when the result is read.
+DAY_PARTS = 8
 
 
 def _day_counts(key, batches, state):
-    """Fold a day's rows into its running totals; emit them, and finally on timeout."""
-    (day,) = key
+    """Fold a day part's rows into its running totals; emit them, and finally on timeout."""
+    day, part = key
+
+    def out(rows, total, n, final):
+        return pd.DataFrame(
+            {"day": [day], "part": [part], "rows": [rows], "stress_sum": [total], "stress_n": [n], "final": [final]}
+        )
+
     if state.hasTimedOut:
         rows, total, n, _ = state.get
         state.remove()
-        yield pd.DataFrame({"day": [day], "rows": [rows], "stress_sum": [total], "stress_n": [n], "final": [True]})
+        yield out(rows, total, n, True)
         return
     rows, total, n, close = state.get if state.exists else (0, 0.0, 0, None)
     for pdf in batches:
@@ -185,11 +196,11 @@ def _day_counts(key, batches, state):
     else:
         state.update((rows, total, n, close))
         state.setTimeoutTimestamp(close)
-    yield pd.DataFrame({"day": [day], "rows": [rows], "stress_sum": [total], "stress_n": [n], "final": [final]})
+    yield out(rows, total, n, final)
 
 
 def daily_counts_stream(
-    spark, job: Stream, schema, listing: DataFrame, grace_days: int = DAY_GRACE_DAYS, trigger=None
+    spark, job: Stream, schema, listing: DataFrame, grace_days: int = DAY_GRACE_DAYS, parts: int = DAY_PARTS, trigger=None
 ) -> StreamingQuery:
     """Responses and stress totals per submission day, each day closed when it is old.
 
@@ -210,10 +221,12 @@ def daily_counts_stream(
         F.floor(deadline_us / 1000).cast("bigint").alias("close_ms"),
         F.timestamp_micros(arrival_us).alias("arrival"),
         (arrival_us <= deadline_us).alias("in_time"),
+        # A seeded draw per row: a replayed batch reads the same files in the same order.
+        F.floor(F.rand(17) * F.lit(parts)).cast("int").alias("part"),
     ).where(F.col("day").isNotNull() & F.col("in_time"))
     days = (
         rows.withWatermark("arrival", "0 seconds")
-        .groupBy("day")
+        .groupBy("day", "part")
         .applyInPandasWithState(_day_counts, _DAY_OUT, _DAY_STATE, "update", GroupStateTimeout.EventTimeTimeout)
     )
     writer = days.writeStream.outputMode("update").option("checkpointLocation", job.checkpoint).foreachBatch(
@@ -223,8 +236,11 @@ def daily_counts_stream(
 
 
 def daily_counts_result(spark, out: str) -> DataFrame:
-    """Per day: rows and 2-decimal mean stress, from the latest totals of each day."""
-    days = changelog.latest(spark, out, ["day"])
+    """Per day: rows and 2-decimal mean stress, adding the latest totals of each day part."""
+    parts = changelog.latest(spark, out, ["day", "part"])
+    days = parts.groupBy("day").agg(
+        F.sum("rows").alias("rows"), F.sum("stress_sum").alias("stress_sum"), F.sum("stress_n").alias("stress_n")
+    )
     return days.select(
         "day",
         F.col("rows").cast("bigint").alias("rows"),
