@@ -103,6 +103,19 @@ def curated_assessments(spark: SparkSession, root: str, at=None, **kw) -> Curate
     return curate(read_table(spark, root, ASSESSMENTS), session_instant(spark, at), **kw)
 
 
+MASTER_TABLE_CONF = "curata.master.table"
+
+
+def served_master(spark: SparkSession, root: str) -> DataFrame:
+    """The master table the dashboard reads.
+
+    The Parquet table named by the session setting ``curata.master.table`` when set (a
+    copy written by ``build_tables``), else the master computed from the raw forms.
+    """
+    path = spark.conf.get(MASTER_TABLE_CONF, None)
+    return read_parquet(spark, path) if path else master_frame(spark, root)
+
+
 def master_frame(spark: SparkSession, root: str, at=None, candidates=DEFAULT_KEYS) -> DataFrame:
     """The master table computed from the raw forms, without writing anything."""
     at = session_instant(spark, at)

@@ -1,8 +1,7 @@
 """Dashboard questions over the master table.
 
-Each job builds the master table from the raw forms (or takes one the caller read from
-Parquet or the serving database) and answers one dashboard question with a lazy
-aggregate.  Facet selections are value lists per column; an empty list filters nothing.
+Each job reads the served master table (``curata.master.table``) or, when none is named,
+builds it from the raw forms, and answers one dashboard question with a lazy aggregate.  Facet selections are value lists per column; an empty list filters nothing.
 """
 
 from __future__ import annotations
@@ -28,7 +27,7 @@ from curata.operators.summaries import (
     preview,
     value_counts,
 )
-from curata.plans.curation import curated_assessments, curated_responses, master_frame, session_instant
+from curata.plans.curation import curated_assessments, curated_responses, served_master, session_instant
 from curata.plans.curation_sql import CURATED_TABLES_SQL
 
 # The dashboard selection the jobs below answer for: two spellings of one gender,
@@ -136,57 +135,57 @@ def summarize(master: DataFrame, selections: dict, bins: int = 30, measures: dic
 
 def filter_by_facets(spark: SparkSession, root: str) -> DataFrame:
     """Master rows matching the dashboard selection, all columns, repeats kept."""
-    return filter_facets(master_frame(spark, root), DASHBOARD_SELECTION)
+    return filter_facets(served_master(spark, root), DASHBOARD_SELECTION)
 
 
 def preview_rows(spark: SparkSession, root: str) -> DataFrame:
     """Up to 200 master rows matching the dashboard selection."""
-    return preview(filter_facets(master_frame(spark, root), DASHBOARD_SELECTION), 200)
+    return preview(filter_facets(served_master(spark, root), DASHBOARD_SELECTION), 200)
 
 
 def numeric_columns(spark: SparkSession, root: str) -> DataFrame:
     """Numeric master columns with their position and SQL type name."""
-    return numeric_column_list(spark, master_frame(spark, root))
+    return numeric_column_list(spark, served_master(spark, root))
 
 
 def headline_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Row count and 2-decimal mean stress, sleep and study hours of the master table."""
-    return kpis(master_frame(spark, root), MEASURES)
+    return kpis(served_master(spark, root), MEASURES)
 
 
 def bucket_counts(spark: SparkSession, root: str) -> DataFrame:
     """Master rows per non-NULL stress bucket."""
-    return value_counts(master_frame(spark, root), "stress_bucket", dropna=True)
+    return value_counts(served_master(spark, root), "stress_bucket", dropna=True)
 
 
 def stress_level_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Thirty equal-width bins of the master stress level."""
-    return histogram(master_frame(spark, root), "stress_level", 30)
+    return histogram(served_master(spark, root), "stress_level", 30)
 
 
 def facet_values_cascading(spark: SparkSession, root: str) -> DataFrame:
     """Options of each cascading filter given the selections above it."""
-    return facet_values(master_frame(spark, root), FACETS, DASHBOARD_SELECTION)
+    return facet_values(served_master(spark, root), FACETS, DASHBOARD_SELECTION)
 
 
 def stress_level_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Master rows per stress level, NULL kept as a group."""
-    return value_counts(master_frame(spark, root), "stress_level")
+    return value_counts(served_master(spark, root), "stress_level")
 
 
 def age_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Master rows per age, NULL kept as a group."""
-    return value_counts(master_frame(spark, root), "age")
+    return value_counts(served_master(spark, root), "age")
 
 
 def gender_counts(spark: SparkSession, root: str) -> DataFrame:
     """Master rows per gender text exactly as stored, NULL kept as a group."""
-    return value_counts(master_frame(spark, root), "gender")
+    return value_counts(served_master(spark, root), "gender")
 
 
 def empty_check(spark: SparkSession, root: str) -> DataFrame:
     """Whether the master table, and a selection no row holds, are empty."""
-    master = master_frame(spark, root)
+    master = served_master(spark, root)
     whole = is_empty(master).select(F.lit("master_table").alias("subject"), "is_empty")
     none = is_empty(filter_facets(master, NO_MATCH_SELECTION)).select(F.lit("no_match_selection").alias("subject"), "is_empty")
     return whole.unionByName(none)
@@ -194,34 +193,34 @@ def empty_check(spark: SparkSession, root: str) -> DataFrame:
 
 def dashboard_summary(spark: SparkSession, root: str) -> DataFrame:
     """Dashboard page for the page selection: metrics, bucket counts, 30-bin histogram."""
-    return summarize(master_frame(spark, root), PAGE_SELECTION, 30)
+    return summarize(served_master(spark, root), PAGE_SELECTION, 30)
 
 
 def bucket_metrics_for_selection(spark: SparkSession, root: str) -> DataFrame:
     """For two departments: master rows and mean anxiety per stress bucket."""
-    chosen = filter_facets(master_frame(spark, root), ANXIETY_DEPARTMENTS)
+    chosen = filter_facets(served_master(spark, root), ANXIETY_DEPARTMENTS)
     return grouped_means(chosen, ["stress_bucket"], {"avg_anxiety": "anxiety_score"})
 
 
 def department_bucket_crosstab(spark: SparkSession, root: str) -> DataFrame:
     """Master rows per (department, stress bucket), NULL a group in either."""
-    return master_frame(spark, root).groupBy("department", "stress_bucket").agg(F.count("*").alias("rows"))
+    return served_master(spark, root).groupBy("department", "stress_bucket").agg(F.count("*").alias("rows"))
 
 
 def assessment_means_by_bucket(spark: SparkSession, root: str) -> DataFrame:
     """Mean counsellor scores per bucket over master rows that found an assessment."""
-    matched = master_frame(spark, root).where(F.col("stress_bucket").isNotNull() & F.col("ingested_at_right").isNotNull())
+    matched = served_master(spark, root).where(F.col("stress_bucket").isNotNull() & F.col("ingested_at_right").isNotNull())
     return grouped_means(matched, ["stress_bucket"], ASSESSMENT_MEANS, count_name="matched_rows")
 
 
 def facet_value_counts(spark: SparkSession, root: str) -> DataFrame:
     """Value counts of every facet column of the master table."""
-    return facet_counts(master_frame(spark, root), FACETS)
+    return facet_counts(served_master(spark, root), FACETS)
 
 
 def numeric_column_means(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean, min and max of every numeric master column, NaN skipped."""
-    return numeric_stats(master_frame(spark, root))
+    return numeric_stats(served_master(spark, root))
 
 
 def master_join_fanout(spark: SparkSession, root: str) -> DataFrame:

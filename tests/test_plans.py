@@ -196,3 +196,18 @@ def test_dashboard_page_parts(spark, odd):
     assert {r.facet for r in page.options.collect()} <= set(dashboard.FACETS)
     lean = dashboard.summarize(master.drop("stress_bucket"), {})
     assert {r.section for r in lean.collect()} == {"metric", "histogram"}
+
+
+def test_dashboard_reads_a_served_master(spark, sf001, scratch):
+    raw = spark.read.parquet(os.path.join(sf001, "stress_responses.parquet"))
+    raw2 = spark.read.parquet(os.path.join(sf001, "level_assessments.parquet"))
+    curation.build_tables(raw, raw2, scratch, AT)
+    computed = dashboard.headline_metrics(spark, sf001).first()
+    spark.conf.set(curation.MASTER_TABLE_CONF, os.path.join(scratch, "master_table"))
+    try:
+        served = dashboard.headline_metrics(spark, sf001)
+        plan = served._jdf.queryExecution().executedPlan().toString()
+        assert "master_table" in plan and "stress_responses" not in plan
+        assert served.first() == computed
+    finally:
+        spark.conf.unset(curation.MASTER_TABLE_CONF)
