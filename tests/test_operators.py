@@ -298,3 +298,10 @@ def test_facet_options_sorted_on_their_type(spark):
     df = spark.createDataFrame([(10, "b"), (2, "a"), (2, "c"), (None, "")], "year int, course string")
     got = [(r.facet, r.value) for r in facet_values(df, ["year", "course"]).collect()]
     assert got == [("year", "2"), ("year", "10"), ("course", "a"), ("course", "b"), ("course", "c")]
+
+
+def test_exact_cut_points_ignore_partitioning(spark):
+    rnd = random.Random(9)
+    df = spark.createDataFrame([(float(rnd.randint(0, 99)),) for _ in range(2000)], "x double")
+    cuts = {tuple(exact_quantiles(df.repartition(n), "x")[0]) for n in (1, 3, 13)}
+    assert len(cuts) == 1
