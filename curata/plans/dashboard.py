@@ -213,6 +213,21 @@ def assessment_means_by_bucket(spark: SparkSession, root: str) -> DataFrame:
     return grouped_means(matched, ["stress_bucket"], ASSESSMENT_MEANS, count_name="matched_rows")
 
 
+def assessment_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per department: master rows, rows that found an assessment, and that share.
+
+    Shows where counsellor scores can back the self-rated stress figures and where the
+    dashboard's assessment means rest on few students.  NULL department is a group.
+    """
+    master = served_master(spark, root)
+    matched = F.col("ingested_at_right").isNotNull() if "ingested_at_right" in master.columns else F.col("anxiety_score").isNotNull()
+    return master.groupBy("department").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(matched).alias("assessed_rows"),
+        F.round(F.count_if(matched) / F.count(F.lit(1)), 4).alias("assessed_share"),
+    )
+
+
 def facet_value_counts(spark: SparkSession, root: str) -> DataFrame:
     """Value counts of every facet column of the master table."""
     return facet_counts(served_master(spark, root), FACETS)
@@ -330,6 +345,11 @@ UNION ALL SELECT 'year', CAST("year" AS VARCHAR), count(*) FROM master WHERE "ye
 UNION ALL SELECT 'course', course, count(*) FROM master WHERE course IS NOT NULL GROUP BY 2
 UNION ALL SELECT 'stress_bucket', stress_bucket, count(*) FROM master WHERE stress_bucket IS NOT NULL GROUP BY 2"""
 
+ASSESSMENT_COVERAGE_SQL = CURATED_TABLES_SQL + """
+SELECT department, count(*) AS rows, count(*) FILTER (WHERE matched) AS assessed_rows,
+       round(count(*) FILTER (WHERE matched) / count(*), 4) AS assessed_share
+FROM master GROUP BY department"""
+
 EMPTY_CHECK_SQL = CURATED_TABLES_SQL + """
 SELECT 'master_table' AS subject, NOT EXISTS (SELECT 1 FROM master) AS is_empty
 UNION ALL SELECT 'no_match_selection', NOT EXISTS (SELECT 1 FROM master WHERE gender IN ('Unknown'))"""

@@ -38,6 +38,7 @@ CASES = {
     "late_file_rows": (landing.late_file_rows, landing.LATE_FILE_ROWS_SQL),
     "copied_form_files": (landing.copied_form_files, landing.COPIED_FORM_FILES_SQL),
     "shared_accounts": (quality.shared_accounts, quality.SHARED_ACCOUNTS_SQL),
+    "assessment_coverage": (dashboard.assessment_coverage, dashboard.ASSESSMENT_COVERAGE_SQL),
     "cast_numeric_text": (quality.cast_numeric_text, quality.CAST_NUMERIC_TEXT_SQL),
     "cast_temporal_text": (quality.cast_temporal_text, quality.CAST_TEMPORAL_TEXT_SQL),
     "cast_temporal_legacy": (quality.cast_temporal_legacy, quality.CAST_TEMPORAL_LEGACY_SQL),
