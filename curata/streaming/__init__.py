@@ -1,0 +1 @@
+"""Structured Streaming jobs over arriving landing files, with checkpointed progress."""
