@@ -81,19 +81,33 @@ def ordered_columns(df: DataFrame, key: str, left: DataFrame, right: DataFrame)
     return df.select(*[F.col(quoted(n)) for n in names])
 
 
+def hot_key_candidates(df: DataFrame, key: str, min_rows: int, max_keys: int = 10_000) -> DataFrame:
+    """Lazy (key, count) of the largest keys holding at least ``min_rows`` rows (a top-k)."""
+    per_key = df.where(F.col(quoted(key)).isNotNull()).groupBy(quoted(key)).count()
+    return per_key.where(F.col("count") >= min_rows).orderBy(F.desc("count")).limit(max_keys)
+
+
+def hot_keys_from(df: DataFrame, candidates, min_rows: int, fraction: float) -> list:
+    """Keys among collected (key, count) candidates holding max(min_rows, fraction * rows).
+
+    The table is counted only when there is a candidate.  At most 1/fraction keys can
+    pass, so with enough candidates none is missed.
+    """
+    candidates = list(candidates)
+    if not candidates:
+        return []
+    threshold = max(min_rows, math.ceil(df.count() * fraction))
+    return [k for k, c in candidates if c >= threshold]
+
+
 def hot_keys(df: DataFrame, key: str, min_rows: int, fraction: float, max_keys: int = 10_000) -> list:
     """Keys holding at least max(min_rows, fraction * rows) rows.
 
     One pass counts rows per key and keeps the largest keys with at least ``min_rows``
     (a bounded top-k); only if there are any is the table counted for the fraction.
-    At most 1/fraction keys can pass, so with ``max_keys`` above that none is missed.
     """
-    per_key = df.where(F.col(quoted(key)).isNotNull()).groupBy(quoted(key)).count()
-    candidates = per_key.where(F.col("count") >= min_rows).orderBy(F.desc("count")).limit(max_keys).collect()
-    if not candidates:
-        return []
-    threshold = max(min_rows, math.ceil(df.count() * fraction))
-    return [r[0] for r in candidates if r["count"] >= threshold]
+    rows = hot_key_candidates(df, key, min_rows, max_keys).collect()
+    return hot_keys_from(df, [(r[0], r["count"]) for r in rows], min_rows, fraction)
 
 
 def _salted(left: DataFrame, right: DataFrame, key: str, buckets: int) -> DataFrame:
@@ -113,18 +127,26 @@ def auto_join(
     hot_fraction: float = 0.001,
     salt_buckets: int = 64,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    known_hot=None,
 ) -> DataFrame:
     """Left equi-join on the first shared candidate key, or ``left`` when none is shared.
 
     Output columns: the key once, first; the other left columns; then the other right
     columns, where a name already on the left takes ``suffix``.  Fails if a name still
     repeats.  Output size is the sum over left rows of max(1, matching right rows).
+    ``known_hot`` passes hot keys found earlier (for instance in the same job as the
+    cut points), skipping the detection pass.
     """
     key = shared_key(left, right, candidates)
     if key is None:
         return left
     right = suffix_clashes(left, right, key, suffix)
-    hot = hot_keys(left, key, hot_min_rows, hot_fraction) if split_hot_keys else []
+    if not split_hot_keys:
+        hot = []
+    elif known_hot is not None:
+        hot = list(known_hot)
+    else:
+        hot = hot_keys(left, key, hot_min_rows, hot_fraction)
     if not hot:
         return ordered_columns(left.join(right, key, "left"), key, left, right)
 

@@ -60,14 +60,27 @@ def _pick(counts: list[tuple[float, int]], below: int, rank: int) -> float:
     raise AssertionError("target rank not inside the counted interval")
 
 
+def value_count_frame(values: DataFrame, limit: int) -> DataFrame:
+    """Lazy sorted (v, count) pairs, at most ``limit + 1`` of them."""
+    return values.groupBy("v").count().orderBy("v").limit(limit + 1)
+
+
 def _grouped_counts(values: DataFrame, limit: int):
     """Sorted (value, count) pairs, or None when there are more than ``limit`` values."""
-    rows = values.groupBy("v").count().orderBy("v").limit(limit + 1).collect()
+    rows = value_count_frame(values, limit).collect()
     if len(rows) > limit:
         return None
     return [(r["v"], r["count"]) for r in rows]
 
 
+def cut_points_from_counts(counts, probs=DEFAULT_PROBS):
+    """(cut points, n) from sorted (value, count) pairs covering every value."""
+    n = sum(c for _, c in counts)
+    if n == 0:
+        return None, 0
+    return [_pick(counts, 0, target_rank(p, n)) for p in probs], n
+
+
 def _in_interval(lo, hi) -> Column:
     v = F.col("v")
     cond = F.lit(True)
@@ -123,10 +136,12 @@ def exact_quantiles(df: DataFrame, col: str, probs=DEFAULT_PROBS, max_collect: i
     values = finite_values(df, col)
     counts = _grouped_counts(values, max_collect)
     if counts is not None:
-        n = sum(c for _, c in counts)
-        if n == 0:
-            return None, 0
-        return [_pick(counts, 0, target_rank(p, n)) for p in probs], n
+        return cut_points_from_counts(counts, probs)
+    return exact_by_search(values, probs, max_collect, accuracy)
+
+
+def exact_by_search(values: DataFrame, probs=DEFAULT_PROBS, max_collect: int = 100_000, accuracy: int = 10_000):
+    """Exact cut points over a ``v`` column with too many distinct values to count at once."""
     n = values.count()
     return [_select_rank(values, target_rank(p, n), n, max_collect, accuracy) for p in probs], n
 

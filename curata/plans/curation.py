@@ -17,12 +17,23 @@ from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curata.operators.casting import type_text_columns
 from curata.operators.columns import drop_columns, normalize_columns, run_instant, stamp_ingestion
 from curata.operators.dedup import deduplicate
-from curata.operators.joins import DEFAULT_KEYS, auto_join
-from curata.operators.quantiles import approx_quantiles, exact_quantiles, quantile_bucket
+from curata.functions.names import quoted
+from curata.operators.joins import DEFAULT_KEYS, auto_join, hot_key_candidates, hot_keys_from, shared_key
+from curata.operators.quantiles import (
+    approx_quantiles,
+    cut_points_from_counts,
+    exact_by_search,
+    exact_quantiles,
+    finite_values,
+    is_numeric_column,
+    quantile_bucket,
+    value_count_frame,
+)
 from curata.sources.tables import materialize, read_parquet, read_table, reuse, write_parquet
 
 log = logging.getLogger(__name__)
@@ -47,6 +58,7 @@ class Curated:
     types: dict = field(default_factory=dict)
     cut_points: list | None = None
     kept: DataFrame | None = None
+    hot_keys: list | None = None
 
     def release(self) -> None:
         if self.kept is not None:
@@ -72,6 +84,7 @@ def curate(
     rel_error: float = 0.0,
     null_label: str | None = None,
     keep: bool = False,
+    hot_key: str | None = None,
 ) -> Curated:
     """Clean headers, type text columns, stamp, deduplicate and optionally label.
 
@@ -79,7 +92,8 @@ def curate(
     ``keep`` the deduplicated rows are materialized once for the cut-point pass and the
     write that follows; call ``release`` afterwards.  Otherwise, when labelling, the
     deduplicated rows are checkpointed if the session names a checkpoint folder, so the
-    cut-point pass and later jobs share one deduplication.
+    cut-point pass and later jobs share one deduplication.  ``hot_key`` also finds the
+    hot values of that column (for a later join) in the same job as the exact cut points.
     """
     df = normalize_columns(drop_columns(raw, drop), "snake")
     typed, types = type_text_columns(df, min_ratio)
@@ -89,16 +103,48 @@ def curate(
         deduped = kept = materialize(deduped)
     elif bucket_col:
         deduped = reuse(deduped)
-    cut = None
+    cut = hot = None
+    if bucket_col and hot_key and rel_error == 0 and is_numeric_column(deduped, bucket_col) and hot_key in deduped.columns:
+        cut, hot = _cut_points_and_hot_keys(deduped, bucket_col, hot_key)
     if bucket_col:
-        deduped, cut = quantile_bucket(deduped, bucket_col, bucket_out, rel_error=rel_error, null_label=null_label)
-    return Curated(deduped, types, cut, kept)
+        deduped, cut = quantile_bucket(
+            deduped, bucket_col, bucket_out, rel_error=rel_error, null_label=null_label, cut_points=cut
+        )
+    return Curated(deduped, types, cut, kept, hot)
+
+
+def _cut_points_and_hot_keys(df: DataFrame, col: str, key: str, max_collect: int = 100_000):
+    """Exact cut points of ``col`` and hot values of ``key`` from one job.
+
+    Both are bounded aggregates over the same deduplicated rows, so Spark runs them as
+    one query and shares the deduplication exchange between them.
+    """
+    key_type = df.schema[key].dataType
+    counts = value_count_frame(finite_values(df, col), max_collect).select(
+        F.lit("v").alias("kind"), F.col("v"), F.lit(None).cast(key_type).alias("k"), F.col("count")
+    )
+    keys = hot_key_candidates(df, key, HOT_MIN_ROWS).select(
+        F.lit("k").alias("kind"), F.lit(None).cast("double").alias("v"), F.col(quoted(key)).alias("k"), F.col("count")
+    )
+    rows = counts.unionByName(keys).collect()
+    pairs = sorted((r["v"], r["count"]) for r in rows if r["kind"] == "v")
+    if len(pairs) > max_collect:
+        cut, _ = exact_by_search(finite_values(df, col))
+    else:
+        cut, _ = cut_points_from_counts(pairs)
+    hot = hot_keys_from(df, [(r["k"], r["count"]) for r in rows if r["kind"] == "k"], HOT_MIN_ROWS, HOT_FRACTION)
+    return cut, hot
 
 
 def curated_responses(spark: SparkSession, root: str, at=None, **kw) -> Curated:
     return curate(read_table(spark, root, RESPONSES), session_instant(spark, at), bucket_col="stress_level", **kw)
 
 
+# Hot-key thresholds of the master join (see ``auto_join``).
+HOT_MIN_ROWS = 100_000
+HOT_FRACTION = 0.001
+
+
 def curated_assessments(spark: SparkSession, root: str, at=None, **kw) -> Curated:
     return curate(read_table(spark, root, ASSESSMENTS), session_instant(spark, at), **kw)
 
@@ -119,9 +165,10 @@ def served_master(spark: SparkSession, root: str) -> DataFrame:
 def master_frame(spark: SparkSession, root: str, at=None, candidates=DEFAULT_KEYS) -> DataFrame:
     """The master table computed from the raw forms, without writing anything."""
     at = session_instant(spark, at)
-    left = curated_responses(spark, root, at).df
+    left = curated_responses(spark, root, at, hot_key="student_id")
     right = curated_assessments(spark, root, at).df
-    return auto_join(left, right, candidates)
+    hot = left.hot_keys if shared_key(left.df, right, candidates) == "student_id" else None
+    return auto_join(left.df, right, candidates, hot_min_rows=HOT_MIN_ROWS, hot_fraction=HOT_FRACTION, known_hot=hot)
 
 
 class StopRun(RuntimeError):

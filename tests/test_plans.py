@@ -211,3 +211,16 @@ def test_dashboard_reads_a_served_master(spark, sf001, scratch):
         assert served.first() == computed
     finally:
         spark.conf.unset(curation.MASTER_TABLE_CONF)
+
+
+def test_cut_points_and_hot_keys_in_one_pass(spark, monkeypatch):
+    # Made-up raw responses: account 9 answers forty times, the others once each.
+    rows = [(9, str(i % 10), "c") for i in range(40)] + [(i, str(i % 7), "c") for i in range(1, 30)] + [(None, "5", "c")]
+    raw = spark.createDataFrame(rows, "student_id bigint, stress_level string, comments string")
+    monkeypatch.setattr(curation, "HOT_MIN_ROWS", 5)
+    monkeypatch.setattr(curation, "HOT_FRACTION", 0.1)
+    fused = curation.curate(raw, AT, bucket_col="stress_level", hot_key="student_id")
+    plain = curation.curate(raw, AT, bucket_col="stress_level")
+    assert fused.hot_keys == [9]
+    assert fused.cut_points == plain.cut_points
+    assert rows_of(fused.df) == rows_of(plain.df)
