@@ -70,3 +70,21 @@ def test_parquet_sink_replaces_contents(spark, scratch):
     write_parquet(spark.range(3).withColumn("x", F.lit(1)), path)
     back = read_parquet(spark, path)
     assert back.columns == ["id", "x"] and back.count() == 3
+
+
+def test_source_manifest_lists_without_reading(spark, scratch):
+    from curata.sources.landing import MissingSourceError, require_sources, source_manifest
+
+    drop = os.path.join(scratch, "site-2", "2025-10-01")
+    os.makedirs(drop)
+    _write(drop, "Responses.csv", "a\n1\n")
+    _write(drop, "notes.txt", "x")
+    manifest = source_manifest(spark, scratch, required=("responses.csv", "levels.csv"), glob="*.csv")
+    got = {r.required_name: (r.status, r.complete) for r in manifest.collect()}
+    assert got == {"responses.csv": ("found", False), "levels.csv": ("missing", False)}
+    try:
+        require_sources(manifest)
+        raised = False
+    except MissingSourceError as err:
+        raised = "levels.csv" in str(err)
+    assert raised
