@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from curata.llm.bins import plan_sequences
 from curata.llm.shared import read, running_sum, written
-from curata.llm.tokens import WordIds, small_batches
+from curata.llm.tokens import small_batches, word_ids
 
 PIECES_PER_PART = 1024
 
@@ -30,7 +30,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int = 2, capacity
     end = end_id.to_bytes(4, "little")
 
     def encode(batches):
-        ids = WordIds(tokenizer)
+        ids = word_ids(tokenizer)
         for batch in small_batches(batches):
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):

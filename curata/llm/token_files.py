@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curata.llm.shared import read, shared_folder, written
-from curata.llm.tokens import WordIds, small_batches
+from curata.llm.tokens import small_batches, word_ids
 
 SEQUENCES_PER_BATCH = 256
 
@@ -36,7 +36,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
     """
 
     def write(batches):
-        ids = WordIds(tokenizer)
+        ids = word_ids(tokenizer)
         kind = pa.uint16() if ids.tokenizer.get_vocab_size() <= 1 << 16 else pa.uint32()
         store, base = fs.FileSystem.from_uri(folder)
         store.create_dir(base)

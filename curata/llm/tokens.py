@@ -7,7 +7,9 @@ of the words it has met, and most words of a corpus are met often.
 
 from __future__ import annotations
 
+import functools
 import re
+import struct
 
 from tokenizers import Tokenizer
 
@@ -17,7 +19,20 @@ SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u
 #: A word with the one space before it, the white space before that, or what is left of it.
 UNITS = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
-KEPT_WORDS = 300_000
+#: What keeps white space from simply parting two words: two in a row, or a rare kind.
+IRREGULAR = ("  ", " \n", "\n ", "\n\n", *"\0\t\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000", *map(chr, range(0x2000, 0x200B)))
+
+#: Latin letters, then punctuation: the merges within the letters don't depend on the rest.
+PLAIN = re.compile(r"( ?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?;:]*)")
+
+KEPT_WORDS = 1_000_000
+
+
+def _byte_letters() -> dict[int, int]:
+    """The letter that stands for each byte in a byte-level vocabulary: itself where it prints."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: b for b in shown} | {b: 256 + i for i, b in enumerate(hidden)}
 
 
 class WordIds(dict):
@@ -25,13 +40,31 @@ class WordIds(dict):
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.lower = bool(self.model.end_of_word_suffix)
+        self.letters = _byte_letters()
         self.specials = re.compile("|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or r"(?!)", re.IGNORECASE)
+        probe = ("The", " the", " Élan", "größte")
+        self.plain = PLAIN if all(self.merged(w) == self.direct(w) for w in probe) else re.compile(r"(?!)")
 
     def direct(self, text: str) -> bytes:
-        return b"".join(i.to_bytes(4, "little") for i in self.tokenizer.encode(text, add_special_tokens=False).ids)
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def merged(self, word: str) -> bytes:
+        """The ids of one run of letters, straight from the tokenizer's merges."""
+        word = word.lower().strip() if self.lower else word
+        ids = [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.direct(word)
+        plain = self.plain.fullmatch(word)
+        if not plain:
+            ids = self.direct(word)
+        elif plain[3]:
+            ids = self[plain[1] + plain[2]] + self.direct(plain[3])
+        else:
+            ids = self.merged(word)
         if len(word) < 64:
             self[word] = ids
         return ids
@@ -44,7 +77,15 @@ class WordIds(dict):
             return self.direct(text)
         if len(self) > KEPT_WORDS:
             self.clear()
-        return b"".join(map(self.__getitem__, UNITS.findall(text)))
+        if text[-1] in " \n" or any(map(text.__contains__, IRREGULAR)):
+            return b"".join(map(self.__getitem__, UNITS.findall(text)))
+        return b"".join(map(self.__getitem__, text.replace("\n", " \n ").replace(" ", "\0 ").replace("\0 \n\0 ", "\0\n\0").split("\0")))
+
+
+@functools.lru_cache(maxsize=2)
+def word_ids(path: str) -> WordIds:
+    """One per worker process, whatever the number of its tasks."""
+    return WordIds(path)
 
 
 def small_batches(batches, rows: int = 512):
