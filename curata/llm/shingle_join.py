@@ -22,7 +22,9 @@ from curata.llm.words import text_blocks
 
 #: A part that more nodes share says little, as frequent passages do.  A node with enough other
 #: parts does without it.
-COMMON, ENOUGH = 64, 0.6
+COMMON, ENOUGH = 16, 0.8
+#: For sets so small that each shingle has a part: similar ones share three parts of four.
+SMALL, ENOUGH_OF_SMALL = 24, 0.3
 
 
 def document_sets(documents: DataFrame, width: int) -> DataFrame:
@@ -88,11 +90,11 @@ def link_documents(documents: DataFrame, similarity: float = 0.75, width: int =
     nodes = written(sets.where("n_shingles > 0").groupBy("first", "second", "n_shingles").agg(F.min("row").alias("node"), F.min("doc_id").alias("doc_id")), "nodes")
     own = sets.join(nodes.select(F.col("node").alias("row")), "row").withColumnRenamed("row", "node")
 
-    meets = own.select("node", F.size("keys").alias("parts"), F.explode("keys").alias("key"))
+    meets = own.select("node", F.size("keys").alias("parts"), F.when(F.col("n_shingles") <= SMALL, ENOUGH_OF_SMALL).otherwise(ENOUGH).alias("enough"), F.explode("keys").alias("key"))
     shared = meets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     meets = written(meets.join(shared, "key"), "meets")
     common = meets.where(F.col("n") > COMMON).groupBy("node").agg(F.count("*").alias("common"))
-    meets = meets.join(common, "node", "left").where((F.col("n") <= COMMON) | (F.col("parts") - F.col("common") < ENOUGH * F.col("parts"))).select("node", "key")
+    meets = meets.join(common, "node", "left").where((F.col("n") <= COMMON) | (F.col("parts") - F.col("common") < F.col("enough") * F.col("parts"))).select("node", "key")
     centres = meets.groupBy("key").agg(F.min("node").alias("centre"), F.count("*").alias("n")).where("n > 1").drop("n")
     meets = written(meets.join(centres, "key"), "meets")
 
