@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 import random
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curata.llm.shared import WORD, read, running_sum, written
@@ -21,6 +21,14 @@ from curata.llm.shared import WORD, read, running_sum, written
 #: The documents that one task of the layout lays end to end.
 DOCUMENTS_PER_PART = 1024
 
+#: Columns of the mixed documents that replace those of the same names.
+ADDED = ("text", "row_hash", "text_hash", "size", "source_size", "target", "source_rank", "word_start")
+
+
+def _row_hash(documents: DataFrame) -> Column:
+    """A hash of all columns but the text."""
+    return F.xxhash64(*[F.col(f"`{c}`") for c in documents.columns if c != "text"])
+
 
 def target_sizes(sizes: list[int], weights: list[float], max_passes: int) -> list[float]:
     """Share sum(sizes) by weight, with at most ``max_passes`` times its size for each source.
@@ -61,8 +69,8 @@ def mix(documents: DataFrame, weight=lambda rank: 1 + rank % 3, block_words: int
     known to the driver, as weights are set by source.
     """
     spark = documents.sparkSession
-    rest = [F.col(f"`{c}`") for c in documents.columns if c != "text"]
-    kept = documents.select(F.struct(*rest).alias("row"), F.xxhash64("text").alias("text_hash"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    rest = [F.col(f"`{c}`") for c in documents.columns if c not in ADDED]
+    kept = documents.select(F.struct(*rest).alias("row"), _row_hash(documents).alias("row_hash"), F.xxhash64("text").alias("text_hash"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
     kept = written(kept, "sizes")
     sources = kept.groupBy(F.col("row.source").alias("source")).agg(F.sum("size").alias("size"), F.count("*").alias("documents")).collect()
     sources.sort(key=lambda r: (r.source is None, r.source))
@@ -76,7 +84,7 @@ def mix(documents: DataFrame, weight=lambda rank: 1 + rank % 3, block_words: int
     stats = spark.createDataFrame(table, "source_rank int, source string, source_size long, target double, parts long, blocks long, factors array<long>, shifts array<long>")
 
     laid = kept.join(F.broadcast(stats.select("source_rank", F.col("source").alias("_name"), "source_size", "target", "parts")), F.col("row.source").eqNullSafe(F.col("_name"))).drop("_name")
-    laid = running_sum(laid, "source_rank", [F.xxhash64("row"), F.col("text_hash")], F.col("size"), "word_start", F.col("parts")).drop("parts")
+    laid = running_sum(laid, "source_rank", [F.col("row_hash"), F.col("text_hash")], F.col("size"), "word_start", F.col("parts")).drop("parts")
     laid = written(laid, "layout")
 
     last = F.greatest(F.col("word_start") + F.col("size") - 1, F.col("word_start"))
@@ -85,7 +93,7 @@ def mix(documents: DataFrame, weight=lambda rank: 1 + rank % 3, block_words: int
     end = F.least((F.col("block") + 1) * block_words, F.col("word_start") + F.col("size"))
     pieces = pieces.select("source_rank", "word_start", "block", (begin - F.col("word_start")).alias("run_start"), (end - begin).alias("run_words"))
     slots = _slots(spark, stats, expected, shard_slots, max_passes, seed)
-    return laid.select("row.*", "text_hash", "size", "source_size", "target", "source_rank", "word_start"), slots.join(pieces, ["source_rank", "block"]).drop("block")
+    return laid.select("row.*", "row_hash", "text_hash", "size", "source_size", "target", "source_rank", "word_start"), slots.join(pieces, ["source_rank", "block"]).drop("block")
 
 
 def _slots(spark: SparkSession, stats: DataFrame, expected: list[float], shard_slots: int, max_passes: int, seed: int) -> DataFrame:
@@ -134,11 +142,9 @@ def mixed_texts(documents: DataFrame, **settings) -> DataFrame:
     runs = runs.withColumn("new", new.cast("int")).withColumn("run", F.sum("new").over(order))
     runs = runs.groupBy(*row, "run").agg(F.min("run_start").alias("run_start"), F.sum("run_words").alias("run_words"))
     taken = runs.groupBy("source_rank", "word_start").agg(F.sort_array(F.collect_list(F.struct("pass", "run_start", "run_words"))).alias("runs"))
-    rest = [c for c in documents.columns if c != "text"]
-    same = lambda df: F.xxhash64(F.struct(*[df[f"`{c}`"] for c in rest]))
     # Equal rows are interchangeable: the n-th of them takes the n-th list of runs.
-    lists = placed.where("size > 0").join(taken, ["source_rank", "word_start"]).groupBy(same(placed).alias("_row"), F.col("text_hash").alias("_text")).agg(F.collect_list("runs").alias("_lists"))
-    texts = documents.withColumn("_row", same(documents)).withColumn("_text", F.xxhash64("text"))
+    lists = placed.where("size > 0").join(taken, ["source_rank", "word_start"]).groupBy(F.col("row_hash").alias("_row"), F.col("text_hash").alias("_text")).agg(F.collect_list("runs").alias("_lists"))
+    texts = documents.withColumn("_row", _row_hash(documents)).withColumn("_text", F.xxhash64("text"))
     texts = texts.withColumn("_copy", F.row_number().over(Window.partitionBy("_row", "_text").orderBy(F.lit(1))))
     texts = texts.join(lists, ["_row", "_text"]).where("_copy <= size(_lists)").withColumn("_run", F.explode(F.expr("_lists[_copy - 1]")))
     units = F.regexp_extract_all("text", F.lit(rf"({WORD}[\x20\x09-\x0D]*)"), F.lit(1))
