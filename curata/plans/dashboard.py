@@ -27,8 +27,9 @@ from curata.operators.summaries import (
     preview,
     value_counts,
 )
-from curata.plans.curation import curated_assessments, curated_responses, served_master, session_instant
+from curata.plans.curation import MASTER_TABLE_CONF, curated_assessments, curated_responses, served_master, session_instant
 from curata.plans.curation_sql import CURATED_TABLES_SQL
+from curata.sources.tables import read_parquet, read_table
 
 # The dashboard selection the jobs below answer for: two spellings of one gender,
 # two departments and the first two years of study; no bucket chosen.
@@ -184,8 +185,13 @@ def gender_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def empty_check(spark: SparkSession, root: str) -> DataFrame:
-    """Whether the master table, and a selection no row holds, are empty."""
-    master = served_master(spark, root)
+    """Whether the master table, and a selection no row holds, are empty.
+
+    Without a served copy the responses as they arrived answer for the master table, which
+    keeps every response and its facets; so nothing is curated or joined.
+    """
+    served = spark.conf.get(MASTER_TABLE_CONF, None)
+    master = read_parquet(spark, served) if served else read_table(spark, root, "stress_responses")
     whole = is_empty(master).select(F.lit("master_table").alias("subject"), "is_empty")
     none = is_empty(filter_facets(master, NO_MATCH_SELECTION)).select(F.lit("no_match_selection").alias("subject"), "is_empty")
     return whole.unionByName(none)

@@ -184,9 +184,9 @@ def shared_accounts(spark: SparkSession, root: str) -> DataFrame:
     and every join on student id.  The total is counted first; rows are then counted
     per id with partial aggregation and compared with it, so at most 100 ids pass.
     """
-    curated = curated_responses(spark, root).df.where(F.col("student_id").isNotNull())
+    curated = curated_responses(spark, root).df
     total = curated.count()
-    per_id = curated.groupBy("student_id").agg(F.count(F.lit(1)).alias("rows"))
+    per_id = curated.where(F.col("student_id").isNotNull()).groupBy("student_id").agg(F.count(F.lit(1)).alias("rows"))
     return per_id.where(F.col("rows") >= F.lit(total * SHARED_ACCOUNT_SHARE)).select(
         "student_id", "rows", (F.col("rows") / F.lit(total)).alias("share")
     )
@@ -208,7 +208,7 @@ FROM curated_student GROUP BY survey_date"""
 
 SHARED_ACCOUNTS_SQL = CURATED_TABLES_SQL + """,
 per_id AS (SELECT student_id, count(*) AS rows FROM curated_student WHERE student_id IS NOT NULL GROUP BY 1),
-total AS (SELECT count(*) AS total FROM curated_student WHERE student_id IS NOT NULL)
+total AS (SELECT count(*) AS total FROM curated_student)
 SELECT student_id, rows, rows / total AS share FROM per_id, total WHERE rows >= total * 0.01"""
 
 ASSESSMENT_SCORE_HISTOGRAMS_SQL = CURATED_TABLES_SQL + """

@@ -71,12 +71,17 @@ def key_bounds(df: DataFrame, column: str):
     return row["lo"], row["hi"]
 
 
-def publish(tables: dict[str, DataFrame], url: str, properties: dict | None = None, truncate: bool = False) -> list[tuple[str, int]]:
-    """Load each table in turn, counting its rows first; not atomic across tables."""
+def publish(
+    tables: dict[str, DataFrame], url: str, properties: dict | None = None, truncate: bool = False, num_partitions: int | None = 8
+) -> list[tuple[str, int]]:
+    """Load each table in turn over at most ``num_partitions`` connections, counting its rows first.
+
+    Not atomic across tables.
+    """
     loaded = []
     for name, df in tables.items():
         rows = df.count()
-        write_jdbc(df, url, name, properties, truncate=truncate)
+        write_jdbc(df, url, name, properties, truncate=truncate, num_partitions=num_partitions)
         loaded.append((name, rows))
     return loaded
 

@@ -98,9 +98,9 @@ def problems(manifest: DataFrame) -> DataFrame:
     return manifest.where(F.col("status") != "found").select("folder", "required_name", "status")
 
 
-def require_sources(manifest: DataFrame, max_report: int = 50) -> None:
-    """Raise naming the missing or ambiguous sources, if any."""
-    bad = problems(manifest).limit(max_report).collect()
+def require_sources(manifest: DataFrame) -> None:
+    """Raise naming every missing or ambiguous source, if any."""
+    bad = problems(manifest).collect()
     if bad:
         listed = ", ".join(f"{r.folder}/{r.required_name} ({r.status})" for r in bad)
         raise MissingSourceError(f"sources not usable: {listed}")

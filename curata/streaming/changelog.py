@@ -22,9 +22,11 @@ def batch_writer(path: str):
     return write
 
 
-def latest(spark: SparkSession, path: str, keys) -> DataFrame:
-    """Per key, the values written by the latest batch (one aggregate, no global sort)."""
+def latest(spark: SparkSession, path: str, keys, before: int | None = None) -> DataFrame:
+    """Per key, the values written by the latest batch, or the latest one before ``before``."""
     df = spark.read.parquet(path)
+    if before is not None:
+        df = df.where(F.col(BATCH_COL) < before)
     values = [c for c in df.columns if c not in keys and c != BATCH_COL]
     newest = F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("v")
     if keys:

@@ -21,11 +21,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from curata.functions.clock import day_start_micros, epoch_micros
 from curata.operators.joins import broadcast_if_small, ordered_columns, suffix_clashes
@@ -161,91 +159,72 @@ def headline_result(spark, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- days closed by arrival time
 
-_DAY_STATE = "rows long, stress_sum double, stress_n long, close_ms long"
-_DAY_OUT = "day date, part int, rows long, stress_sum double, stress_n long, final boolean"
-
-# Each day's rows are spread over this many state groups, so a busy day is summed by
-# several tasks; the parts are added up when the result is read.
-DAY_PARTS = 8
-
-
-def _day_counts(key, batches, state):
-    """Fold a day part's rows into its running totals; emit them, and finally on timeout."""
-    day, part = key
-
-    def out(rows, total, n, final):
-        return pd.DataFrame(
-            {"day": [day], "part": [part], "rows": [rows], "stress_sum": [total], "stress_n": [n], "final": [final]}
-        )
-
-    if state.hasTimedOut:
-        rows, total, n, _ = state.get
-        state.remove()
-        yield out(rows, total, n, True)
-        return
-    rows, total, n, close = state.get if state.exists else (0, 0.0, 0, None)
-    for pdf in batches:
-        levels = pdf["stress_level"].dropna()
-        rows += len(pdf)
-        total += float(levels.sum())
-        n += int(levels.count())
-        close = int(pdf["close_ms"].max())
-    final = close <= state.getCurrentWatermarkMs()
-    if final:
-        state.remove()
-    else:
-        state.update((rows, total, n, close))
-        state.setTimeoutTimestamp(close)
-    yield out(rows, total, n, final)
+DAY_FILES_PER_BATCH = 200
+
+_DAY_COLUMNS = ["day", "rows", "dropped_rows", "stress_sum", "stress_n", "deadline", "newest", "final"]
+
+
+def _day_writer(sink: str):
+    """``foreachBatch`` function that writes each batch's changed days, and the days it closes.
+
+    A day closes once a file has landed after its deadline.  Every batch folder holds a row
+    for each day that changed or closed, so the batch before it and all earlier ones tell
+    which days are still open.
+    """
+    write = changelog.batch_writer(sink)
+
+    def close(batch: DataFrame, batch_id: int) -> None:
+        now = batch.withColumn("final", F.lit(False))
+        if batch_id:
+            before = changelog.latest(batch.sparkSession, sink, ["day"], before=batch_id).withColumnRenamed("final", "was_final")
+            unchanged = before.join(now.select(F.col("day").alias("_day")), F.col("day").eqNullSafe(F.col("_day")), "left_anti")
+            now = now.join(before.select(F.col("day").alias("_day"), "was_final"), F.col("day").eqNullSafe(F.col("_day")), "left").drop("_day").withColumn("changed", F.lit(True))
+            now = now.unionByName(unchanged.withColumns({"final": F.lit(False), "changed": F.lit(False)}))
+        else:
+            now = now.withColumns({"was_final": F.lit(False), "changed": F.lit(True)})
+        newest = now.agg(F.max("newest")).first()[0]
+        final = F.coalesce(F.col("deadline") < F.lit(newest), F.lit(False))
+        now = now.withColumn("final", final).where(F.col("changed") | (F.col("final") & ~F.coalesce("was_final", F.lit(False))))
+        write(now.select(*_DAY_COLUMNS), batch_id)
+
+    return close
 
 
 def daily_counts_stream(
-    spark, job: Stream, schema, listing: DataFrame, grace_days: int = DAY_GRACE_DAYS, parts: int = DAY_PARTS, trigger=None
+    spark, job: Stream, schema, listing: DataFrame, grace_days: int = DAY_GRACE_DAYS, max_files: int = DAY_FILES_PER_BATCH, trigger=None
 ) -> StreamingQuery:
     """Responses and stress totals per submission day, each day closed when it is old.
 
-    A row's day is the calendar day of its submit time.  A row is too late, and dropped,
-    when its file landed more than ``grace_days`` after the end of its day.  The stream's
-    event time is the landing time of the file, so a day closes (its final row is
-    written and its state dropped) once files landing after its deadline arrive.
+    A row's day is the calendar day of its submit time.  A row is too late, and only counted
+    as dropped, when its file landed more than ``grace_days`` after the end of its day; the
+    order in which files are read decides nothing.  The state is one row per day, and rows
+    are added up before the shuffle, so a busy day costs no more than others.
     """
     files, _ = broadcast_if_small(listing.select(F.col("path").alias("source_file"), "modified_at"))
-    raw = arrivals(spark, job.source, schema)
+    raw = arrivals(spark, job.source, schema, max_files)
     rows = typed_rows(raw, RESPONSE_TYPES, keep=("source_file",)).join(files, "source_file")
     day = F.to_date(F.col("submit_time"))
-    deadline_us = day_start_micros(F.date_add(day, grace_days + 1))
-    arrival_us = epoch_micros(F.col("modified_at"))
-    rows = rows.select(
-        day.alias("day"),
-        F.when(~F.isnan("stress_level"), F.col("stress_level")).alias("stress_level"),
-        F.floor(deadline_us / 1000).cast("bigint").alias("close_ms"),
-        F.timestamp_micros(arrival_us).alias("arrival"),
-        (arrival_us <= deadline_us).alias("in_time"),
-        # A seeded draw per row: a replayed batch reads the same files in the same order.
-        F.floor(F.rand(17) * F.lit(parts)).cast("int").alias("part"),
-    ).where(F.col("day").isNotNull() & F.col("in_time"))
-    days = (
-        rows.withWatermark("arrival", "0 seconds")
-        .groupBy("day", "part")
-        .applyInPandasWithState(_day_counts, _DAY_OUT, _DAY_STATE, "update", GroupStateTimeout.EventTimeTimeout)
-    )
-    writer = days.writeStream.outputMode("update").option("checkpointLocation", job.checkpoint).foreachBatch(
-        changelog.batch_writer(job.sink)
+    deadline, arrival = day_start_micros(F.date_add(day, grace_days + 1)), epoch_micros(F.col("modified_at"))
+    rows = rows.select(day.alias("day"), "stress_level", deadline.alias("deadline"), arrival.alias("arrival"), (arrival <= deadline).alias("in_time"))
+    level = F.when(F.col("in_time") & ~F.isnan("stress_level"), F.col("stress_level"))
+    days = rows.groupBy("day").agg(
+        F.count_if("in_time").alias("rows"), F.count_if(~F.col("in_time")).alias("dropped_rows"), F.coalesce(F.sum(level), F.lit(0.0)).alias("stress_sum"),
+        F.count(level).alias("stress_n"), F.max("deadline").alias("deadline"), F.max("arrival").alias("newest"),
     )
+    writer = days.writeStream.outputMode("update").option("checkpointLocation", job.checkpoint).foreachBatch(_day_writer(job.sink))
     return _start(writer, trigger)
 
 
 def daily_counts_result(spark, out: str) -> DataFrame:
-    """Per day: rows and 2-decimal mean stress, adding the latest totals of each day part."""
-    parts = changelog.latest(spark, out, ["day", "part"])
-    days = parts.groupBy("day").agg(
-        F.sum("rows").alias("rows"), F.sum("stress_sum").alias("stress_sum"), F.sum("stress_n").alias("stress_n")
-    )
-    return days.select(
-        "day",
-        F.col("rows").cast("bigint").alias("rows"),
-        F.round(F.when(F.col("stress_n") > 0, F.col("stress_sum") / F.col("stress_n")), 2).alias("avg_stress"),
-    )
+    """Per day with rows in time: their number and their 2-decimal mean stress."""
+    days = changelog.latest(spark, out, ["day"]).where(F.col("day").isNotNull() & (F.col("rows") > 0))
+    return days.select("day", "rows", F.round(F.when(F.col("stress_n") > 0, F.col("stress_sum") / F.col("stress_n")), 2).alias("avg_stress"))
+
+
+def closed_days_result(spark, out: str) -> DataFrame:
+    """Per closed day: the micro-batch that closed it, and its rows kept and dropped as too late."""
+    closed = spark.read.parquet(out).where("final and day is not null").groupBy("day").agg(F.min(changelog.BATCH_COL).cast("bigint").alias("batch_id"))
+    return changelog.latest(spark, out, ["day"]).join(closed, "day").select("day", "batch_id", "rows", "dropped_rows")
 
 
 # ---------------------------------------------------------------- uploads and the landing listing

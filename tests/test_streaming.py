@@ -87,7 +87,29 @@ def test_daily_stream_drops_late_rows_and_closes_days(spark, scratch):
     # 2025-09-03 ends 09-04; its file landed 10-15, more than 30 days later: dropped.
     assert days == {"2025-09-01": (4, 5.0), "2025-09-02": (2, 7.5), "2025-10-14": (1, 9.0)}
     finals = spark.read.parquet(job.sink).where(F.col("final")).select("day").collect()
-    assert {r.day.isoformat() for r in finals} == {"2025-09-01", "2025-09-02"}
+    assert {r.day.isoformat() for r in finals} == {"2025-09-01", "2025-09-02", "2025-09-03"}
+
+
+def test_daily_stream_keeps_rows_of_tied_and_older_files(spark, scratch):
+    """Five files of one landing time, then, after a restart, an older one."""
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    schema = spark.createDataFrame([], RAW_SCHEMA).schema
+    row = DROPS[next(iter(DROPS))][1][:1]
+    tied, older = datetime(2025, 9, 5), datetime(2025, 9, 4)
+    names = {f"tied{i}.csv": tied for i in range(5)} | {"older.csv": older}
+    listing = spark.createDataFrame(
+        [(n, "/l", n, 10, w) for n, w in names.items()],
+        "path string, folder string, file_name string, size_bytes bigint, modified_at timestamp_ntz",
+    )
+    job = jobs.Stream(landing, os.path.join(scratch, "days"), os.path.join(scratch, "_cp"))
+    for i in range(5):
+        _write_drop(spark, landing, f"tied{i}.csv", tied, row)
+    jobs.run(jobs.daily_counts_stream(spark, job, schema, listing, max_files=1))
+    _write_drop(spark, landing, "older.csv", older, row)
+    jobs.run(jobs.daily_counts_stream(spark, job, schema, listing))
+    assert [r.rows for r in jobs.daily_counts_result(spark, job.sink).collect()] == [6 * len(row)]
+    assert jobs.closed_days_result(spark, job.sink).isEmpty()
 
 
 def test_landing_manifest_stream_equals_batch(spark, scratch):
