@@ -62,7 +62,9 @@ class WordIds(dict):
         if not plain:
             ids = self.direct(word)
         elif plain[3]:
-            ids = self[plain[1] + plain[2]] + self.direct(plain[3])
+            ids = self[plain[1] + plain[2]] + self[plain[3]]
+        elif self.lower and (bare := word.strip().lower()) != word:
+            ids = self[bare]
         else:
             ids = self.merged(word)
         if len(word) < 64:
