@@ -1,11 +1,12 @@
 """Joining documents whose sets of word shingles are similar, by parity sketches.
 
 Sets that are equal become one node.  Nodes of like size meet where a part of their sketches
-is equal; the sketches then bound how much two sets have in common, and the sets themselves
-decide.  In a group of nodes that meet in a part, all are first compared with one of them.
-Only pairs that are in different components after that, and that their distances to that one
-don't rule out, are compared with each other: a large group of copies costs as many
-comparisons as it has members.
+is equal.  In each part where nodes meet, all are first compared with one centre, the node that
+shares its parts with most others.  What two other nodes have in common is at most what the
+centre's set holds of each, and what they share outside it.  So two nodes that are still in
+different components are compared only if they share enough outside the centre's set: members
+of a large group of near copies, or documents around a frequent passage, don't all meet again.
+The sketches then bound how much two sets have in common, and the sets themselves decide.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from curata.llm.words import text_blocks
 COMMON, ENOUGH = 16, 0.8
 #: For sets so small that each shingle has a part: similar ones share three parts of four.
 SMALL, ENOUGH_OF_SMALL = 24, 0.3
+#: Nodes that have to share more shingles than this outside a centre's set meet in about so many.
+MEET_IN = 16
 
 
 def document_sets(documents: DataFrame, width: int) -> DataFrame:
@@ -50,30 +53,76 @@ def document_sets(documents: DataFrame, width: int) -> DataFrame:
     return documents.select("text", F.col("doc_id").cast("long"), F.xxhash64("text")).mapInArrow(build, "doc_id long, text_hash long, n_shingles long, first long, second long, keys array<long>, sketch binary, shingles binary")
 
 
-def _compare(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Add ``distance`` (one minus the Jaccard similarity) to pairs (a, b) of nodes.
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    side = lambda name: sets.select(F.col("node").alias(name), F.col("sketch").alias(f"{name}_sketch"), F.col("shingles").alias(f"{name}_set"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_sketch", "b_sketch", "a_set", "b_set")
+
+
+def _around_centres(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Compare pairs of a centre and a node: (centre, node, centre_size, size, common, whole, outside).
 
-    Where the sketches alone show that a pair isn't similar, it is the least that the distance
-    can be.
+    ``outside`` holds the node's shingles that the centre lacks.  If a node similar to this one
+    has to share more than ``MEET_IN`` of them, it holds those of the smallest hashes, among
+    which both have about ``MEET_IN`` in common, and ``whole`` is false.
     """
-    side = lambda name: sets.select(F.col("node").alias(name), F.col("sketch").alias(f"{name}_sketch"), F.col("shingles").alias(f"{name}_set"))
 
     def compare(batches):
         for batch in small_batches(batches, 1024):
-            a, b, *held = (c.to_pylist() for c in batch.columns)
-            out = []
-            for x, y, p, q in zip(*held):
+            rows = []
+            for p, q in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+                centre, own = np.frombuffer(p, "<u4"), np.frombuffer(q, "<u4")
+                held = centre[np.minimum(np.searchsorted(centre, own), len(centre) - 1)] == own
+                common, outside = int(held.sum()), own[~held]
+                needed = similarity * len(own) - common
+                if needed > MEET_IN:
+                    outside = outside[outside < MEET_IN / needed * 2**32]
+                rows.append((len(centre), len(own), common, needed <= MEET_IN, outside.view("<i4")))
+            columns = list(zip(*rows)) or [()] * 5
+            types = [pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.list_(pa.int32())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *(pa.array(c, t) for c, t in zip(columns, types))], ["centre", "node", "centre_size", "size", "common", "whole", "outside"])
+
+    return _with_sets(pairs, sets).drop("a_sketch", "b_sketch").mapInArrow(compare, "centre long, node long, centre_size long, size long, common long, whole boolean, outside array<int>")
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) of nodes whose sets are similar; sketches rule out most of the others."""
+
+    def compare(batches):
+        for batch in small_batches(batches, 1024):
+            keep = []
+            for x, y, p, q in zip(*(c.to_pylist() for c in batch.columns[2:])):
                 size = (len(p) + len(q)) // 4
                 differ = (int.from_bytes(x) ^ int.from_bytes(y)).bit_count()
-                if (size - differ) < similarity * (size + differ):
-                    out.append(1 - (size - differ) / (size + differ))
-                else:
+                if size - differ >= similarity * (size + differ):
                     both = len(np.intersect1d(np.frombuffer(p, "<u4"), np.frombuffer(q, "<u4"), assume_unique=True))
-                    out.append(1 - both / (size - both))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(out, pa.float64())], ["a", "b", "distance"])
+                    keep.append(both >= similarity * (size - both))
+                else:
+                    keep.append(False)
+            yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return _with_sets(pairs, sets).mapInArrow(compare, "a long, b long")
 
-    joined = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_sketch", "b_sketch", "a_set", "b_set")
-    return joined.mapInArrow(compare, "a long, b long, distance double")
+
+def _pairs_left(around: DataFrame, found: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of nodes around a centre that may be similar, though no links join them yet."""
+    share = similarity / (1 + similarity)
+    around = around.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = around.groupBy("centre").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("size").alias("least_size")).where("low < high")
+    placed = written(around.join(mixed.select("centre", "least_size"), "centre"), "around")
+    apart = (F.col("x.centre") == F.col("y.centre")) & (F.col("x.component") != F.col("y.component"))
+    # What two sets have in common beyond this has to lie outside the centre's set.
+    needed = share * (F.col("x.size") + F.col("y.size")) - F.least("x.common", "y.common")
+    columns = [F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")]
+
+    met = placed.select("centre", "node", "component", "size", "common", "whole", F.explode("outside").alias("shingle"))
+    met = met.alias("x").join(met.alias("y"), apart & (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.node") < F.col("y.node")))
+    met = met.select("x.centre", *columns, needed.alias("needed"), (F.col("x.whole") & F.col("y.whole")).alias("whole"))
+    met = met.groupBy("centre", "a", "b", "needed", "whole").agg(F.count("*").alias("n")).where("n >= needed or not whole").select("a", "b")
+
+    # Only a node just short of similar to the centre can do without, with one smaller than the centre.
+    short = placed.where((F.col("common") < share * (F.col("size") + F.col("centre_size"))) & (F.col("common") >= share * (F.col("size") + F.col("least_size"))))
+    within = short.alias("x").join(placed.where("size < centre_size").alias("y"), apart & (needed <= 0)).select(*columns)
+    return met.union(within).distinct()
 
 
 def link_documents(documents: DataFrame, similarity: float = 0.75, width: int = 5) -> DataFrame:
@@ -93,25 +142,15 @@ def link_documents(documents: DataFrame, similarity: float = 0.75, width: int =
     meets = own.select("node", F.size("keys").alias("parts"), F.when(F.col("n_shingles") <= SMALL, ENOUGH_OF_SMALL).otherwise(ENOUGH).alias("enough"), F.explode("keys").alias("key"))
     shared = meets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     meets = written(meets.join(shared, "key"), "meets")
-    common = meets.where(F.col("n") > COMMON).groupBy("node").agg(F.count("*").alias("common"))
-    meets = meets.join(common, "node", "left").where((F.col("n") <= COMMON) | (F.col("parts") - F.col("common") < F.col("enough") * F.col("parts"))).select("node", "key")
-    centres = meets.groupBy("key").agg(F.min("node").alias("centre"), F.count("*").alias("n")).where("n > 1").drop("n")
-    meets = written(meets.join(centres, "key"), "meets")
+    parts = meets.groupBy("node").agg(F.count_if(F.col("n") > COMMON).alias("common"), F.avg("n").alias("others"))
+    meets = meets.join(parts, "node").where((F.col("n") <= COMMON) | (F.col("parts") - F.col("common") < F.col("enough") * F.col("parts"))).select("node", "key", "others")
+    centres = meets.groupBy("key").agg(F.max(F.struct("others", "node")).alias("centre"), F.count("*").alias("n")).where("n > 1").select("key", "centre.node")
+    pairs = meets.select("key", F.col("node").alias("b")).join(centres.withColumnRenamed("node", "a"), "key").where("a != b").select("a", "b").distinct()
 
-    around = written(_compare(meets.where("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct(), own, least), "compared")
-    links = around.where(F.col("distance") <= 1 - least).select("a", "b")
+    around = written(_around_centres(pairs, own, least), "compared")
+    links = around.where(F.col("common") >= least * (F.col("size") + F.col("centre_size") - F.col("common"))).select(F.col("centre").alias("a"), F.col("node").alias("b"))
     found = components(links)
-
-    # Parts in which several components still meet.
-    placed = meets.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    placed = placed.join(mixed, "key").join(around.select(F.col("a").alias("centre"), F.col("b").alias("node"), "distance"), ["centre", "node"], "left").na.fill(0.0, ["distance"])
-    placed = written(placed.select("key", "node", "component", "distance", (F.col("node") == F.col("centre")).alias("is_centre")).where("not is_centre"), "meets")
-    x, y = placed.alias("x"), placed.alias("y")
-    near = F.abs(F.col("x.distance") - F.col("y.distance")) <= 1 - least
-    linked = lambda side: F.col(f"{side}.distance") <= 1 - least
-    pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component")) & (near | ~(linked("x") | linked("y"))))
-    more = _compare(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), own, least).where(F.col("distance") <= 1 - least).select("a", "b")
+    more = _similar(_pairs_left(around, found, least), own, least)
     more = written(more, "links")
     if not more.isEmpty():
         found = components(links.union(more))

@@ -167,18 +167,41 @@ def test_conversations_survive_the_round_trip(spark):
         assert got[conv].loss_sha256 == hashlib.sha256(learned.encode()).hexdigest()
 
 
-def test_similar_documents_link(documents):
+@pytest.fixture(scope="module")
+def copies(spark):
+    """One made-up text in 700 copies, each with other words changed, dropped or added, and a passage that others share."""
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdefgh", k=4))
+    base, rows = [word() for _ in range(150)], []
+    for i in range(700):
+        rate = rng.choice([0.01, 0.03, 0.05, 0.08])
+        rows.append((i, " ".join(w for b in base for w in ([b] if rng.random() > rate else rng.choice([[word()], [], [b, word()]])))))
+    rows += [(700 + i, " ".join(base[:60] + [word() for _ in range(rng.choice([5, 15, 40]))])) for i in range(100)]
+    return spark.createDataFrame(rows, "doc_id long, text string").repartition(3).persist()
+
+
+@pytest.mark.parametrize("table", ["documents", "copies"])
+def test_similar_documents_link(table, request):
+    documents = request.getfixturevalue(table)
     rows = documents.select("doc_id", "text").collect()
     sets = []
     for r in rows:
         words = WORD.findall((r.text or "").lower())
         sets.append({tuple(words[i : i + 5]) for i in range(len(words) - 4)} if len(words) >= 5 else {tuple(words)} - {()})
-    root = list(range(len(rows)))
-    for _ in rows:
-        for i, a in enumerate(sets):
-            for j in range(i):
-                if a and 100 * len(a & sets[j]) >= 75 * len(a | sets[j]):
-                    root[i] = root[j] = min(root[i], root[j])
+    near = [[] for _ in rows]
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if a and 100 * len(a & sets[j]) >= 75 * len(a | sets[j]):
+                near[i].append(j)
+                near[j].append(i)
+    root = [None] * len(rows)
+    for i in range(len(rows)):
+        reached = [i] if root[i] is None else []
+        while reached:
+            j = reached.pop()
+            if root[j] is None:
+                root[j] = i
+                reached += near[j]
     want = []
     for i, r in enumerate(rows):
         ids = [rows[j].doc_id for j in range(len(rows)) if root[j] == root[i] and rows[j].doc_id is not None]
