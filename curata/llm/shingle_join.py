@@ -114,9 +114,16 @@ def _pairs_left(around: DataFrame, found: DataFrame, similarity: float) -> DataF
     needed = share * (F.col("x.size") + F.col("y.size")) - F.least("x.common", "y.common")
     columns = [F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")]
 
-    met = placed.select("centre", "node", "component", "size", "common", "whole", F.explode("outside").alias("shingle"))
+    # A node that has to share several shingles can spare its most frequent ones but for one.  It
+    # spares half of ``MEET_IN`` at most, so that it still meets nodes that hold a part of theirs.
+    partner = F.greatest("least_size", similarity * F.col("size"))
+    spare = F.when(F.col("whole"), F.greatest(F.lit(0), F.least(F.lit(MEET_IN // 2), F.ceil(share * (F.col("size") + partner) - F.col("common") - 1e-6) - 1))).otherwise(0)
+    met = placed.select("centre", "node", "component", "size", "common", "whole", spare.alias("spare"), F.explode("outside").alias("shingle"))
+    met = met.join(met.groupBy("centre", "shingle").agg(F.count("*").alias("nodes")).where("nodes > 1"), ["centre", "shingle"])
+    frequent = Window.partitionBy("centre", "node").orderBy(F.desc("nodes"), "shingle")
+    met = written(met.withColumn("nth", F.row_number().over(frequent)).where("nth > spare").drop("nth", "nodes"), "met")
     met = met.alias("x").join(met.alias("y"), apart & (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.node") < F.col("y.node")))
-    met = met.select("x.centre", *columns, needed.alias("needed"), (F.col("x.whole") & F.col("y.whole")).alias("whole"))
+    met = met.select("x.centre", *columns, (needed - F.col("x.spare") - F.col("y.spare")).alias("needed"), (F.col("x.whole") & F.col("y.whole")).alias("whole"))
     met = met.groupBy("centre", "a", "b", "needed", "whole").agg(F.count("*").alias("n")).where("n >= needed or not whole").select("a", "b")
 
     # Only a node just short of similar to the centre can do without, with one smaller than the centre.
