@@ -10,16 +10,15 @@ buckets and the right rows copied to every bucket.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from curata.functions.names import quoted
 
 DEFAULT_KEYS = ("student_id", "id", "user_id", "uid", "record_id", "stress_level")
 
-# Broadcast limit for a side whose size was measured, in estimated bytes.
+# Broadcast limit for a side whose size was measured.
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
@@ -35,26 +34,24 @@ def shared_key(left: DataFrame, right: DataFrame, candidates=DEFAULT_KEYS) -> st
     return None
 
 
-# Bytes assumed per value when estimating a row's size; text and binary take a guess.
-_TYPE_BYTES = {"tinyint": 1, "smallint": 2, "int": 4, "date": 4, "float": 4, "boolean": 1}
-
-
-def row_bytes(df: DataFrame) -> int:
-    """Rough per-row size of the frame's schema: 8 bytes per value, 64 per text value."""
-    total = 0
+def measured_bytes(df: DataFrame) -> int:
+    """Bytes that the frame's values take: texts by their real length, others by a bound on their type's."""
+    sizes, fixed = [], 8
     for f in df.schema.fields:
-        name = f.dataType.simpleString()
-        total += _TYPE_BYTES.get(name, 64 if name in ("string", "binary") or "<" in name else 8)
-    return max(8, total)
+        column = F.col(quoted(f.name))
+        if isinstance(f.dataType, (T.StringType, T.BinaryType)):
+            sizes.append(F.octet_length(column))
+        elif isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            sizes.append(F.octet_length(F.to_json(F.struct(column))))
+        fixed += 16
+    texts = sum((F.coalesce(F.sum(size), F.lit(0)) for size in sizes), F.lit(0))
+    rows, held = df.agg(F.count(F.lit(1)), texts).first()
+    return rows * fixed + held
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> tuple[DataFrame, bool]:
-    """Broadcast-hint ``df`` when its measured row count proves it small.
-
-    The count is an action; the estimate multiplies it by the schema's row size.
-    """
-    rows = df.count()
-    small = rows * row_bytes(df) <= max_bytes
+    """Broadcast-hint ``df`` when its measured size, which takes a job to find, is small."""
+    small = measured_bytes(df) <= max_bytes
     return (F.broadcast(df) if small else df), small
 
 
@@ -81,33 +78,19 @@ def ordered_columns(df: DataFrame, key: str, left: DataFrame, right: DataFrame)
     return df.select(*[F.col(quoted(n)) for n in names])
 
 
-def hot_key_candidates(df: DataFrame, key: str, min_rows: int, max_keys: int = 10_000) -> DataFrame:
-    """Lazy (key, count) of the largest keys holding at least ``min_rows`` rows (a top-k)."""
-    per_key = df.where(F.col(quoted(key)).isNotNull()).groupBy(quoted(key)).count()
-    return per_key.where(F.col("count") >= min_rows).orderBy(F.desc("count")).limit(max_keys)
+def hot_key_counts(df: DataFrame, key: str, min_rows: int, fraction: float) -> DataFrame:
+    """Lazy (key, count) of every key that holds at least ``min_rows`` rows and ``fraction`` of all with a key.
 
-
-def hot_keys_from(df: DataFrame, candidates, min_rows: int, fraction: float) -> list:
-    """Keys among collected (key, count) candidates holding max(min_rows, fraction * rows).
-
-    The table is counted only when there is a candidate.  At most 1/fraction keys can
-    pass, so with enough candidates none is missed.
+    So at most 1/``fraction`` keys pass.
     """
-    candidates = list(candidates)
-    if not candidates:
-        return []
-    threshold = max(min_rows, math.ceil(df.count() * fraction))
-    return [k for k, c in candidates if c >= threshold]
-
+    per_key = df.where(F.col(quoted(key)).isNotNull()).groupBy(quoted(key)).count()
+    total = per_key.agg(F.sum("count")).scalar()
+    return per_key.where((F.col("count") >= min_rows) & (F.col("count") >= total * F.lit(fraction)))
 
-def hot_keys(df: DataFrame, key: str, min_rows: int, fraction: float, max_keys: int = 10_000) -> list:
-    """Keys holding at least max(min_rows, fraction * rows) rows.
 
-    One pass counts rows per key and keeps the largest keys with at least ``min_rows``
-    (a bounded top-k); only if there are any is the table counted for the fraction.
-    """
-    rows = hot_key_candidates(df, key, min_rows, max_keys).collect()
-    return hot_keys_from(df, [(r[0], r["count"]) for r in rows], min_rows, fraction)
+def hot_keys(df: DataFrame, key: str, min_rows: int, fraction: float) -> list:
+    """The keys that ``hot_key_counts`` finds."""
+    return [r[0] for r in hot_key_counts(df, key, min_rows, fraction).collect()]
 
 
 def _salted(left: DataFrame, right: DataFrame, key: str, buckets: int) -> DataFrame:

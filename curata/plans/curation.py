@@ -23,7 +23,7 @@ from curata.operators.casting import type_text_columns
 from curata.operators.columns import drop_columns, normalize_columns, run_instant, stamp_ingestion
 from curata.operators.dedup import deduplicate
 from curata.functions.names import quoted
-from curata.operators.joins import DEFAULT_KEYS, auto_join, hot_key_candidates, hot_keys_from, shared_key
+from curata.operators.joins import DEFAULT_KEYS, auto_join, hot_key_counts, shared_key
 from curata.operators.quantiles import (
     approx_quantiles,
     cut_points_from_counts,
@@ -34,6 +34,8 @@ from curata.operators.quantiles import (
     quantile_bucket,
     value_count_frame,
 )
+from curata.sources.csv import scan_csv
+from curata.sources.landing import REQUIRED_FORMS, MissingSourceError, found_paths, require_sources, source_manifest
 from curata.sources.tables import materialize, read_parquet, read_table, reuse, write_parquet
 
 log = logging.getLogger(__name__)
@@ -123,7 +125,7 @@ def _cut_points_and_hot_keys(df: DataFrame, col: str, key: str, max_collect: int
     counts = value_count_frame(finite_values(df, col), max_collect).select(
         F.lit("v").alias("kind"), F.col("v"), F.lit(None).cast(key_type).alias("k"), F.col("count")
     )
-    keys = hot_key_candidates(df, key, HOT_MIN_ROWS).select(
+    keys = hot_key_counts(df, key, HOT_MIN_ROWS, HOT_FRACTION).select(
         F.lit("k").alias("kind"), F.lit(None).cast("double").alias("v"), F.col(quoted(key)).alias("k"), F.col("count")
     )
     rows = counts.unionByName(keys).collect()
@@ -132,8 +134,7 @@ def _cut_points_and_hot_keys(df: DataFrame, col: str, key: str, max_collect: int
         cut, _ = exact_by_search(finite_values(df, col))
     else:
         cut, _ = cut_points_from_counts(pairs)
-    hot = hot_keys_from(df, [(r["k"], r["count"]) for r in rows if r["kind"] == "k"], HOT_MIN_ROWS, HOT_FRACTION)
-    return cut, hot
+    return cut, [r["k"] for r in rows if r["kind"] == "k"]
 
 
 def curated_responses(spark: SparkSession, root: str, at=None, **kw) -> Curated:
@@ -216,6 +217,21 @@ def build_tables(
     return counts
 
 
+def build_from_exports(spark: SparkSession, folder: str, out_root: str, at: datetime | None = None) -> list[tuple[str, int]]:
+    """Find the forms' CSV files in every drop below ``folder``, and build the tables from them.
+
+    Raises ``MissingSourceError`` before anything is written if there is no CSV file, or if a
+    drop lacks a form or holds it twice.  Files of the same form need the same header.
+    """
+    manifest = source_manifest(spark, folder, glob="*.[cC][sS][vV]")
+    require_sources(manifest)
+    files = found_paths(manifest).collect()
+    if not files:
+        raise MissingSourceError(f"no form files in {folder}")
+    forms = [[f.path for f in files if f.required_name == form] for form in REQUIRED_FORMS]
+    return build_tables(*(scan_csv(spark, paths, enforceSchema=False) for paths in forms), out_root, at)
+
+
 def counts_frame(spark: SparkSession, counts) -> DataFrame:
     return spark.createDataFrame(list(counts), "table_name string, rows bigint")
 

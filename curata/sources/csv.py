@@ -31,7 +31,7 @@ MASTER_EXPORT_FIELDS = (
 )
 
 
-def scan_csv(spark: SparkSession, path: str, schema=None, header: bool = True, infer: bool = True, **options) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str | list[str], schema=None, header: bool = True, infer: bool = True, **options) -> DataFrame:
     """Read CSV files; a given ``schema`` skips the inference pass."""
     reader = spark.read.option("header", header).option("escape", '"')
     if schema is not None:

@@ -1,13 +1,15 @@
 """Parquet tables: reading named inputs and replacing curated outputs.
 
-Inputs live as ``<root>/<name>.parquet``.  Outputs are folders replaced whole with
-Spark's overwrite mode: tasks write under the folder's hidden ``_temporary`` area and
-files appear only when the job commits, so a stopped run never leaves partial files
-visible to readers, and the next run replaces everything it left behind.
+Inputs live as ``<root>/<name>.parquet``.  Outputs are folders replaced whole: the new
+table is written beside the old one, which stays readable until the new one is complete.
+Then the two change places.  The old one is kept in ``_replaced`` beside the table, from
+where it can be brought back; let that folder expire.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_CONF = "curata.output.dir"
@@ -34,7 +36,27 @@ def write_parquet(df: DataFrame, path: str, cluster_by=()) -> None:
     """
     if cluster_by:
         df = df.sortWithinPartitions(*cluster_by)
-    df.write.mode("overwrite").parquet(path)
+    path = path.rstrip("/")
+    name_at = path.rfind("/") + 1
+    folder, name = path[:name_at], f"{path[name_at:]}-{uuid.uuid4().hex}"
+    df.write.parquet(f"{folder}_staged/{name}")
+    _switch(df.sparkSession, f"{folder}_staged/{name}", path, f"{folder}_replaced/{name}")
+
+
+def _switch(spark: SparkSession, new: str, path: str, old: str) -> None:
+    """Move the folder at ``path``, if any, to ``old``, and ``new`` to ``path``."""
+    new, path, old = (spark._jvm.org.apache.hadoop.fs.Path(p) for p in (new, path, old))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    replaces = files.exists(path)
+    if replaces:
+        files.mkdirs(old.getParent())
+        if not files.rename(path, old):
+            raise OSError(f"cannot move {path} to {old}")
+    if not files.rename(new, path):
+        if replaces:
+            files.rename(old, path)
+        raise OSError(f"cannot move {new} to {path}")
+    spark.catalog.refreshByPath(path.toString())
 
 
 def output_root(spark: SparkSession, job: str) -> str:

@@ -12,9 +12,9 @@ available and stops; pass ``trigger={"processingTime": "1 minute"}`` to keep run
   changed keys per batch (see ``changelog``).
 * The daily stream closes a day once it can accept no more rows, with a state timeout;
   each day is split over several state groups so a busy day is not one task's work.
-* The master is kept as matched pairs appended by a stream-stream join; responses
-  without a match are added at read time, so a provisional unmatched row is replaced
-  as soon as its match arrives, with no rewrite.
+* The master is kept as matched pairs appended by a stream-stream join; responses that
+  are in no pair yet are added at read time, so a provisional unmatched row is replaced
+  once its match is written, with no rewrite.
 """
 
 from __future__ import annotations
@@ -310,16 +310,19 @@ def master_pairs_stream(
 
 
 def master_result(spark, left_sink: str, right_sink: str, pairs: str, cut_points) -> DataFrame:
-    """The current master table: the matched pairs, plus each response with no match.
+    """The current master table: the written pairs, plus each response that is in none.
 
-    Responses without a match are found at read time with an anti join against the
-    assessed student ids, so a provisional unmatched row disappears as soon as its
-    first match is written, without rewriting anything.
+    A response stays without a match until its first pair is written, so no response is
+    missing while the pairs are behind, and nothing is rewritten.  Responses are told apart
+    by 128 bits of hashes, which also spread those of a shared account over all tasks.
     """
     left, right = _master_sides(spark.read.parquet(left_sink), spark.read.parquet(right_sink), cut_points)
     matched = spark.read.parquet(pairs)
-    keys = right.select("student_id").where(F.col("student_id").isNotNull()).distinct()
-    lonely = left.join(keys, "student_id", "left_anti")
+    columns = [F.col(c) for c in left.columns]
+    # Hashes skip nulls, so where they are is hashed too.
+    nulls = [c.isNull() for c in columns]
+    digest = {"__first": F.xxhash64(*nulls, *columns), "__second": F.xxhash64(F.lit(1), *columns, *nulls)}
+    lonely = left.withColumns(digest).join(matched.select(*[c.alias(n) for n, c in digest.items()]), list(digest), "left_anti").drop(*digest)
     for f in right.schema.fields:
         if f.name != "student_id":
             lonely = lonely.withColumn(f.name, F.lit(None).cast(f.dataType))

@@ -305,3 +305,12 @@ def test_exact_cut_points_ignore_partitioning(spark):
     df = spark.createDataFrame([(float(rnd.randint(0, 99)),) for _ in range(2000)], "x double")
     cuts = {tuple(exact_quantiles(df.repartition(n), "x")[0]) for n in (1, 3, 13)}
     assert len(cuts) == 1
+
+
+def test_side_with_long_texts_is_not_broadcast(spark):
+    from curata.operators.joins import broadcast_if_small
+
+    texts = spark.range(100).select("id", F.repeat(F.lit("x"), 30_000).alias("text"))
+    assert not broadcast_if_small(texts, 2_000_000)[1] and broadcast_if_small(texts, 4_000_000)[1]
+    nested = texts.select("id", F.array("text").alias("texts"))
+    assert not broadcast_if_small(nested, 2_000_000)[1] and broadcast_if_small(nested.limit(0), 0)[1]

@@ -5,12 +5,15 @@ from __future__ import annotations
 import os
 from datetime import datetime, timezone
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from curata.operators import kpis, value_counts
 from curata.operators.quantiles import exact_quantiles
-from curata.plans.curation import curate
+from curata.plans.curation import build_from_exports, curate
 from curata.sources.csv import scan_csv
+from curata.sources.landing import MissingSourceError
 from curata.sources.tables import read_parquet, write_parquet
 
 # A made-up form export: untidy headers, a blank gender, a missing level and one repeated row.
@@ -72,6 +75,40 @@ def test_parquet_sink_replaces_contents(spark, scratch):
     assert back.columns == ["id", "x"] and back.count() == 3
 
 
+def test_failed_write_keeps_the_earlier_table(spark, scratch):
+    path = os.path.join(scratch, "t")
+    write_parquet(spark.range(10), path)
+    # Most tasks write their rows; the one with the last row fails.
+    broken = spark.range(0, 1000, 1, 8).withColumn("x", F.when(F.col("id") == 999, F.raise_error(F.lit("made up"))).otherwise("x"))
+    with pytest.raises(PySparkException):
+        write_parquet(broken, path)
+    assert sorted(r.id for r in read_parquet(spark, path).collect()) == list(range(10))
+
+
+# A made-up counsellor form to go with the responses.
+LEVELS_CSV = """Student ID,Anxiety Score,Stress Level
+1,11,1
+1,12,2
+6,3,0
+"""
+
+
+def test_tables_from_csv_exports(spark, scratch):
+    drop, out = os.path.join(scratch, "landing", "site 1"), os.path.join(scratch, "tables")
+    os.makedirs(drop)
+    with pytest.raises(MissingSourceError):
+        build_from_exports(spark, drop, out)
+    _write(drop, "Stress_Dataset.csv", RESPONSES_CSV)
+    with pytest.raises(MissingSourceError, match="stressleveldataset.csv"):
+        build_from_exports(spark, os.path.dirname(drop), out)
+    assert not os.path.exists(out)
+    _write(drop, "StressLevelDataset.CSV", LEVELS_CSV)
+    counts = build_from_exports(spark, os.path.dirname(drop), out)
+    assert counts == [("curated_student", 7), ("curated_stress_levels", 3), ("master_table", 8)]
+    master = read_parquet(spark, os.path.join(out, "master_table"))
+    assert sorted(r.anxiety_score for r in master.where("student_id = 1").collect()) == [11, 12]
+
+
 def test_source_manifest_lists_without_reading(spark, scratch):
     from curata.sources.landing import MissingSourceError, require_sources, source_manifest
 

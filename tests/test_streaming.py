@@ -147,3 +147,20 @@ def test_master_pairs_with_salted_hot_key(spark, scratch):
         results.append(sorted(map(str, jobs.master_result(spark, left_sink, right_sink, pairs, (4.0, 6.0)).collect())))
     assert results[0] == results[1]
     assert len(results[0]) == 40 * 2 + 1 + 1 + 1
+
+
+def test_master_holds_responses_whose_pairs_are_not_written(spark, scratch):
+    # Made-up curated sinks; the last two responses land after the pairs were last written.
+    schema = "student_id bigint, gender string, comments string, stress_level double"
+    left, right, pairs = (os.path.join(scratch, n) for n in ("left", "right", "pairs"))
+    spark.createDataFrame([(1, "F", None, 5.0), (2, None, "F", 5.0), (None, "F", "x", None)], schema).write.parquet(left)
+    spark.createDataFrame([(1, 11), (3, 12)], "student_id bigint, anxiety_score int").write.parquet(right)
+    jobs.run(jobs.master_pairs_stream(spark, left, right, pairs, pairs + "_cp", (4.0, 6.0)))
+    spark.createDataFrame([(1, None, "F", 5.0), (3, "F", "y", 9.0)], schema).write.mode("append").parquet(left)
+
+    def master():
+        return sorted(((r.comments, r.student_id, r.anxiety_score) for r in jobs.master_result(spark, left, right, pairs, (4.0, 6.0)).collect()), key=str)
+
+    assert master() == sorted([(None, 1, 11), ("F", 2, None), ("x", None, None), ("F", 1, None), ("y", 3, None)], key=str)
+    jobs.run(jobs.master_pairs_stream(spark, left, right, pairs, pairs + "_cp", (4.0, 6.0)))
+    assert master() == sorted([(None, 1, 11), ("F", 2, None), ("x", None, None), ("F", 1, 11), ("y", 3, 12)], key=str)
