@@ -21,11 +21,11 @@ from curata.llm.sketches import keys, shingle_sets, sketch
 from curata.llm.tokens import small_batches
 from curata.llm.words import text_blocks
 
-#: A part that more nodes share says little, as frequent passages do.  A node with enough other
-#: parts does without it.
-COMMON, ENOUGH = 16, 0.8
-#: For sets so small that each shingle has a part: similar ones share three parts of four.
-SMALL, ENOUGH_OF_SMALL = 24, 0.3
+#: A part that more nodes share says little, as frequent passages do.
+COMMON = 16
+#: Sets of up to so many shingles have a part for each of them in both of their size bands.  In a
+#: band where so many parts are rarer that similar sets share one, a node does without the common ones.
+SMALL = 24
 #: Nodes that have to share more shingles than this outside a centre's set meet in about so many.
 MEET_IN = 16
 
@@ -146,11 +146,14 @@ def link_documents(documents: DataFrame, similarity: float = 0.75, width: int =
     nodes = written(sets.where("n_shingles > 0").groupBy("first", "second", "n_shingles").agg(F.min("row").alias("node"), F.min("doc_id").alias("doc_id")), "nodes")
     own = sets.join(nodes.select(F.col("node").alias("row")), "row").withColumnRenamed("row", "node")
 
-    meets = own.select("node", F.size("keys").alias("parts"), F.when(F.col("n_shingles") <= SMALL, ENOUGH_OF_SMALL).otherwise(ENOUGH).alias("enough"), F.explode("keys").alias("key"))
+    # Larger sets have only a sample of their parts here, and may differ in all the rarer ones: they keep the common parts.
+    meets = own.select("node", "n_shingles", F.posexplode("keys").alias("nth", "key")).withColumn("band", F.col("nth") >= F.col("n_shingles"))
     shared = meets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    meets = written(meets.join(shared, "key"), "meets")
-    parts = meets.groupBy("node").agg(F.count_if(F.col("n") > COMMON).alias("common"), F.avg("n").alias("others"))
-    meets = meets.join(parts, "node").where((F.col("n") <= COMMON) | (F.col("parts") - F.col("common") < F.col("enough") * F.col("parts"))).select("node", "key", "others")
+    meets = written(meets.drop("nth").join(shared, "key"), "meets")
+    others = meets.groupBy("node").agg(F.avg("n").alias("others"))
+    spared = meets.where(F.col("n_shingles") <= SMALL).groupBy("node", "n_shingles", "band").agg(F.count_if(F.col("n") > COMMON).alias("common"))
+    spared = spared.where(F.col("common") < least * F.col("n_shingles")).select("node", "band", F.lit(True).alias("spared"))
+    meets = meets.join(others, "node").join(spared, ["node", "band"], "left").where((F.col("n") <= COMMON) | F.col("spared").isNull()).select("node", "key", "others")
     centres = meets.groupBy("key").agg(F.max(F.struct("others", "node")).alias("centre"), F.count("*").alias("n")).where("n > 1").select("key", "centre.node")
     pairs = meets.select("key", F.col("node").alias("b")).join(centres.withColumnRenamed("node", "a"), "key").where("a != b").select("a", "b").distinct()
 

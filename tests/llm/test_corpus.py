@@ -180,7 +180,23 @@ def copies(spark):
     return spark.createDataFrame(rows, "doc_id long, text string").repartition(3).persist()
 
 
-@pytest.mark.parametrize("table", ["documents", "copies"])
+@pytest.fixture(scope="module")
+def beside_groups(spark):
+    """Made-up groups of more than 16 near copies, each with a shorter and a longer text that are similar to them."""
+    rng = random.Random(11)
+    word = lambda: "".join(rng.choices("abcdefghij", k=8))
+    run = lambda n: [word() for _ in range(n)]
+    small = run(22)
+    texts = [small, *(small + run(6) for _ in range(17))]
+    for length in (60, 150, 400, 1000):
+        for _ in range(4):
+            base = run(length)
+            texts += [base + run(length // 50) for _ in range(24)]
+            texts += [base[: int(length * 0.79)], base + run(int(length * 0.28))]
+    return spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(3).persist()
+
+
+@pytest.mark.parametrize("table", ["documents", "copies", "beside_groups"])
 def test_similar_documents_link(table, request):
     documents = request.getfixturevalue(table)
     rows = documents.select("doc_id", "text").collect()
