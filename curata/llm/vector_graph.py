@@ -4,8 +4,10 @@ Equal vectors become one node.  Nodes are dealt to the clusters of their nearest
 that clusters overlap, and each cluster builds its part of one flat graph: every node keeps a
 few neighbours, none of which another makes needless.  The parts' neighbour lists are then
 united.  Each node searches the graph from its clusters' medoids, widening its range as long
-as that finds more, and the cosine in double precision decides about every pair found.  A
-sample of nodes is compared with all others to measure the share of links found.
+as that finds more.  Nodes are dealt twice, to other centres each time, since two similar ones
+may share none of their nearest.  The links found join nodes to components, which can span many
+clusters; all nodes of a component are then compared block by block, and the cosine in double
+precision decides.  A sample of nodes is compared with all others to measure the share of links found.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from curata.llm.shared import components, read, written
 #: Nodes for each centre, clusters that a node is in, and neighbours that it keeps.
 CLUSTER, OVERLAP, DEGREE = 400, 3, 24
 CENTRES = 16_384
+#: How often nodes are dealt, and the nodes of a block when a component is compared.
+DEALS, BLOCK = 2, 1024
 
 
 def _unit(rows) -> np.ndarray:
@@ -79,12 +83,13 @@ def greedy_search(vectors: np.ndarray, neighbours: list[np.ndarray], start: int,
         nodes, near, done = np.append(nodes, more), np.append(near, vectors[more] @ vectors[query]), np.append(done, np.zeros(len(more), bool))
 
 
-def link_vectors(embeddings: DataFrame, cosine: float = 0.9, seed: int = 3) -> tuple[DataFrame, DataFrame]:
-    """Links between the nodes of (vec_id, embedding), and the nodes' rows.
+def link_vectors(embeddings: DataFrame, cosine: float = 0.9, seed: int = 3) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Links between the nodes of (vec_id, embedding), the nodes' rows, and the nodes.
 
-    Returns (a, b), nodes whose cosine is at least ``cosine``, and (row, vec_id, node), where
-    node is null for a vector that is null, zero or not finite; equal directions in the same
-    scale share a node.  Centres are nodes chosen by hash, one for ``CLUSTER`` nodes and at
+    Returns (a, b), nodes whose cosine is at least ``cosine``; (row, vec_id, node), where
+    node is null for a vector that is null, zero or not finite; and (vector, node).  Equal
+    directions in the same scale share a node.  The links join what is similar, but nodes of
+    one component can have more, which :func:`count_links` finds.  In each deal, centres are nodes chosen by hash, one for ``CLUSTER`` nodes and at
     most ``CENTRES``, which every task knows.  A dense region has as many more centres as it has
     nodes, so no cluster draws a large share of all.
     """
@@ -97,17 +102,18 @@ def link_vectors(embeddings: DataFrame, cosine: float = 0.9, seed: int = 3) -> t
     members = rows.join(nodes, "vector", "left").select("row", "vec_id", "node")
     count = nodes.count()
     if count < 2:
-        return spark.createDataFrame([], "a long, b long"), members
+        return spark.createDataFrame([], "a long, b long"), members, nodes
 
     centres = min(CENTRES, -(-count // CLUSTER))
-    sample = nodes.orderBy(F.xxhash64("node", F.lit(seed))).limit(centres).toPandas()
-    known = spark.sparkContext.broadcast(_unit(sample["vector"]))
+    deals = DEALS if centres > OVERLAP else 1
+    sample = nodes.orderBy(F.xxhash64("node", F.lit(seed))).limit(deals * centres).toPandas()
+    known = spark.sparkContext.broadcast([_unit(sample["vector"][i::deals]) for i in range(deals)])
 
     def deal(frames):
         for frame in frames:
             if len(frame):
-                near = _unit(frame["vector"]) @ known.value.T
-                best = np.argsort(-near, axis=1, kind="stable")[:, :OVERLAP]
+                unit = _unit(frame["vector"])
+                best = np.hstack([np.argsort(-(unit @ c.T), axis=1, kind="stable")[:, :OVERLAP] + i * centres for i, c in enumerate(known.value)])
                 yield pd.DataFrame({"node": np.repeat(frame["node"], best.shape[1]), "vector": np.repeat(frame["vector"], best.shape[1]), "cluster": best.ravel()})
 
     dealt = written(nodes.mapInPandas(deal, "node long, vector array<double>, cluster long"), "clusters")
@@ -138,7 +144,34 @@ def link_vectors(embeddings: DataFrame, cosine: float = 0.9, seed: int = 3) -> t
         return pd.DataFrame({"a": ids[a], "b": ids[b]})[exact & (a != b)].drop_duplicates()
 
     links = dealt.join(graph, "node").groupBy("cluster").applyInPandas(search, "a long, b long").distinct()
-    return written(links, "links"), members
+    return written(links, "links"), members, nodes
+
+
+def count_links(nodes: DataFrame, cosine: float) -> DataFrame:
+    """(node, others) for (node, component, copies, vector): the copies of all nodes of its component that are similar.
+
+    A large component is cut into blocks, and each two of them are a task's group; small
+    components share groups.
+    """
+    sizes = nodes.groupBy("component").agg(F.count("*").alias("size"))
+    groups = max(1, nodes.count() // BLOCK)
+    parts = F.ceil(F.col("size") / BLOCK).cast("int")
+    group = F.when(F.col("size") > BLOCK, F.col("component")).otherwise(-1 - F.pmod(F.xxhash64("component"), F.lit(groups)))
+    placed = nodes.join(sizes, "component").select("node", "component", "copies", "vector", group.alias("group"), F.pmod(F.xxhash64("node"), parts).cast("int").alias("block"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
+    placed = placed.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
+
+    def compare(frame: pd.DataFrame) -> pd.DataFrame:
+        ids, of, copies, block = (frame[c].to_numpy() for c in ("node", "component", "copies", "block"))
+        vectors, others = _unit(frame["vector"]), np.zeros(len(frame), np.int64)
+        x, y = np.flatnonzero(block == frame["low"].iloc[0]), np.flatnonzero(block == frame["high"].iloc[0])
+        for part in np.array_split(x, -(-len(x) // 256) or 1):
+            near = (vectors[part] @ vectors[y].T >= cosine) & (of[part, None] == of[y]) & (part[:, None] != y)
+            others[part] += near @ copies[y]
+            if frame["low"].iloc[0] != frame["high"].iloc[0]:
+                others[y] += copies[part] @ near
+        return pd.DataFrame({"node": ids, "others": others})
+
+    return placed.groupBy("group", "low", "high").applyInPandas(compare, "node long, others long").groupBy("node").agg(F.sum("others").alias("others"))
 
 
 def near_copies(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
@@ -148,11 +181,11 @@ def near_copies(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
     the smallest id that links reach, and the row of that id is kept.  Vectors that are null,
     zero or not finite link with nothing.
     """
-    links, members = link_vectors(embeddings, cosine)
+    links, members, nodes = link_vectors(embeddings, cosine)
     sizes = members.where("node is not null").groupBy("node").agg(F.count("*").alias("copies"))
-    both = links.union(links.select("b", "a"))
-    more = both.join(sizes.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.sum("copies").alias("others"))
-    placed = members.join(sizes, "node", "left").join(more, "node", "left").join(components(links), "node", "left")
+    found = written(components(links), "components")
+    more = count_links(nodes.join(found, "node").join(sizes, "node"), cosine)
+    placed = members.join(sizes, "node", "left").join(more, "node", "left").join(found, "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node", -1 - F.col("row")))
     names = placed.groupBy("component").agg(F.min("vec_id").alias("component_id"))
     n_links = F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("others", F.lit(0))

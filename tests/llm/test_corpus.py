@@ -242,6 +242,18 @@ def test_near_vectors_link(spark):
     assert vector_graph.linked_share(table, result) >= 0.99
 
 
+def test_dense_group_over_many_clusters_links(spark, monkeypatch):
+    monkeypatch.setattr(vector_graph, "CLUSTER", 20)
+    rng = np.random.default_rng(8)
+    dense = rng.normal(size=64) + rng.normal(size=(1500, 64)) * 0.22
+    vectors = np.concatenate([dense, rng.normal(size=(500, 64))])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    want = ((unit @ unit.T) >= 0.9).sum(1) - 1
+    got = {r.vec_id: r.n_links for r in vector_graph.near_copies(table).collect()}
+    assert [got[i] for i in range(len(vectors))] == want.tolist()
+
+
 def test_class_model_beats_word_counts(spark, sf001):
     rows = class_model.text_scores(spark, sf001).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert rows[0] > rows[1]
