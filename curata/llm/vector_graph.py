@@ -195,15 +195,15 @@ def near_copies(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
 def linked_share(embeddings: DataFrame, result: DataFrame, cosine: float = 0.9, queries: int = 256) -> float:
     """The share of links in ``result``, from :func:`near_copies`, measured on ``queries`` rows.
 
-    They are chosen by the hash of their ids, which have to be unique, and compared with all
-    rows in blocks.  Without a link to find, the share is 1.
+    They are chosen by the hash of their ids, which have to be unique, from all rows with a
+    usable vector, linked or not, and compared with all rows in blocks.  Without a link to
+    find, the share is 1.
     """
-    rows = embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("vector")).join(result.where("n_links > 0").select("vec_id", "n_links"), "vec_id", "right")
-    asked = rows.orderBy(F.xxhash64("vec_id")).limit(queries).toPandas()
+    usable = embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("vector")).where("forall(vector, x -> x is not null and abs(x) < double('infinity')) and exists(vector, x -> x != 0)")
+    asked = usable.orderBy(F.xxhash64("vec_id")).limit(queries).join(result.select("vec_id", "n_links"), "vec_id", "left").na.fill(0, ["n_links"]).toPandas()
     if not len(asked):
         return 1.0
     known = embeddings.sparkSession.sparkContext.broadcast(_unit(asked["vector"]))
-    usable = embeddings.select(F.col("embedding").cast("array<double>").alias("vector")).where("forall(vector, x -> x is not null and abs(x) < double('infinity')) and exists(vector, x -> x != 0)")
 
     def count(frames):
         for frame in frames:

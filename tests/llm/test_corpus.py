@@ -240,6 +240,7 @@ def test_near_vectors_link(spark):
     got = {r.vec_id: r.n_links for r in result.collect()}
     assert all(got[i] <= want[i] for i in want) and sum(got.values()) >= 0.99 * sum(want.values())
     assert vector_graph.linked_share(table, result) >= 0.99
+    assert vector_graph.linked_share(table, result.withColumn("n_links", F.lit(0))) == 0
 
 
 def test_dense_group_over_many_clusters_links(spark, monkeypatch):
