@@ -19,6 +19,11 @@ def _ts(c: str) -> str:
     return f"CASE WHEN regexp_full_match({c}, '{_CALENDAR}') THEN TRY_CAST(replace({c}, 'T', ' ') AS TIMESTAMP) END"
 
 
+def iso_day(column: str) -> str:
+    """The calendar day of a text cell, NULL where it holds none."""
+    return f"CAST({_ts(column)} AS DATE)"
+
+
 CURATED_TABLES_SQL = f"""
 WITH typed_student AS (
   SELECT student_id, gender, age, department, "class", "year", course,

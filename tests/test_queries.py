@@ -10,7 +10,7 @@ import pytest
 
 from conftest import assert_same_as_sql, data_dir
 
-from curata.plans import curation, curation_sql, dashboard, landing, quality
+from curata.plans import curation, curation_sql, dashboard, landing, quality, students
 
 CASES = {
     "stress_cut_points": (curation.stress_cut_points, curation_sql.STRESS_CUT_POINTS_SQL),
@@ -39,6 +39,9 @@ CASES = {
     "copied_form_files": (landing.copied_form_files, landing.COPIED_FORM_FILES_SQL),
     "shared_accounts": (quality.shared_accounts, quality.SHARED_ACCOUNTS_SQL),
     "assessment_coverage": (dashboard.assessment_coverage, dashboard.ASSESSMENT_COVERAGE_SQL),
+    "response_assessment_gap": (students.response_assessment_gap, students.RESPONSE_ASSESSMENT_GAP_SQL),
+    "students_to_follow_up": (students.students_to_follow_up, students.STUDENTS_TO_FOLLOW_UP_SQL),
+    "facet_label_spellings": (students.facet_label_spellings, students.FACET_LABEL_SPELLINGS_SQL),
     "cast_numeric_text": (quality.cast_numeric_text, quality.CAST_NUMERIC_TEXT_SQL),
     "cast_temporal_text": (quality.cast_temporal_text, quality.CAST_TEMPORAL_TEXT_SQL),
     "cast_temporal_legacy": (quality.cast_temporal_legacy, quality.CAST_TEMPORAL_LEGACY_SQL),
