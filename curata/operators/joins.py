@@ -1,11 +1,12 @@
 """Joins: the key-discovering left join behind the master table, and size-checked broadcast.
 
 ``auto_join`` keeps ordinary left-join semantics: NULL keys match nothing and repeated
-right keys multiply rows.  A key that holds a large share of the left rows (a shared
+right keys multiply rows.  A key that holds a large share of the rows of a side (a shared
 kiosk account, say) would put all its rows into one shuffle task, so such hot keys are
-found first from per-key counts and joined apart: against a broadcast of their few
-right rows when that side is proven small, else with the left rows spread over salt
-buckets and the right rows copied to every bucket.
+found first from per-key counts and joined apart.  Where the other side's rows of those
+keys are proven few, they are broadcast.  Else the many rows are spread over salt buckets
+and the others copied to every bucket; rows of keys that are hot on both sides are spread
+over a grid, so each is copied to one row or column of it only.
 """
 
 from __future__ import annotations
@@ -93,11 +94,17 @@ def hot_keys(df: DataFrame, key: str, min_rows: int, fraction: float) -> list:
     return [r[0] for r in hot_key_counts(df, key, min_rows, fraction).collect()]
 
 
-def _salted(left: DataFrame, right: DataFrame, key: str, buckets: int) -> DataFrame:
-    salt = F.pmod(F.xxhash64(*[F.col(quoted(c)) for c in left.columns]), F.lit(buckets))
-    l2 = left.withColumn("__salt", salt)
-    r2 = right.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    return l2.join(r2, [key, "__salt"], "left").drop("__salt")
+def _spread(left: DataFrame, right: DataFrame, key: str, rows: int, columns: int, how: str) -> DataFrame:
+    """Join over a grid: each left row goes to one of ``rows`` rows, each right row to one of ``columns`` columns.
+
+    With more than one column a left row meets its key's right rows in several places, so ``how``
+    has to be "inner" then.
+    """
+    at = lambda df, parts: F.pmod(F.xxhash64(*[F.col(quoted(c)) for c in df.columns]), F.lit(parts)).cast("int")
+    every = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    l2 = left.withColumn("__row", at(left, rows)).withColumn("__column", every(columns))
+    r2 = right.withColumn("__column", at(right, columns)).withColumn("__row", every(rows))
+    return l2.join(r2, [key, "__row", "__column"], how).drop("__row", "__column")
 
 
 def auto_join(
@@ -111,35 +118,43 @@ def auto_join(
     salt_buckets: int = 64,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
     known_hot=None,
+    known_hot_right=None,
 ) -> DataFrame:
     """Left equi-join on the first shared candidate key, or ``left`` when none is shared.
 
     Output columns: the key once, first; the other left columns; then the other right
     columns, where a name already on the left takes ``suffix``.  Fails if a name still
     repeats.  Output size is the sum over left rows of max(1, matching right rows).
-    ``known_hot`` passes hot keys found earlier (for instance in the same job as the
-    cut points), skipping the detection pass.
+    ``known_hot`` and ``known_hot_right`` pass hot keys of a side found earlier (for instance
+    in the same job as the cut points), skipping its detection pass.  Each of the latter has to
+    have a row on the right.
     """
     key = shared_key(left, right, candidates)
     if key is None:
         return left
     right = suffix_clashes(left, right, key, suffix)
-    if not split_hot_keys:
-        hot = []
-    elif known_hot is not None:
-        hot = list(known_hot)
-    else:
-        hot = hot_keys(left, key, hot_min_rows, hot_fraction)
-    if not hot:
-        return ordered_columns(left.join(right, key, "left"), key, left, right)
+    ordered = lambda df: ordered_columns(df, key, left, right)
+    hot_left, hot_right = [], []
+    if split_hot_keys:
+        hot_left = hot_keys(left, key, hot_min_rows, hot_fraction) if known_hot is None else list(known_hot)
+        hot_right = hot_keys(right, key, hot_min_rows, hot_fraction) if known_hot_right is None else list(known_hot_right)
+    if not hot_left and not hot_right:
+        return ordered(left.join(right, key, "left"))
 
     k = F.col(quoted(key))
-    is_hot = k.isin(hot)
-    cold = left.where(k.isNull() | ~is_hot).join(right.where(~is_hot), key, "left")
-    right_hot, small = broadcast_if_small(right.where(is_hot), max_broadcast_bytes)
-    left_hot = left.where(is_hot)
-    if small:
-        warm = left_hot.join(right_hot, key, "left")
-    else:
-        warm = _salted(left_hot, right.where(is_hot), key, salt_buckets)
-    return ordered_columns(cold, key, left, right).unionByName(ordered_columns(warm, key, left, right))
+    apart = k.isin([*hot_left, *hot_right])
+    out = ordered(left.where(k.isNull() | ~apart).join(right.where(~apart), key, "left"))
+    many_left = [v for v in hot_left if v not in set(hot_right)]
+    if many_left:
+        those, few = left.where(k.isin(many_left)), right.where(k.isin(many_left))
+        few, small = broadcast_if_small(few, max_broadcast_bytes)
+        joined = those.join(few, key, "left") if small else _spread(those, few, key, salt_buckets, 1, "left")
+        out = out.unionByName(ordered(joined))
+    if hot_right:
+        # These keys have rows on the right, so an inner join loses no left row.
+        few, those = left.where(k.isin(hot_right)), right.where(k.isin(hot_right))
+        few, small = broadcast_if_small(few, max_broadcast_bytes)
+        side = max(1, round(salt_buckets**0.5))
+        joined = few.join(those, key) if small else _spread(few, those, key, side, side, "inner")
+        out = out.unionByName(ordered(joined))
+    return out

@@ -3,10 +3,9 @@
 Cut points are actual data values and ignore NULL and NaN.  ``approx_quantiles`` is the
 Greenwald-Khanna sketch behind ``percentile_approx`` with a stated relative rank error.
 ``exact_quantiles`` returns, for each p, the smallest value v with at least p*n values
-<= v, and never holds all values in one place: it counts values per distinct value when
-there are few, and otherwise narrows a value interval around the target rank with the
-sketch until the interval holds few distinct values, counting exactly at every step.
-Only bounded summaries reach the driver.
+<= v, and never holds all values in one place: it counts them by ranges, at most some
+65,000 of them, and counts the range that holds the rank again by smaller ones until it
+has one value.  Small whole numbers need a single count, whatever the number of rows.
 """
 
 from __future__ import annotations
@@ -23,10 +22,13 @@ from curata.operators.columns import is_numeric_type
 DEFAULT_PROBS = (0.33, 0.66)
 DEFAULT_LABELS = ("low", "moderate", "high")
 
+# Ranges that values are counted by, and so about as many rows as a count brings to the driver.
+RANGES = 1 << 16
+
 
 def finite_values(df: DataFrame, col: str) -> DataFrame:
-    """One double column ``v`` holding the non-NULL, non-NaN values of ``col``."""
-    v = F.col(quoted(col)).cast("double")
+    """One double column ``v`` holding the non-NULL, non-NaN values of ``col``; -0.0 is 0.0."""
+    v = F.col(quoted(col)).cast("double") + F.lit(0.0)
     return df.select(v.alias("v")).where(v.isNotNull() & ~F.isnan(v))
 
 
@@ -50,100 +52,64 @@ def approx_quantiles(df: DataFrame, col: str, probs=DEFAULT_PROBS, rel_error: fl
     return [float(x) for x in row["q"]], row["n"]
 
 
-def _pick(counts: list[tuple[float, int]], below: int, rank: int) -> float:
-    """The value holding rank ``rank`` given sorted (value, count) pairs after ``below`` values."""
-    seen = below
-    for value, count in counts:
-        seen += count
-        if seen >= rank:
-            return value
-    raise AssertionError("target rank not inside the counted interval")
+def _counted(values: DataFrame, part: Column) -> DataFrame:
+    """(part, n, low, high) for each part of the values, which holds all of them from ``low`` to ``high``."""
+    return values.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("low"), F.max("v").alias("high"))
+
+
+def whole_number_ranges(values: DataFrame) -> DataFrame:
+    """Counts of a ``v`` column by whole number, at most 65,537 rows; values beyond 32,768 share the last ones."""
+    return _counted(values, F.floor(F.greatest(F.least("v", F.lit(RANGES / 2.0)), F.lit(-RANGES / 2.0))))
 
 
-def value_count_frame(values: DataFrame, limit: int) -> DataFrame:
-    """Lazy sorted (v, count) pairs, at most ``limit + 1`` of them."""
-    return values.groupBy("v").count().orderBy("v").limit(limit + 1)
+def equal_ranges(values: DataFrame, low: float, high: float) -> DataFrame:
+    """Counts of the values from ``low`` to ``high`` by 65,536 equal ranges between them.
+
+    The two ends have ranges of their own, so no range holds all values and each is narrower than
+    the whole, also where an end is infinite.
+    """
+    v = F.col("v")
+    share = (v / 2 - low / 2) / F.lit(high / 2 - low / 2)
+    inner = F.least(F.greatest(F.floor(F.nanvl(share, F.lit(0.0)) * RANGES), F.lit(0)), F.lit(RANGES - 1))
+    part = F.when(v == F.lit(low), -1).when(v == F.lit(high), RANGES).otherwise(inner)
+    return _counted(values.where(v.between(F.lit(low), F.lit(high))), part)
 
 
-def _grouped_counts(values: DataFrame, limit: int):
-    """Sorted (value, count) pairs, or None when there are more than ``limit`` values."""
-    rows = value_count_frame(values, limit).collect()
-    if len(rows) > limit:
-        return None
-    return [(r["v"], r["count"]) for r in rows]
+def _holding(ranges: list[tuple], below: int, rank: int) -> tuple[float, float, int]:
+    """The ends of the range that holds ``rank``, and how many values are below it."""
+    for low, high, n in sorted(ranges):
+        if below + n >= rank:
+            return low, high, below
+        below += n
+    raise ValueError(f"rank {rank} is beyond the {below} values")
 
 
-def cut_points_from_counts(counts, probs=DEFAULT_PROBS):
-    """(cut points, n) from sorted (value, count) pairs covering every value."""
-    n = sum(c for _, c in counts)
+def cut_points_from_ranges(values: DataFrame, ranges: list[tuple], probs=DEFAULT_PROBS):
+    """(cut points, n) from (low, high, n) for ranges that cover all values of the ``v`` column.
+
+    A range that holds the rank looked for and more than one distinct value is counted again by
+    smaller ranges.  Each count divides it, so the search always ends.
+    """
+    n = sum(r[2] for r in ranges)
     if n == 0:
         return None, 0
-    return [_pick(counts, 0, target_rank(p, n)) for p in probs], n
+    points = []
+    for p in probs:
+        rank = target_rank(p, n)
+        low, high, below = _holding(ranges, 0, rank)
+        while low != high:
+            low, high, below = _holding([(r.low, r.high, r.n) for r in equal_ranges(values, low, high).collect()], below, rank)
+        points.append(low)
+    return points, n
 
 
-def _in_interval(lo, hi) -> Column:
-    v = F.col("v")
-    cond = F.lit(True)
-    if lo is not None:
-        cond = cond & (v >= F.lit(lo))
-    if hi is not None:
-        cond = cond & (v <= F.lit(hi))
-    return cond
-
-
-def _select_rank(values: DataFrame, rank: int, n: int, max_collect: int, accuracy: int) -> float:
-    """Exact value at ``rank`` by narrowing [lo, hi] with the sketch and exact counts."""
-    lo = hi = None
-    below, inside = 0, n
-    for _ in range(64):
-        sel = values.where(_in_interval(lo, hi))
-        local = Fraction(rank - below, inside)
-        delta = Fraction(2, accuracy)
-        for _attempt in range(8):
-            a = float(max(Fraction(0), local - delta))
-            b = float(min(Fraction(1), local + delta))
-            q = sel.agg(F.percentile_approx("v", [a, b], accuracy).alias("q")).first()["q"]
-            new_lo, new_hi = float(q[0]), float(q[1])
-            row = sel.agg(
-                F.count_if(F.col("v") < F.lit(new_lo)).alias("under"),
-                F.count_if((F.col("v") >= F.lit(new_lo)) & (F.col("v") <= F.lit(new_hi))).alias("inside"),
-                F.approx_count_distinct(
-                    F.when((F.col("v") >= F.lit(new_lo)) & (F.col("v") <= F.lit(new_hi)), F.col("v"))
-                ).alias("distinct"),
-            ).first()
-            if below + row["under"] < rank <= below + row["under"] + row["inside"]:
-                break
-            delta *= 4
-        else:
-            raise RuntimeError("quantile sketch did not bracket the target rank")
-        lo, hi = new_lo, new_hi
-        below, inside = below + row["under"], row["inside"]
-        if lo == hi:
-            return lo
-        if row["distinct"] <= max_collect // 2:
-            counts = _grouped_counts(values.where(_in_interval(lo, hi)), max_collect)
-            if counts is not None:
-                return _pick(counts, below, rank)
-    raise RuntimeError("exact quantile search did not converge")
-
-
-def exact_quantiles(df: DataFrame, col: str, probs=DEFAULT_PROBS, max_collect: int = 100_000, accuracy: int = 10_000):
+def exact_quantiles(df: DataFrame, col: str, probs=DEFAULT_PROBS):
     """(cut points, n): for each p the smallest value with at least p*n values at or below.
 
-    Ties take consecutive ranks, so cut points may coincide.  At most ``max_collect``
-    (value, count) pairs are brought to the driver at any step.
+    Ties take consecutive ranks, so cut points may coincide.
     """
     values = finite_values(df, col)
-    counts = _grouped_counts(values, max_collect)
-    if counts is not None:
-        return cut_points_from_counts(counts, probs)
-    return exact_by_search(values, probs, max_collect, accuracy)
-
-
-def exact_by_search(values: DataFrame, probs=DEFAULT_PROBS, max_collect: int = 100_000, accuracy: int = 10_000):
-    """Exact cut points over a ``v`` column with too many distinct values to count at once."""
-    n = values.count()
-    return [_select_rank(values, target_rank(p, n), n, max_collect, accuracy) for p in probs], n
+    return cut_points_from_ranges(values, [(r.low, r.high, r.n) for r in whole_number_ranges(values).collect()], probs)
 
 
 def quantiles(df: DataFrame, col: str, probs=DEFAULT_PROBS, rel_error: float = 0.05):

@@ -113,20 +113,26 @@ def grouped_means(df: DataFrame, keys, means: dict, count_name: str = "rows") ->
     return df.groupBy(*[_c(k) for k in keys]).agg(*aggs)
 
 
-def histogram(df: DataFrame, col: str, bins: int = 30) -> DataFrame:
+def histogram_bounds(col: str) -> list[Column]:
+    """Aggregates ``lo`` and ``hi``: the least and greatest finite value of ``col``, NULL without any."""
+    v = _c(col).cast("double")
+    finite = F.when(F.abs(v) < float("inf"), v)
+    return [F.min(finite).alias("lo"), F.max(finite).alias("hi")]
+
+
+def histogram(df: DataFrame, col: str, bins: int = 30, bounds: tuple[float | None, float | None] | None = None) -> DataFrame:
     """(bin, lo, hi, n): equal-width bins over [min, max] of the finite values.
 
     Bins are closed on the left and the maximum falls in the last bin; empty bins are
-    included.  A constant column gives one bin and no values give no rows.
+    included.  A constant column gives one bin and no values give no rows.  ``bounds`` passes
+    the least and greatest value where an earlier pass found them.
     """
     spark = df.sparkSession
+    lo, hi = df.agg(*histogram_bounds(col)).first() if bounds is None else bounds
+    if lo is None:
+        return spark.createDataFrame([], "bin int, lo double, hi double, n bigint")
     v = _c(col).cast("double")
-    finite = df.select(v.alias("v")).where(v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))))
-    bounds = finite.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.count("*").alias("n")).first()
-    schema = "bin int, lo double, hi double, n bigint"
-    if not bounds["n"]:
-        return spark.createDataFrame([], schema)
-    lo, hi = float(bounds["lo"]), float(bounds["hi"])
+    finite = df.select(v.alias("v")).where(F.abs(v) < float("inf"))
     if lo == hi:
         return finite.agg(F.lit(0).alias("bin"), F.lit(lo).alias("lo"), F.lit(hi).alias("hi"), F.count("*").alias("n"))
     idx = F.least(F.floor((F.col("v") - F.lit(lo)) * F.lit(bins) / F.lit(hi - lo)), F.lit(bins - 1)).cast("int")

@@ -23,19 +23,18 @@ from curata.operators.casting import type_text_columns
 from curata.operators.columns import drop_columns, normalize_columns, run_instant, stamp_ingestion
 from curata.operators.dedup import deduplicate
 from curata.functions.names import quoted
-from curata.operators.joins import DEFAULT_KEYS, auto_join, hot_key_counts, shared_key
+from curata.operators.joins import DEFAULT_KEYS, auto_join, hot_key_counts, hot_keys, shared_key
 from curata.operators.quantiles import (
     approx_quantiles,
-    cut_points_from_counts,
-    exact_by_search,
+    cut_points_from_ranges,
     exact_quantiles,
     finite_values,
     is_numeric_column,
     quantile_bucket,
-    value_count_frame,
+    whole_number_ranges,
 )
-from curata.sources.csv import scan_csv
-from curata.sources.landing import REQUIRED_FORMS, MissingSourceError, found_paths, require_sources, source_manifest
+from curata.sources.exports import read_exports
+from curata.sources.landing import REQUIRED_FORMS, MissingSourceError, found_paths, problems, require_sources, source_manifest
 from curata.sources.tables import materialize, read_parquet, read_table, reuse, write_parquet
 
 log = logging.getLogger(__name__)
@@ -45,6 +44,7 @@ ASSESSMENTS = "level_assessments"
 CURATED_STUDENT = "curated_student"
 CURATED_LEVELS = "curated_stress_levels"
 MASTER = "master_table"
+LEFT_OUT = "left_out_forms"
 
 RUN_AT_CONF = "curata.run.at"
 
@@ -115,32 +115,30 @@ def curate(
     return Curated(deduped, types, cut, kept, hot)
 
 
-def _cut_points_and_hot_keys(df: DataFrame, col: str, key: str, max_collect: int = 100_000):
-    """Exact cut points of ``col`` and hot values of ``key`` from one job.
+def _cut_points_and_hot_keys(df: DataFrame, col: str, key: str):
+    """Exact cut points of ``col`` and hot values of ``key``, both from one job where ``col`` holds small whole numbers.
 
     Both are bounded aggregates over the same deduplicated rows, so Spark runs them as
     one query and shares the deduplication exchange between them.
     """
-    key_type = df.schema[key].dataType
-    counts = value_count_frame(finite_values(df, col), max_collect).select(
-        F.lit("v").alias("kind"), F.col("v"), F.lit(None).cast(key_type).alias("k"), F.col("count")
-    )
-    keys = hot_key_counts(df, key, HOT_MIN_ROWS, HOT_FRACTION).select(
-        F.lit("k").alias("kind"), F.lit(None).cast("double").alias("v"), F.col(quoted(key)).alias("k"), F.col("count")
-    )
-    rows = counts.unionByName(keys).collect()
-    pairs = sorted((r["v"], r["count"]) for r in rows if r["kind"] == "v")
-    if len(pairs) > max_collect:
-        cut, _ = exact_by_search(finite_values(df, col))
-    else:
-        cut, _ = cut_points_from_counts(pairs)
-    return cut, [r["k"] for r in rows if r["kind"] == "k"]
+    values = finite_values(df, col)
+    ranges = whole_number_ranges(values).select("low", "high", "n", F.lit(None).cast(df.schema[key].dataType).alias("k"))
+    keys = hot_key_counts(df, key, HOT_MIN_ROWS, HOT_FRACTION)
+    keys = keys.select(F.lit(None).cast("double").alias("low"), F.lit(None).cast("double").alias("high"), F.col("count").alias("n"), F.col(quoted(key)).alias("k"))
+    rows = ranges.unionByName(keys).collect()
+    cut, _ = cut_points_from_ranges(values, [(r.low, r.high, r.n) for r in rows if r.k is None])
+    return cut, [r.k for r in rows if r.k is not None]
 
 
 def curated_responses(spark: SparkSession, root: str, at=None, **kw) -> Curated:
     return curate(read_table(spark, root, RESPONSES), session_instant(spark, at), bucket_col="stress_level", **kw)
 
 
+def typed_responses(spark: SparkSession, root: str, at=None) -> DataFrame:
+    """Curated responses without stress buckets, and so without a search for cut points."""
+    return curate(read_table(spark, root, RESPONSES), session_instant(spark, at)).df
+
+
 # Hot-key thresholds of the master join (see ``auto_join``).
 HOT_MIN_ROWS = 100_000
 HOT_FRACTION = 0.001
@@ -168,8 +166,25 @@ def master_frame(spark: SparkSession, root: str, at=None, candidates=DEFAULT_KEY
     at = session_instant(spark, at)
     left = curated_responses(spark, root, at, hot_key="student_id")
     right = curated_assessments(spark, root, at).df
-    hot = left.hot_keys if shared_key(left.df, right, candidates) == "student_id" else None
-    return auto_join(left.df, right, candidates, hot_min_rows=HOT_MIN_ROWS, hot_fraction=HOT_FRACTION, known_hot=hot)
+    hot = hot_right = None
+    if shared_key(left.df, right, candidates) == "student_id":
+        # The raw form has every key of the curated one, and counting it takes a scan of one column.
+        hot, hot_right = left.hot_keys, hot_keys(read_table(spark, root, ASSESSMENTS), "student_id", HOT_MIN_ROWS, HOT_FRACTION)
+    return auto_join(
+        left.df, right, candidates, hot_min_rows=HOT_MIN_ROWS, hot_fraction=HOT_FRACTION, known_hot=hot, known_hot_right=hot_right
+    )
+
+
+def master_layout(spark: SparkSession, root: str) -> DataFrame:
+    """A frame with the master table's columns and types, for questions about those alone.
+
+    Only the profile that decides the types of text columns runs, no cut points and no join.
+    """
+    path = spark.conf.get(MASTER_TABLE_CONF, None)
+    if path:
+        return read_parquet(spark, path)
+    left = typed_responses(spark, root).withColumn("stress_bucket", F.lit(None).cast("string"))
+    return auto_join(left, curated_assessments(spark, root).df, split_hot_keys=False)
 
 
 class StopRun(RuntimeError):
@@ -220,16 +235,22 @@ def build_tables(
 def build_from_exports(spark: SparkSession, folder: str, out_root: str, at: datetime | None = None) -> list[tuple[str, int]]:
     """Find the forms' CSV files in every drop below ``folder``, and build the tables from them.
 
-    Raises ``MissingSourceError`` before anything is written if there is no CSV file, or if a
-    drop lacks a form or holds it twice.  Files of the same form need the same header.
+    Only folders with both forms are read.  What keeps the others out is written as the table
+    ``left_out_forms`` (folder, required_name, status), and its number of rows returned with the
+    other counts.  Raises ``MissingSourceError`` before anything is written if no folder is complete.
     """
     manifest = source_manifest(spark, folder, glob="*.[cC][sS][vV]")
-    require_sources(manifest)
-    files = found_paths(manifest).collect()
-    if not files:
+    found = reuse(found_paths(manifest))
+    if found.isEmpty():
+        require_sources(manifest)
         raise MissingSourceError(f"no form files in {folder}")
-    forms = [[f.path for f in files if f.required_name == form] for form in REQUIRED_FORMS]
-    return build_tables(*(scan_csv(spark, paths, enforceSchema=False) for paths in forms), out_root, at)
+    left_out = f"{out_root.rstrip('/')}/{LEFT_OUT}"
+    write_parquet(problems(manifest), left_out)
+    missing = read_parquet(spark, left_out).count()
+    if missing:
+        log.warning("folders without all forms are left out; %d forms are missing or ambiguous, listed in %s", missing, left_out)
+    forms = [read_exports(spark, found.where(F.col("required_name") == form)) for form in REQUIRED_FORMS]
+    return [*build_tables(*forms, out_root, at), (LEFT_OUT, missing)]
 
 
 def counts_frame(spark: SparkSession, counts) -> DataFrame:
@@ -294,20 +315,16 @@ def stamp_ingestion_time(spark: SparkSession, root: str) -> DataFrame:
     return stamp_ingestion(read_table(spark, root, "landing_files"), session_instant(spark))
 
 
-def _levels(spark: SparkSession, root: str) -> DataFrame:
-    return curate(read_table(spark, root, RESPONSES), session_instant(spark)).df
-
-
 def stress_cut_points(spark: SparkSession, root: str) -> DataFrame:
     """Exact 0.33 and 0.66 cut points of the curated stress level, with n."""
-    cut, n = exact_quantiles(_levels(spark, root), "stress_level")
+    cut, n = exact_quantiles(typed_responses(spark, root), "stress_level")
     q1, q2 = cut if cut else (None, None)
     return spark.createDataFrame([(q1, q2, n)], "q1 double, q2 double, n bigint")
 
 
 def stress_cut_points_approx(spark: SparkSession, root: str) -> DataFrame:
     """Sketch cut points at 0.33 and 0.66 within 5% rank error, with n."""
-    cut, n = approx_quantiles(_levels(spark, root), "stress_level", rel_error=0.05)
+    cut, n = approx_quantiles(typed_responses(spark, root), "stress_level", rel_error=0.05)
     q1, q2 = cut if cut else (None, None)
     return spark.createDataFrame([(q1, q2, n)], "q1 double, q2 double, n bigint")
 

@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curata.functions.names import quoted
+from curata.functions.text import not_nan
 from curata.operators.columns import normalize_columns
 from curata.operators.columns import numeric_columns as numeric_column_list
 from curata.operators.summaries import (
@@ -21,13 +23,14 @@ from curata.operators.summaries import (
     filter_facets,
     grouped_means,
     histogram,
+    histogram_bounds,
     is_empty,
     kpis,
     numeric_stats,
     preview,
     value_counts,
 )
-from curata.plans.curation import MASTER_TABLE_CONF, curated_assessments, curated_responses, served_master, session_instant
+from curata.plans.curation import MASTER_TABLE_CONF, curated_assessments, master_layout, served_master, session_instant, typed_responses
 from curata.plans.curation_sql import CURATED_TABLES_SQL
 from curata.sources.tables import read_parquet, read_table
 
@@ -104,30 +107,36 @@ def summarize(master: DataFrame, selections: dict, bins: int = 30, measures: dic
               bucket_col: str = "stress_bucket", histogram_col: str = "stress_level") -> DataFrame:
     """(section, key, value) rows: metrics, bucket counts and a histogram, as doubles.
 
-    Stops with ``EmptyTableError`` before computing anything when the table is empty.
-    Cut points inside the table were fixed before this filter.  Sections whose column
+    Stops with ``EmptyTableError`` when the table is empty.  The table is read twice: for
+    everything but the histogram's counts, then for those.  Cut points inside the table were fixed before this filter.  Sections whose column
     is missing are left out.
     """
-    if master.isEmpty():
-        raise EmptyTableError("the master table holds no row")
     chosen = filter_facets(master, selections)
-    metrics = kpis(chosen, measures)
-    metric_rows = metrics.select(
-        F.explode(
-            F.array(
-                *[F.struct(F.lit(k).alias("key"), F.col(k).cast("double").alias("value")) for k in ["rows", *measures]]
-            )
-        ).alias("m")
-    ).select(F.lit("metric").alias("section"), "m.key", "m.value")
-    out = metric_rows
+    present = {k: F.col(quoted(c)).cast("double") for k, c in measures.items() if c in master.columns}
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for k, c in present.items():
+        aggs += [F.sum(not_nan(c)).alias(f"sum {k}"), F.count(not_nan(c)).alias(f"n {k}")]
+    if histogram_col in master.columns:
+        aggs += histogram_bounds(histogram_col)
+    bucket = F.col(quoted(bucket_col)).cast("string") if bucket_col in master.columns else F.lit(None).cast("string")
+    # One row per bucket: their counts, and what the other sections need from the same pass.
+    totals = chosen.groupBy(bucket.alias("bucket")).agg(*aggs)
+    found = totals.collect()
+    if not found and master.isEmpty():
+        raise EmptyTableError("the master table holds no row")
+    totals = master.sparkSession.createDataFrame(found, totals.schema)
+
+    means = [F.round(F.sum(f"sum {k}") / F.nullif(F.sum(f"n {k}"), F.lit(0)), 2).alias(k) if k in present else F.lit(None).cast("double").alias(k) for k in measures]
+    metrics = totals.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"), *means)
+    entries = [F.struct(F.lit(k).alias("key"), F.col(k).cast("double").alias("value")) for k in ["rows", *measures]]
+    out = metrics.select(F.explode(F.array(*entries)).alias("m")).select(F.lit("metric").alias("section"), "m.key", "m.value")
     if bucket_col in master.columns:
-        out = out.unionByName(value_counts(chosen, bucket_col, dropna=True).select(
-            F.lit("bucket").alias("section"), F.col(bucket_col).cast("string").alias("key"), F.col("rows").cast("double").alias("value")
-        ))
+        buckets = totals.where("bucket is not null")
+        out = out.unionByName(buckets.select(F.lit("bucket").alias("section"), F.col("bucket").alias("key"), F.col("rows").cast("double").alias("value")))
     if histogram_col in master.columns:
-        out = out.unionByName(histogram(chosen, histogram_col, bins).select(
-            F.lit("histogram").alias("section"), F.col("bin").cast("string").alias("key"), F.col("n").cast("double").alias("value")
-        ))
+        lows, highs = [r.lo for r in found if r.lo is not None], [r.hi for r in found if r.hi is not None]
+        bins_ = histogram(chosen, histogram_col, bins, (min(lows, default=None), max(highs, default=None)))
+        out = out.unionByName(bins_.select(F.lit("histogram").alias("section"), F.col("bin").cast("string").alias("key"), F.col("n").cast("double").alias("value")))
     return out
 
 
@@ -146,7 +155,7 @@ def preview_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def numeric_columns(spark: SparkSession, root: str) -> DataFrame:
     """Numeric master columns with their position and SQL type name."""
-    return numeric_column_list(spark, served_master(spark, root))
+    return numeric_column_list(spark, master_layout(spark, root))
 
 
 def headline_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -247,7 +256,7 @@ def numeric_column_means(spark: SparkSession, root: str) -> DataFrame:
 def master_join_fanout(spark: SparkSession, root: str) -> DataFrame:
     """Per shared student id: rows on each side and the master rows they make."""
     at = session_instant(spark)
-    left = curated_responses(spark, root, at).df.where(F.col("student_id").isNotNull())
+    left = typed_responses(spark, root, at).where(F.col("student_id").isNotNull())
     right = curated_assessments(spark, root, at).df.where(F.col("student_id").isNotNull())
     lc = left.groupBy("student_id").agg(F.count("*").alias("left_rows"))
     rc = right.groupBy("student_id").agg(F.count("*").alias("right_rows"))
@@ -261,7 +270,7 @@ def master_match_summary(spark: SparkSession, root: str) -> DataFrame:
     more than any other key.
     """
     at = session_instant(spark)
-    left = curated_responses(spark, root, at).df
+    left = typed_responses(spark, root, at)
     right = curated_assessments(spark, root, at).df
     lc = left.groupBy("student_id").agg(F.count("*").alias("lc"))
     rc = right.groupBy("student_id").agg(F.count("*").alias("rc"))

@@ -23,7 +23,7 @@ from curata.operators.casting import decide_types, profile_text, text_columns
 from curata.operators.columns import header_mapping
 from curata.operators.dedup import duplicate_summary as duplicate_table
 from curata.operators.summaries import grouped_means, row_counts, unpivot_counts
-from curata.plans.curation import ASSESSMENTS, RESPONSES, curated_assessments, curated_responses
+from curata.plans.curation import ASSESSMENTS, RESPONSES, curated_assessments, typed_responses
 from curata.plans.curation_sql import CURATED_TABLES_SQL
 from curata.sources.tables import output_root, read_table, read_tables, write_parquet
 
@@ -169,7 +169,7 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_response_counts(spark: SparkSession, root: str) -> DataFrame:
     """Curated responses and 2-decimal mean stress per survey day, NULL day a group."""
-    out = grouped_means(curated_responses(spark, root).df, ["survey_date"], {"avg_stress": "stress_level"}, "responses")
+    out = grouped_means(typed_responses(spark, root), ["survey_date"], {"avg_stress": "stress_level"}, "responses")
     return out.select("survey_date", "responses", "avg_stress")
 
 
@@ -184,7 +184,7 @@ def shared_accounts(spark: SparkSession, root: str) -> DataFrame:
     and every join on student id.  The total is counted first; rows are then counted
     per id with partial aggregation and compared with it, so at most 100 ids pass.
     """
-    curated = curated_responses(spark, root).df
+    curated = typed_responses(spark, root)
     total = curated.count()
     per_id = curated.where(F.col("student_id").isNotNull()).groupBy("student_id").agg(F.count(F.lit(1)).alias("rows"))
     return per_id.where(F.col("rows") >= F.lit(total * SHARED_ACCOUNT_SHARE)).select(

@@ -15,7 +15,7 @@ from curata.operators.asof import asof_join
 from curata.operators.fit import linear_fit
 from curata.operators.spellings import spelling_labels
 from curata.operators.summaries import facet_value_counts
-from curata.plans.curation import ASSESSMENTS, RESPONSES, curate, curated_assessments, curated_responses, session_instant
+from curata.plans.curation import ASSESSMENTS, curated_assessments, curated_responses, session_instant, typed_responses
 from curata.plans.curation_sql import CURATED_TABLES_SQL, iso_day
 from curata.sources.tables import read_table, reuse
 
@@ -60,7 +60,7 @@ def unassessed_after_high_stress(responses: DataFrame, assessments: DataFrame) -
 def response_assessment_gap(spark: SparkSession, root: str) -> DataFrame:
     """Self-rated stress beside the latest counsellor assessment at that time, a row per response."""
     at = session_instant(spark)
-    responses = curate(read_table(spark, root, RESPONSES), at).df.select("student_id", "survey_date", "submit_time", "stress_level")
+    responses = typed_responses(spark, root, at).select("student_id", "survey_date", "submit_time", "stress_level")
     responses = _as(reuse(responses), survey_date="date", submit_time="timestamp_ntz", stress_level="double")
     assessments = _as(curated_assessments(spark, root, at).df, stress_level="double")
     return latest_assessments(responses, assessments)
@@ -83,7 +83,7 @@ def assessed_stress_fit(spark: SparkSession, root: str) -> DataFrame:
 
 def facet_label_spellings(spark: SparkSession, root: str) -> DataFrame:
     """One label for all spellings of each dashboard filter value."""
-    responses = curate(read_table(spark, root, RESPONSES), session_instant(spark)).df
+    responses = typed_responses(spark, root)
     return spelling_labels(facet_value_counts(responses, ("gender", "department", "class", "course")))
 
 

@@ -8,6 +8,7 @@ from curata.sources.csv import (
     parse_lines,
     scan_csv,
 )
+from curata.sources.exports import FORM_TYPES, read_exports
 from curata.sources.jdbc import publish, publish_tables, read_jdbc, write_jdbc
 from curata.sources.landing import (
     REQUIRED_FORMS,
@@ -21,6 +22,7 @@ from curata.sources.landing import (
 from curata.sources.tables import materialize, output_root, read_parquet, read_table, read_tables, write_parquet
 
 __all__ = [
+    "FORM_TYPES",
     "MASTER_EXPORT_FIELDS",
     "REQUIRED_FORMS",
     "MissingSourceError",
@@ -35,6 +37,7 @@ __all__ = [
     "parse_lines",
     "publish",
     "publish_tables",
+    "read_exports",
     "read_jdbc",
     "read_parquet",
     "read_table",

@@ -27,7 +27,7 @@ from curata.operators import (
     value_counts,
 )
 from curata.operators.joins import DuplicateColumnError
-from curata.operators.quantiles import _select_rank, approx_quantiles, finite_values, target_rank
+from curata.operators.quantiles import approx_quantiles, target_rank
 
 # Responses made up for the test; the last row repeats the second.
 RESPONSES = [
@@ -96,17 +96,20 @@ def test_exact_quantiles_match_brute_force(spark, seed):
     assert cut == [brute_quantile(values, p) for p in (0.33, 0.66, 0.5, 1.0)]
 
 
-def test_exact_selection_by_narrowing(spark):
-    # Many distinct values, so the sketch-guided search runs with a small collect limit.
+@pytest.mark.parametrize("kind", ["fractions", "far apart", "one neighbour", "infinite"])
+def test_exact_quantiles_of_any_values(spark, kind):
+    """Values that whole numbers don't tell apart, or that lie too far from each other for equal ranges."""
     rnd = random.Random(7)
-    values = [rnd.random() * 1000 for _ in range(5000)] + [500.0] * 2000
-    df = spark.createDataFrame([(v,) for v in values], "x double")
-    v = finite_values(df, "x")
-    for p in (0.33, 0.66):
-        rank = target_rank(p, len(values))
-        assert _select_rank(v, rank, len(values), max_collect=200, accuracy=100) == sorted(values)[rank - 1]
-    cut, _ = exact_quantiles(df, "x", max_collect=200, accuracy=100)
-    assert cut == [brute_quantile(values, 0.33), brute_quantile(values, 0.66)]
+    inf, tiny = float("inf"), 5e-324
+    values = {
+        "fractions": [rnd.random() * 3 for _ in range(3000)] + [1.5] * 900,
+        "far apart": [rnd.choice([-1, 1]) * 10 ** rnd.uniform(-300, 308) for _ in range(400)] + [-1.7e308, 1.7e308],
+        "one neighbour": [1.0] * 50 + [math.nextafter(1.0, 2)] * 50 + [0.0, -0.0, tiny, tiny * 2],
+        "infinite": [-inf] * 30 + [inf] * 30 + [1e9, 2e9, 3e9] * 10,
+    }[kind]
+    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(3)
+    probs = (0.001, 0.33, 0.5, 0.66, 1.0)
+    assert exact_quantiles(df, "x", probs) == ([brute_quantile(values, p) for p in probs], len(values))
 
 
 def test_approx_quantiles_within_rank_error(spark):
@@ -188,10 +191,12 @@ def test_auto_join_rejects_second_clash(spark):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [1 << 30, 0])
-def test_hot_key_split_equals_plain_join(spark, broadcast_bytes):
-    # One shared account holds a third of the left rows; the others are ordinary.
-    left = [(0 if i % 3 == 0 else i, i) for i in range(600)] + [(None, -1)]
-    right = [(0, 100), (0, 101), (5, 7), (None, 9)] + [(k, k) for k in range(1, 50)]
+@pytest.mark.parametrize("hot", [{"left"}, {"right"}, {"left", "right"}, {"one each"}])
+def test_hot_key_split_equals_plain_join(spark, broadcast_bytes, hot):
+    # One shared account holds a third of the rows of a side, or of both; the others are ordinary.
+    left = [(0 if i % 3 == 0 and hot & {"left", "one each"} else i, i) for i in range(600)] + [(None, -1), (0, 7), (700, 8)]
+    right = [(0, 100), (5, 7), (None, 9), (7, 1)] + [(k, k) for k in range(1, 50)]
+    right += [(7 if "one each" in hot else 0, i) for i in range(40) if "left" not in hot or "right" in hot]
     l = spark.createDataFrame(left, "id int, v int")
     r = spark.createDataFrame(right, "id int, w int")
     plain = auto_join(l, r, split_hot_keys=False)

@@ -13,6 +13,7 @@ from curata.operators import kpis, value_counts
 from curata.operators.quantiles import exact_quantiles
 from curata.plans.curation import build_from_exports, curate
 from curata.sources.csv import scan_csv
+from curata.sources.exports import read_exports
 from curata.sources.landing import MissingSourceError
 from curata.sources.tables import read_parquet, write_parquet
 
@@ -38,7 +39,7 @@ QUOTED_CSV = '''id,note
 
 def _write(folder, name, text):
     path = os.path.join(folder, name)
-    with open(path, "w") as fh:
+    with open(path, "w", newline="") as fh:
         fh.write(text)
     return path
 
@@ -94,19 +95,37 @@ LEVELS_CSV = """Student ID,Anxiety Score,Stress Level
 
 
 def test_tables_from_csv_exports(spark, scratch):
-    drop, out = os.path.join(scratch, "landing", "site 1"), os.path.join(scratch, "tables")
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "tables")
+    drop, other = os.path.join(landing, "site 1"), os.path.join(landing, "site 2")
     os.makedirs(drop)
+    os.makedirs(other)
     with pytest.raises(MissingSourceError):
-        build_from_exports(spark, drop, out)
+        build_from_exports(spark, landing, out)
     _write(drop, "Stress_Dataset.csv", RESPONSES_CSV)
     with pytest.raises(MissingSourceError, match="stressleveldataset.csv"):
-        build_from_exports(spark, os.path.dirname(drop), out)
+        build_from_exports(spark, landing, out)
     assert not os.path.exists(out)
     _write(drop, "StressLevelDataset.CSV", LEVELS_CSV)
-    counts = build_from_exports(spark, os.path.dirname(drop), out)
-    assert counts == [("curated_student", 7), ("curated_stress_levels", 3), ("master_table", 8)]
+    # A drop without the counsellor form: its response must not be read.
+    _write(other, "stress_dataset.csv", RESPONSES_CSV.replace("1,F,19", "77,F,19"))
+    counts = build_from_exports(spark, landing, out)
+    assert counts == [("curated_student", 7), ("curated_stress_levels", 3), ("master_table", 8), ("left_out_forms", 1)]
     master = read_parquet(spark, os.path.join(out, "master_table"))
     assert sorted(r.anxiety_score for r in master.where("student_id = 1").collect()) == [11, 12]
+    left_out = read_parquet(spark, os.path.join(out, "left_out_forms")).first()
+    assert left_out.folder.endswith("site 2") and (left_out.required_name, left_out.status) == ("stressleveldataset.csv", "missing")
+
+
+def test_exports_keep_their_cells(spark, scratch):
+    """Made-up exports of one form: other spellings and orders of the header, and cells with everything CSV can quote."""
+    first = 'Student ID,"Study-Hours", Comments \n7,NaN," a ""b"",\r\n c "\n8,1.5,""\n,,x\n'
+    _write(scratch, "a.csv", first)
+    _write(scratch, "b.csv", "COMMENTS,student_id,Extra\nNA,9,07\n\"two\nlines\",old,\n")
+    files = spark.createDataFrame([(os.path.join(scratch, n),) for n in ("a.csv", "b.csv")], "path string")
+    rows = read_exports(spark, files)
+    assert dict(rows.dtypes) == {"student_id": "bigint", "study_hours": "double", "comments": "string", "extra": "string"}
+    got = {(r.student_id, str(r.study_hours), r.comments, r.extra) for r in rows.collect()}
+    assert got == {(7, "nan", ' a "b",\r\n c ', None), (8, "1.5", None, None), (None, "None", "x", None), (9, "None", "NA", "07"), (None, "None", "two\nlines", None)}
 
 
 def test_source_manifest_lists_without_reading(spark, scratch):
