@@ -49,7 +49,9 @@ def mixed(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
 
 def packed(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """Every document's pieces with their places in the training sequences."""
-    return pack(token_pieces(documents, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    # Python workers still hold what the stages before left in them, so this one keeps few words.
+    return pack(token_pieces(documents, tokenizer, kept_words=150_000))
 
 
 STAGES = [("quality", good_quality), ("lines", clean), ("near copies", distinct), ("mix", mixed), ("pack", packed)]

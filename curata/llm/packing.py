@@ -16,21 +16,22 @@ from pyspark.sql import functions as F
 
 from curata.llm.bins import plan_sequences
 from curata.llm.shared import read, running_sum, written
-from curata.llm.tokens import small_batches, word_ids
+from curata.llm.tokens import KEPT_WORDS, small_batches, word_ids
 
 PIECES_PER_PART = 1024
 
 
-def token_pieces(documents: DataFrame, tokenizer: str, end_id: int = 2, capacity: int = 1024) -> DataFrame:
+def token_pieces(documents: DataFrame, tokenizer: str, end_id: int = 2, capacity: int = 1024, kept_words: int = KEPT_WORDS) -> DataFrame:
     """Encode (doc_id, text) and cut what is longer than ``capacity`` into pieces.
 
     A null text is an empty one and has only the end id.  Of a long document's pieces, the
-    first holds what is left over and the others are full.
+    first holds what is left over and the others are full.  ``kept_words`` bounds the memory of a
+    Python worker, at 300 bytes a word; fewer take more time.
     """
     end = end_id.to_bytes(4, "little")
 
     def encode(batches):
-        ids = word_ids(tokenizer)
+        ids = word_ids(tokenizer, kept_words)
         for batch in small_batches(batches):
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):

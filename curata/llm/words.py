@@ -76,7 +76,7 @@ def windows(hashes: np.ndarray, width: int) -> np.ndarray:
     return mixed(total)
 
 
-def text_blocks(texts: list[str | None], size: int = 1 << 20):
+def text_blocks(texts: list[str | None], size: int = 1 << 18):
     """(first, texts) for stretches of ``texts`` of about ``size`` characters, or one longer text."""
     first, held = 0, 0
     for i, t in enumerate(texts):

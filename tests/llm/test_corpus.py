@@ -95,8 +95,8 @@ def test_packing_keeps_all_tokens(documents, texts):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_word_ids_equal_the_tokenizers(name):
     ids, rng = word_ids(os.path.join(os.environ["TOKENIZER_DIR"], name)), random.Random(2)
-    parts = [" ", "  ", "\n", "\n\n", "a", "The", "größte", ".", ",", "'s", "12", "\t", "\xa0", "Σ", "é", "漢字", "🙂", "<|endoftext|>", "!?", "\x1c", "_"]
-    for _ in range(2000):
+    parts = [" ", "  ", "\n", "\n\n", "a", "The", "größte", ".", ",", "'s", "12", "\t", "\xa0", "Σ", "é", "漢字", "🙂", "<|endoftext|>", "!?", "\x1c", "_", "%%%", "@", "`", "'"]
+    for _ in range(4000):
         text = "".join(rng.choices(parts, k=rng.randint(0, 10)))
         assert ids.encode(text) == (ids.direct(text) if text else b"")
 
