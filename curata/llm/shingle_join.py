@@ -28,6 +28,13 @@ COMMON = 16
 SMALL = 24
 #: Nodes that have to share more shingles than this outside a centre's set meet in about so many.
 MEET_IN = 16
+#: Ids that are sent to every task to pick rows before these are shuffled; 1,000,000 take some 20 MB.
+SENT_IDS = 1_000_000
+
+
+def _only(rows: DataFrame, ids: DataFrame, name: str) -> DataFrame:
+    """The ``rows`` whose ``name`` is among ``ids``, picked before any shuffle unless there are too many ids to send."""
+    return rows.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, name, "left_semi")
 
 
 def document_sets(documents: DataFrame, width: int) -> DataFrame:
@@ -54,7 +61,12 @@ def document_sets(documents: DataFrame, width: int) -> DataFrame:
 
 
 def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    side = lambda name: sets.select(F.col("node").alias(name), F.col("sketch").alias(f"{name}_sketch"), F.col("shingles").alias(f"{name}_set"))
+    """The written ``pairs`` with the sketches and sets of both nodes."""
+
+    def side(name: str) -> DataFrame:
+        met = _only(sets, pairs.select(F.col(name).alias("node")).distinct(), "node")
+        return met.select(F.col("node").alias(name), F.col("sketch").alias(f"{name}_sketch"), F.col("shingles").alias(f"{name}_set"))
+
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_sketch", "b_sketch", "a_set", "b_set")
 
 
@@ -144,7 +156,7 @@ def link_documents(documents: DataFrame, similarity: float = 0.75, width: int =
     least = similarity - 1e-9
     sets = written(document_sets(documents, width).withColumn("row", F.monotonically_increasing_id()), "sets")
     nodes = written(sets.where("n_shingles > 0").groupBy("first", "second", "n_shingles").agg(F.min("row").alias("node"), F.min("doc_id").alias("doc_id")), "nodes")
-    own = sets.join(nodes.select(F.col("node").alias("row")), "row").withColumnRenamed("row", "node")
+    own = _only(sets, nodes.select(F.col("node").alias("row")), "row").withColumnRenamed("row", "node")
 
     # Larger sets have only a sample of their parts here, and may differ in all the rarer ones: they keep the common parts.
     meets = own.select("node", "n_shingles", F.posexplode("keys").alias("nth", "key")).withColumn("band", F.col("nth") >= F.col("n_shingles"))
@@ -157,11 +169,10 @@ def link_documents(documents: DataFrame, similarity: float = 0.75, width: int =
     centres = meets.groupBy("key").agg(F.max(F.struct("others", "node")).alias("centre"), F.count("*").alias("n")).where("n > 1").select("key", "centre.node")
     pairs = meets.select("key", F.col("node").alias("b")).join(centres.withColumnRenamed("node", "a"), "key").where("a != b").select("a", "b").distinct()
 
-    around = written(_around_centres(pairs, own, least), "compared")
+    around = written(_around_centres(written(pairs, "pairs"), own, least), "compared")
     links = around.where(F.col("common") >= least * (F.col("size") + F.col("centre_size") - F.col("common"))).select(F.col("centre").alias("a"), F.col("node").alias("b"))
     found = components(links)
-    more = _similar(_pairs_left(around, found, least), own, least)
-    more = written(more, "links")
+    more = written(_similar(written(_pairs_left(around, found, least), "pairs-left"), own, least), "links")
     if not more.isEmpty():
         found = components(links.union(more))
 
