@@ -49,7 +49,7 @@ def fill_patterns(sizes: list[int], demand: list[float], capacity: int) -> list[
     return [(basis[:, i].astype(int), float(used[i])) for i in range(count)]
 
 
-def plan_sequences(counts: dict[int, int], capacity: int, groups: int = 40, small=(0.33, 0.5)) -> list[tuple[int, list[tuple[int, int]]]]:
+def plan_sequences(counts: dict[int, int], capacity: int, groups: int = 40, small=(0.15, 0.33, 0.5)) -> list[tuple[int, list[tuple[int, int]]]]:
     """(how many sequences, [(length, how many of it in each)]) for ``counts`` documents of each length.
 
     Where large documents begin decides how much rounding up costs, so each bound in

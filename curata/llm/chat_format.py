@@ -29,14 +29,19 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, _PARTS.format(r"\\+").replace(r"(\\+)", r"\\(\\*)"), "$1$2$3")
 
 
-def parse(formatted: Column) -> Column:
+def pieces_of(formatted: Column) -> Column:
+    """What control strings cut a formatted conversation into."""
+    return F.split(formatted, CONTROL, -1)
+
+
+def parse(formatted: Column, pieces: Column) -> Column:
     """The turns of a formatted conversation, as an array of (role, text); null if it isn't one.
 
-    Control strings cut the conversation into pieces.  They have to be the three marks of a
-    turn again and again, with nothing between an end mark and the next start mark.
+    Control strings have to be the three marks of a turn again and again, with nothing between an
+    end mark and the next start mark.  ``pieces`` is a column with the result of :func:`pieces_of`,
+    so that a conversation is cut once and not again for each of its turns.
     """
     marks = F.array_join(F.regexp_extract_all(formatted, F.lit(f"({CONTROL})"), F.lit(1)), "")
-    pieces = F.split(formatted, CONTROL, -1)
     turns = F.floor(F.size(pieces) / 3).cast("int")
     one = lambda i: F.struct(unescape(F.get(pieces, 3 * i + 1)).alias("role"), unescape(F.get(pieces, 3 * i + 2)).alias("text"))
     every = F.when(turns == 0, F.array().cast("array<struct<role:string,text:string>>")).otherwise(F.transform(F.sequence(F.lit(0), F.greatest(turns, F.lit(1)) - 1), one))
@@ -53,7 +58,9 @@ def format_conversations(turns: DataFrame, learn_from: str = "assistant") -> Dat
     """
     rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     write = lambda role, text: F.concat(F.lit(START), role, F.lit(SEPARATOR), text, F.lit(END))
-    back = parse(write(F.col("role"), F.col("text")))
+    rows = rows.withColumn("plain", write(F.col("role"), F.col("text"))).withColumn("pieces", pieces_of(F.col("plain")))
+    rows = rows.withColumn("back", parse(F.col("plain"), F.col("pieces")))
+    back = F.col("back")
     same = F.coalesce((F.size(back) == 1) & (back[0]["role"] == F.col("role")) & (back[0]["text"] == F.col("text")), F.lit(False))
     rows = rows.withColumn("same", same)
     clean = lambda c: F.when(F.col("same"), F.col(c)).otherwise(escape(F.col(c)))
@@ -70,7 +77,7 @@ def format_conversations(turns: DataFrame, learn_from: str = "assistant") -> Dat
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format ``turns`` and describe each conversation from what can be read back from the result."""
-    done = format_conversations(turns).withColumn("turns", parse(F.col("formatted")))
+    done = format_conversations(turns).withColumn("pieces", pieces_of(F.col("formatted"))).withColumn("turns", parse(F.col("formatted"), F.col("pieces")))
     said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     learned = F.transform("loss_spans", lambda s: unescape(F.substring(F.col("formatted"), (s["start"] + 1).cast("int"), s["length"].cast("int"))))
     done = done.withColumn("learned", F.array_join(learned, ""))

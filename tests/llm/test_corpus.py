@@ -81,6 +81,14 @@ def test_sequences_hold_every_document(lengths):
     assert held == counts
 
 
+@pytest.mark.parametrize("low, high", [(250, 520), (180, 360)])
+def test_large_documents_are_grouped_well(low, high):
+    """Close to what the linear programme over the lengths themselves needs."""
+    lengths = Counter(random.Random(5).choices(range(low, high + 1, 9), k=20_000))
+    needed = sum(used for _, used in bins.fill_patterns(list(lengths), list(lengths.values()), 1024))
+    assert sum(many for many, _ in bins.plan_sequences(dict(lengths), 1024)) <= 1.03 * needed
+
+
 def test_packing_keeps_all_tokens(documents, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rows = packing.pack(packing.token_pieces(documents, path)).collect()
