@@ -41,6 +41,9 @@ CASES = {
     "assessment_coverage": (dashboard.assessment_coverage, dashboard.ASSESSMENT_COVERAGE_SQL),
     "response_assessment_gap": (students.response_assessment_gap, students.RESPONSE_ASSESSMENT_GAP_SQL),
     "students_to_follow_up": (students.students_to_follow_up, students.STUDENTS_TO_FOLLOW_UP_SQL),
+    "high_stress_episodes": (students.high_stress_episodes, students.HIGH_STRESS_EPISODES_SQL),
+    "student_profiles": (students.student_profiles, students.STUDENT_PROFILES_SQL),
+    "anonymised_research_release": (students.anonymised_research_release, students.ANONYMISED_RESEARCH_RELEASE_SQL),
     "facet_label_spellings": (students.facet_label_spellings, students.FACET_LABEL_SPELLINGS_SQL),
     "cast_numeric_text": (quality.cast_numeric_text, quality.CAST_NUMERIC_TEXT_SQL),
     "cast_temporal_text": (quality.cast_temporal_text, quality.CAST_TEMPORAL_TEXT_SQL),
