@@ -57,7 +57,11 @@ class WordIds(dict):
     def merged(self, word: str) -> bytes:
         """The ids of one run of letters, straight from the tokenizer's merges."""
         word = word.lower().strip() if self.lower else word
-        return array("I", [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))]).tobytes()
+        if word.isascii():
+            shown = word.replace(" ", chr(self.letters[ord(" ")]))
+        else:
+            shown = word.encode().decode("latin-1").translate(self.letters)
+        return array("I", [t.id for t in self.model.tokenize(shown)]).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         ids = self.earlier.get(word)
