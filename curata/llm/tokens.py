@@ -93,6 +93,8 @@ class WordIds(dict):
             self.clear()
         if text[-1] in " \n" or any(map(text.__contains__, IRREGULAR)):
             return b"".join(map(self.__getitem__, UNITS.findall(text)))
+        if self.lower and "Σ" not in text:  # its lower case depends on what follows, for Python alone
+            return b"".join(map(self.__getitem__, text.lower().split()))
         return b"".join(map(self.__getitem__, text.replace("\n", " \n ").replace(" ", "\0 ").replace("\0 \n\0 ", "\0\n\0").split("\0")))
 
 
