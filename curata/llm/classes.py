@@ -49,10 +49,35 @@ def exchange_classes(pairs: np.ndarray, classes: int, turns: int = 8) -> np.ndar
     return of
 
 
-def class_log10(pairs: np.ndarray, of: np.ndarray, prior: float = 5.0) -> tuple[np.ndarray, np.ndarray]:
-    """log10 of the class transition probabilities and of each type's share of its class."""
-    member = np.eye(of.max() + 1)[of]
-    grid, counts = member.T @ pairs @ member, pairs.sum(0)
+def best_classes(grid: np.ndarray, after: np.ndarray, before: np.ndarray, now: np.ndarray) -> np.ndarray:
+    """The class where each word raises the likelihood of the class bigrams most, the others staying.
+
+    Row w of ``after`` and ``before`` counts the classes that follow word w and come before
+    it, and ``now`` is its class.  A word beside itself counts as one beside its class.
+    """
+    words = np.arange(len(now))
+    mine = now[:, None] == np.arange(len(grid))
+    # The cells that a word changes from both sides: each class with itself, and with the class it leaves.
+    corner, both = np.diag(grid) - mine * (after + before), after + before
+    gain = _f(corner + both) - _f(corner)
+    for cells, near, other in ((grid.T, after, before), (grid, before, after)):
+        left = cells[now] - other
+        gain += np.where(mine, 0, _f(left + near[words, now][:, None]) - _f(left))
+        w, c = np.nonzero(near * ~mine)
+        n, rest = near[w, c], cells[c]
+        rest[np.arange(len(w)), now[w]] -= n
+        each = _f(rest + n[:, None]) - _f(rest)
+        each[np.arange(len(w)), c] = 0
+        first = np.flatnonzero(np.diff(w, prepend=-1))
+        gain[w[first]] += np.add.reduceat(each, first) if len(first) else 0
+        total = near.sum(1, keepdims=True)
+        sums = cells.sum(0) - mine * total
+        gain -= _f(sums + total) - _f(sums)
+    best = gain.argmax(1)
+    return np.where(gain[words, best] > gain[words, now] + 1e-9, best, now)
+
+
+def moves_log10(grid: np.ndarray, prior: float = 5.0) -> np.ndarray:
+    """log10 of the probability that a class follows another, from how often it does in ``grid``."""
     share = (grid.sum(0) + 1) / (grid.sum() + len(grid))
-    moves = (grid + prior * share) / (grid.sum(1, keepdims=True) + prior)
-    return np.log10(moves), np.log10((counts + 1) / (member.T @ (counts + 1))[of])
+    return np.log10((grid + prior * share) / (grid.sum(1, keepdims=True) + prior))

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from curata.llm import bins, chat_format, class_model, line_rules, mixing, packing, page_text, page_tree, quality_model, shingle_join, token_files, vector_graph
+from curata.llm import bins, chat_format, class_model, classes, line_rules, mixing, packing, page_text, page_tree, quality_model, shingle_join, token_files, vector_graph
 from curata.llm.labelled_pages import labelled_pages
 from curata.llm.tokens import word_ids
 
@@ -268,8 +268,36 @@ def test_class_model_beats_word_counts(spark, sf001):
     assert rows[0] > rows[1]
 
 
+def test_words_move_to_the_class_of_highest_likelihood():
+    rng = np.random.default_rng(3)
+    pairs = rng.poisson(rng.choice([0.2, 3.0], (40, 40))).astype(float)
+    np.fill_diagonal(pairs, 0)
+    now = np.arange(40) % 5
+
+    def likelihood(of):
+        member = np.eye(5)[of]
+        grid = member.T @ pairs @ member
+        return sum((x * np.log(np.maximum(x, 1))).sum() * sign for x, sign in ((grid, 1), (grid.sum(0), -1), (grid.sum(1), -1)))
+
+    member = np.eye(5)[now]
+    got = classes.best_classes(member.T @ pairs @ member, pairs @ member, pairs.T @ member, now)
+    for word, best in enumerate(got):
+        moved = [likelihood(np.where(np.arange(40) == word, c, now)) for c in range(5)]
+        assert moved[best] == pytest.approx(max(moved), abs=1e-6)
+
+
+@pytest.mark.parametrize("known_to_all", [5, 400_000])
+def test_rare_words_score_alike_however_they_are_looked_up(documents, known_to_all):
+    learns = F.crc32(F.coalesce("text", F.lit(""))) % 3 > 0
+    want = class_model.score_documents(documents, learns).collect()
+    got = class_model.score_documents(documents, learns, known_to_all).collect()
+    key = lambda r: (r.doc_id is None, r.doc_id or 0, r.n_tokens, r.score)
+    for a, b in zip(sorted(got, key=key), sorted(want, key=key), strict=True):
+        assert tuple(a)[:4] == tuple(b)[:4] and tuple(a)[4:] == pytest.approx(tuple(b)[4:])
+
+
 def test_class_model_counts_odd_documents(documents, texts):
-    got = class_model.score_documents(documents, documents).collect()
+    got = class_model.score_documents(documents, F.lit(True)).collect()
     words = Counter(w.lower() for t in texts for w in WORD.findall(t or ""))
     total = sum(words.values()) + len(texts)
     assert {r.train_tokens for r in got} == {total} and all(r.n_known == r.n_tokens for r in got)
@@ -282,5 +310,5 @@ def test_empty_tables(spark, documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     assert mixing.mixed_texts(none).isEmpty() and packing.pack(packing.token_pieces(none, path)).isEmpty()
     assert shingle_join.one_of_each(none).isEmpty() and line_rules.clean_lines(none).isEmpty()
-    assert class_model.score_documents(none, none).isEmpty()
+    assert class_model.score_documents(none, F.lit(True)).isEmpty()
     assert vector_graph.near_copies(spark.createDataFrame([], "vec_id long, embedding array<float>")).isEmpty()
