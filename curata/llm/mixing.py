@@ -21,6 +21,9 @@ from curata.llm.shared import WORD, read, running_sum, written
 #: The documents that one task of the layout lays end to end.
 DOCUMENTS_PER_PART = 1024
 
+#: The shards of a source that one task numbers.
+SHARDS_PER_PART = 65_536
+
 #: Columns of the mixed documents that replace those of the same names.
 ADDED = ("text", "row_hash", "text_hash", "size", "source_size", "target", "source_rank", "word_start")
 
@@ -50,7 +53,7 @@ def target_sizes(sizes: list[int], weights: list[float], max_passes: int) -> lis
 
 def _permutation(n: int, rng: random.Random) -> tuple[int, int]:
     """Factor and shift of k -> (factor * k + shift) mod n, which meets each of 0..n-1 once."""
-    limit = min(n, 1 << 30)
+    limit = min(n, 1 << 30, (1 << 62) // n)  # the product stays below 2 ** 63
     while math.gcd(factor := rng.randrange(1, limit + 1), n) > 1:
         pass
     return factor, rng.randrange(n)
@@ -114,8 +117,8 @@ def _slots(spark: SparkSession, stats: DataFrame, expected: list[float], shard_s
     extra = drawn.select("shard", picked.alias("source_rank"), F.lit(1).cast("long").alias("n"))
     certain = shard.select("shard", F.posexplode(F.array(*[F.lit(n).cast("long") for n in sure] or [F.lit(0).cast("long")])).alias("source_rank", "n"))
     counts = extra.union(certain).groupBy("source_rank", "shard").agg(F.sum("n").alias("n")).where("n > 0")
-    before = F.coalesce(F.sum("n").over(Window.partitionBy("source_rank").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    counts = counts.withColumn("first", before).join(F.broadcast(stats.select("source_rank", "blocks", "factors", "shifts")), "source_rank").where("blocks > 0")
+    counts = running_sum(counts, "source_rank", [F.col("shard")], F.col("n"), "first", F.lit(1 + shards // SHARDS_PER_PART))
+    counts = counts.join(F.broadcast(stats.select("source_rank", "blocks", "factors", "shifts")), "source_rank").where("blocks > 0")
     numbered = counts.withColumn("k", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("n") - 1))).withColumn("pass", F.floor(F.col("k") / F.col("blocks")).cast("int")).where(F.col("pass") < max_passes)
     block = F.expr("(factors[pass] * (k % blocks) + shifts[pass]) % blocks")
     return numbered.select("source_rank", block.alias("block"), "shard", "pass")

@@ -48,10 +48,12 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length`` from 1 to ``capacity``.
 
     Sequences are numbered from 0 and filled without gaps.  Rows that are equal in every
-    column get places of their own.
+    column get places of their own.  Other columns may have any names; those of the two new
+    ones are replaced.
     """
     spark = pieces.sparkSession
-    pieces = written(pieces, "pieces")
+    rest = [F.col(f"`{c}`") for c in pieces.columns if c not in ("sequence_id", "offset")]
+    pieces = written(pieces.select(F.struct(*rest).alias("row"), F.col("length").cast("long").alias("length")), "pieces")
     counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     places, used, first = [], dict.fromkeys(counts, 0), 0
     for many, held in plan_sequences(counts, capacity):
@@ -65,11 +67,11 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     # At most some thousand rows, whatever the number of documents: the plan is made for lengths.
     plan = spark.createDataFrame(places, "length long, from long, upto long, each long, first long, at long")
     parts = spark.createDataFrame([(k, -(-n // PIECES_PER_PART)) for k, n in counts.items()], "length long, parts long")
-    order = [F.xxhash64(*[F.col(f"`{c}`") for c in pieces.columns])]
+    order = [F.xxhash64("row")]
     numbered = running_sum(pieces.join(F.broadcast(parts), "length"), "length", order, F.lit(1), "nth", F.col("parts"))
     placed = numbered.join(F.broadcast(plan), "length").where("nth >= `from` and nth < upto")
     nth = F.col("nth") - F.col("from")
-    return placed.select(*[F.col(f"`{c}`") for c in pieces.columns], (F.col("first") + F.floor(nth / F.col("each"))).alias("sequence_id"), (F.col("at") + nth % F.col("each") * F.col("length")).alias("offset"))
+    return placed.select("row.*", (F.col("first") + F.floor(nth / F.col("each"))).alias("sequence_id"), (F.col("at") + nth % F.col("each") * F.col("length")).alias("offset"))
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,8 @@ _NAMES = re.compile(r"""\b(?:class|id|role|data-main)\s*=\s*("[^"]*"|'[^']*'|[^\
 _WORD = re.compile(r"[a-z]+")
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr input meta link".split())
 UNSEEN = frozenset("script style title textarea noscript template iframe svg select button object".split())
+#: Without a closing tag, these hide the rest of the page; others hide nothing.
+RAW = frozenset("script style title textarea".split())
 #: An open element of the first kind ends where one of the second kind starts.
 ENDS_AT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}, "option": {"option"}}
 
@@ -52,8 +54,10 @@ class Page:
                 continue
             if tag in UNSEEN:
                 if not m[1] and not m[3].endswith("/"):
-                    close = re.compile(rf"</{re.escape(tag)}[^>]*>", re.I).search(source, at)
-                    at = close.end() if close else end
+                    # A button or list can't hold another one, so the next one to open shows that this one was left open.
+                    opened = r"(?:<(?=[a-z])|(</))" if tag in ("button", "select") else "(</)"
+                    close = re.compile(rf"{opened}{tag}\b[^>]*>", re.I).search(source, at)
+                    at = close.end() if close and close[1] else end if tag in RAW else at
             elif tag in INLINE:
                 link = not m[1] if tag == "a" else link
             elif tag in ("br", "hr"):

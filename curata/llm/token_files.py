@@ -74,6 +74,30 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
     return written(ranged.mapInArrow(write, "path string, part long, documents long, tokens long").where("documents > 0"), "token-files")
 
 
+class TokenFile:
+    """The sequences of one token file on a disk of this machine, mapped into memory.
+
+    ``file[n]`` gives the ids of sequence n as a numpy array, and which of them are tokens and
+    which end a document as Arrow arrays.  All three are views of the file: nothing is copied
+    and only the pages touched are read.
+    """
+
+    def __init__(self, path: str):
+        self._file = pa.ipc.open_file(pa.memory_map(f"{path.removeprefix('file://')}.tokens.arrow"))
+        self._upto = np.cumsum([self._file.get_batch(i).num_rows for i in range(self._file.num_record_batches)], dtype=np.int64)
+
+    def __len__(self) -> int:
+        return int(self._upto[-1]) if len(self._upto) else 0
+
+    def __getitem__(self, n: int) -> tuple[np.ndarray, pa.BooleanArray, pa.BooleanArray]:
+        if not 0 <= n < len(self):
+            raise IndexError(n)
+        i = int(np.searchsorted(self._upto, n, "right"))
+        batch = self._file.get_batch(i)
+        ids, mask, ends = (c.slice(n - int(self._upto[i]) + batch.num_rows, 1).flatten() for c in batch.columns)
+        return ids.to_numpy(zero_copy_only=True), mask, ends
+
+
 def read_token_files(files: DataFrame) -> DataFrame:
     """(doc_id, start, n_tokens, ids_crc32) of every document in the ``files`` listed.
 

@@ -59,6 +59,12 @@ def test_mix_comes_near_its_targets_and_repeats(documents):
     assert again.exceptAll(runs).isEmpty()
 
 
+def test_block_numbers_of_very_large_sources_stay_in_range():
+    for n in (1, 7, 1 << 33, (1 << 40) + 3):
+        factor, shift = mixing._permutation(n, random.Random(5))
+        assert factor * (n - 1) + shift < 1 << 63 and 0 <= shift < n
+
+
 def test_targets_stop_at_the_limit_and_share_the_rest():
     assert mixing.target_sizes([10, 1000, 0], [5, 1, 3], 3) == [30, 980, 0]
 
@@ -100,6 +106,14 @@ def test_packing_keeps_all_tokens(documents, texts):
     assert max(ends.values()) <= 1024
 
 
+def test_packing_keeps_columns_of_any_name(spark):
+    names = ["first", "parts", "each", "at", "from", "nth", "upto", "row", "offset"]
+    rows = spark.createDataFrame([(n, *names) for n in (5, 5, 7, 1000)], ["length", *names])
+    packed = packing.pack(rows)
+    assert packed.columns == ["length", *names[:-1], "sequence_id", "offset"]
+    assert sorted((r.length, r["from"], r.row) for r in packed.collect()) == [(n, "from", "row") for n in (5, 5, 7, 1000)]
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_word_ids_equal_the_tokenizers(name):
     ids, rng = word_ids(os.path.join(os.environ["TOKENIZER_DIR"], name)), random.Random(2)
@@ -116,6 +130,19 @@ def test_token_files_give_back_every_document(documents, texts, scratch):
     assert sorted(r.ids_crc32 for r in rows) == sorted(zlib.crc32(tokens(t, "word_bpe_49k.json").tobytes()) for t in texts)
     ids = [-1 if r.doc_id is None else r.doc_id for r in rows]
     assert ids == sorted(ids)
+    stream = []
+    for path in [r.path for r in files.orderBy("part").collect()]:
+        file = token_files.TokenFile(path)
+        for n in random.Random(1).sample(range(len(file)), len(file)):
+            sequence, mask, ends = file[n]
+            assert len(sequence) == len(mask) == len(ends) == 64 and not sequence.flags.owndata
+            stream.append((path, n, sequence[np.array(mask)]))
+        with pytest.raises(IndexError):
+            file[len(file)]
+    assert sum(len(s) for *_, s in stream) == sum(r.n_tokens for r in rows)
+    first = np.concatenate([s for p, _, s in sorted(stream, key=lambda x: x[:2]) if p == path])
+    last = rows[-1]
+    assert zlib.crc32(first[-last.n_tokens :].astype("<u4").tobytes()) == last.ids_crc32
 
 
 def test_line_rules_count_and_clean(spark, documents, texts):
@@ -147,8 +174,11 @@ def test_quality_scores_odd_documents_without_labels(spark, documents):
 
 def test_pages_give_their_article(spark):
     page = "<body><nav><a href='/'>Home</a></nav><article><h1>Title &amp; more</h1><p>First <b>bold</b>\n text.<p>Second text.</article><section class='comments'><p>I agree.</p></section><footer>Imprint</footer>"
-    rows = page_text.extract_text(spark.createDataFrame([(1, page, "x"), (2, None, None), (3, "<p", ""), (3, "", "")], "page_id long, html string, text string")).collect()
-    assert sorted((r.page_id, r.text) for r in rows) == [(1, "Title & more First bold text. Second text."), (2, ""), (3, ""), (3, "")] or rows[2].text == "<p"
+    left_open = page.replace("<p>Second", "<p><button>Second")
+    closed_later = left_open.replace("<footer>", "<button>Up</button><footer>")
+    rows = page_text.extract_text(spark.createDataFrame([(1, page, "x"), (2, None, None), (3, "", ""), (3, "", ""), (4, left_open, ""), (5, closed_later, "")], "page_id long, html string, text string")).collect()
+    article = "Title & more First bold text. Second text."
+    assert sorted((r.page_id, r.text) for r in rows) == [(1, article), (2, ""), (3, ""), (3, ""), (4, article), (5, article)]
 
 
 def test_page_layouts_not_trained_on():
