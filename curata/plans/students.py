@@ -37,7 +37,7 @@ RELEASED = ("gender", "department", "year", "age")
 _READ = {"date": iso_date, "timestamp_ntz": iso_timestamp, "double": plain_number}
 
 
-def _as(df: DataFrame, **types: str) -> DataFrame:
+def typed_as(df: DataFrame, **types: str) -> DataFrame:
     """Columns that stayed text, for want of values that would have shown their type, read as it."""
     for name, kind in types.items():
         if isinstance(df.schema[name].dataType, T.StringType):
@@ -143,28 +143,28 @@ def response_assessment_gap(spark: SparkSession, root: str) -> DataFrame:
     """Self-rated stress beside the latest counsellor assessment at that time, a row per response."""
     at = session_instant(spark)
     responses = typed_responses(spark, root, at).select("student_id", "survey_date", "submit_time", "stress_level")
-    responses = _as(reuse(responses), survey_date="date", submit_time="timestamp_ntz", stress_level="double")
-    assessments = _as(curated_assessments(spark, root, at).df, stress_level="double")
+    responses = typed_as(reuse(responses), survey_date="date", submit_time="timestamp_ntz", stress_level="double")
+    assessments = typed_as(curated_assessments(spark, root, at).df, stress_level="double")
     return latest_assessments(responses, assessments)
 
 
 def students_to_follow_up(spark: SparkSession, root: str) -> DataFrame:
     """Students who last reported high stress and whom no counsellor has assessed."""
     at = session_instant(spark)
-    responses = _as(curated_responses(spark, root, at).df, submit_time="timestamp_ntz", stress_level="double")
+    responses = typed_as(curated_responses(spark, root, at).df, submit_time="timestamp_ntz", stress_level="double")
     return unassessed_after_high_stress(responses, read_table(spark, root, ASSESSMENTS))
 
 
 def high_stress_episodes(spark: SparkSession, root: str) -> DataFrame:
     """Periods in which a student stayed highly stressed over two responses or more."""
-    return high_stress_episodes_of(_as(curated_responses(spark, root).df, submit_time="timestamp_ntz", stress_level="double"))
+    return high_stress_episodes_of(typed_as(curated_responses(spark, root).df, submit_time="timestamp_ntz", stress_level="double"))
 
 
 def student_profiles(spark: SparkSession, root: str) -> DataFrame:
     """One record per student from both forms."""
     at = session_instant(spark)
-    responses = _as(typed_responses(spark, root, at), submit_time="timestamp_ntz", stress_level="double")
-    return profiles(responses, _as(curated_assessments(spark, root, at).df, stress_level="double"))
+    responses = typed_as(typed_responses(spark, root, at), submit_time="timestamp_ntz", stress_level="double")
+    return profiles(responses, typed_as(curated_assessments(spark, root, at).df, stress_level="double"))
 
 
 def anonymised_research_release(spark: SparkSession, root: str) -> DataFrame:
@@ -174,7 +174,7 @@ def anonymised_research_release(spark: SparkSession, root: str) -> DataFrame:
     that tell none are withheld.
     """
     out = output_root(spark, "anonymised_research_release")
-    told = reuse(release(_as(curated_responses(spark, root).df, stress_level="double", sleep_duration="double")))
+    told = reuse(release(typed_as(curated_responses(spark, root).df, stress_level="double", sleep_duration="double")))
     write_parquet(told.where("told > 0").drop("told"), f"{out}/research_release")
     write_parquet(told.groupBy("told").agg(F.count(F.lit(1)).alias("responses")), f"{out}/withheld_details")
     log.info("responses by number of details told: %s", dict(read_parquet(spark, f"{out}/withheld_details").collect()))
@@ -183,7 +183,7 @@ def anonymised_research_release(spark: SparkSession, root: str) -> DataFrame:
 
 def assessed_stress_fit(spark: SparkSession, root: str) -> DataFrame:
     """How much each counsellor score adds to the assessed stress level, by least squares."""
-    assessments = _as(curated_assessments(spark, root).df, stress_level="double")
+    assessments = typed_as(curated_assessments(spark, root).df, stress_level="double")
     fit = linear_fit(assessments, "stress_level", list(SCORES))
     rows = [("intercept", fit.intercept), *fit.coefficients.items()]
     return spark.createDataFrame([(term, value, fit.n, fit.r2) for term, value in rows], "term string, coefficient double, n bigint, r2 double")
