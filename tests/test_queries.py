@@ -10,7 +10,7 @@ import pytest
 
 from conftest import assert_same_as_sql, data_dir
 
-from curata.plans import answers, curation, curation_sql, dashboard, landing, quality, students
+from curata.plans import answers, curation, curation_sql, dashboard, increments, landing, quality, students
 
 CASES = {
     "stress_cut_points": (curation.stress_cut_points, curation_sql.STRESS_CUT_POINTS_SQL),
@@ -47,6 +47,7 @@ CASES = {
     "facet_label_spellings": (students.facet_label_spellings, students.FACET_LABEL_SPELLINGS_SQL),
     "comment_words_by_stress": (answers.comment_words_by_stress, answers.COMMENT_WORDS_BY_STRESS_SQL),
     "drop_drift_report": (answers.drop_drift_report, answers.DROP_DRIFT_REPORT_SQL),
+    "incremental_master_refresh": (increments.incremental_master_refresh, increments.INCREMENTAL_MASTER_REFRESH_SQL),
     "cast_numeric_text": (quality.cast_numeric_text, quality.CAST_NUMERIC_TEXT_SQL),
     "cast_temporal_text": (quality.cast_temporal_text, quality.CAST_TEMPORAL_TEXT_SQL),
     "cast_temporal_legacy": (quality.cast_temporal_legacy, quality.CAST_TEMPORAL_LEGACY_SQL),
