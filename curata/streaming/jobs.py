@@ -1,13 +1,13 @@
 """Structured Streaming jobs: curate forms as their files land and keep summaries current.
 
-Each job reads a folder of arriving Parquet files, one file per trigger in order of
-modification time, and keeps its progress in a checkpoint folder, so a restart after a
-stop neither loses nor repeats results.  The default trigger processes what is
+Each job reads a folder of arriving Parquet files in order of modification time, many in
+one micro-batch where many wait, and keeps its progress in a checkpoint folder, so a
+restart after a stop neither loses nor repeats results.  The default trigger processes what is
 available and stops; pass ``trigger={"processingTime": "1 minute"}`` to keep running.
 
-* The curated form streams deduplicate against every row seen before (state grows with
-  the distinct rows; a RocksDB state store keeps it on disk) and append to Parquet
-  sinks.
+* The curated form streams deduplicate against every row seen before (the state holds 128
+  bits of each distinct row; a RocksDB state store keeps it on disk) and append to
+  Parquet sinks.
 * Summary streams read those sinks as streams, aggregate in update mode and write the
   changed keys per batch (see ``changelog``).
 * The daily stream closes a day once it can accept no more rows, with a state timeout;
@@ -34,6 +34,7 @@ from curata.streaming import changelog
 from curata.streaming.rows import (
     ASSESSMENT_TYPES,
     RESPONSE_TYPES,
+    row_digest,
     typed_rows,
     with_bucket_label,
 )
@@ -43,6 +44,8 @@ AVAILABLE_NOW = {"availableNow": True}
 # Days stay open for rows whose file lands at most this long after the day ends.
 DAY_GRACE_DAYS = 30
 
+# A micro-batch costs about the same for one small file as for hundreds.
+FILES_PER_BATCH = 1000
 
 
 @dataclass
@@ -54,7 +57,7 @@ class Stream:
     checkpoint: str
 
 
-def arrivals(spark: SparkSession, folder: str, schema, max_files: int = 1) -> DataFrame:
+def arrivals(spark: SparkSession, folder: str, schema, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Files of ``folder`` as a stream, oldest modification time first."""
     return (
         spark.readStream.schema(schema)
@@ -86,7 +89,9 @@ def run(query: StreamingQuery) -> StreamingQuery:
 
 def curate_stream(spark: SparkSession, job: Stream, schema, types: dict, trigger=None) -> StreamingQuery:
     """Append each new distinct typed row once to a Parquet sink."""
-    rows = typed_rows(arrivals(spark, job.source, schema), types).dropDuplicates()
+    rows = typed_rows(arrivals(spark, job.source, schema), types)
+    digest = row_digest(rows.columns)
+    rows = rows.withColumns(digest).dropDuplicates(list(digest)).drop(*digest)
     writer = (
         rows.writeStream.format("parquet")
         .option("path", job.sink)
@@ -318,10 +323,7 @@ def master_result(spark, left_sink: str, right_sink: str, pairs: str, cut_points
     """
     left, right = _master_sides(spark.read.parquet(left_sink), spark.read.parquet(right_sink), cut_points)
     matched = spark.read.parquet(pairs)
-    columns = [F.col(c) for c in left.columns]
-    # Hashes skip nulls, so where they are is hashed too.
-    nulls = [c.isNull() for c in columns]
-    digest = {"__first": F.xxhash64(*nulls, *columns), "__second": F.xxhash64(F.lit(1), *columns, *nulls)}
+    digest = row_digest(left.columns)
     lonely = left.withColumns(digest).join(matched.select(*[c.alias(n) for n, c in digest.items()]), list(digest), "left_anti").drop(*digest)
     for f in right.schema.fields:
         if f.name != "student_id":

@@ -164,3 +164,25 @@ def test_master_holds_responses_whose_pairs_are_not_written(spark, scratch):
     assert master() == sorted([(None, 1, 11), ("F", 2, None), ("x", None, None), ("F", 1, None), ("y", 3, None)], key=str)
     jobs.run(jobs.master_pairs_stream(spark, left, right, pairs, pairs + "_cp", (4.0, 6.0)))
     assert master() == sorted([(None, 1, 11), ("F", 2, None), ("x", None, None), ("F", 1, 11), ("y", 3, 12)], key=str)
+
+
+def _waiting_files(spark, scratch, schema, rows, name="landing"):
+    """A stream job whose folder holds each of ``rows`` as a file of its own, in order of landing."""
+    job = jobs.Stream(*(os.path.join(scratch, name + end) for end in ("", "_out", "_cp")))
+    os.makedirs(job.source)
+    for i, row in enumerate(rows):
+        _place(spark, [row], schema, job.source, f"{name}{i}", datetime(2025, 9, 1 + i))
+    return job, spark.createDataFrame([], schema).schema
+
+
+def _curated_at_once(spark, scratch):
+    """Four waiting files, one of them a repeat, curated in one micro-batch."""
+    rows = [_row(1, "5", "2025-09-01"), _row(1, "5", "2025-09-01", src="b"), _row(2, "NA", "2025-09-01"), _row(3, "8", "2025-09-02")]
+    job, schema = _waiting_files(spark, scratch, RAW_SCHEMA, rows)
+    assert jobs.run(jobs.curate_responses_stream(spark, job, schema)).lastProgress["batchId"] == 0
+    return job
+
+
+def test_waiting_responses_are_curated_in_one_micro_batch(spark, scratch):
+    job = _curated_at_once(spark, scratch)
+    assert sorted(r.student_id for r in jobs.curated_rows(spark, job.sink).collect()) == [1, 2, 3]
