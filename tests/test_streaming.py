@@ -186,3 +186,10 @@ def _curated_at_once(spark, scratch):
 def test_waiting_responses_are_curated_in_one_micro_batch(spark, scratch):
     job = _curated_at_once(spark, scratch)
     assert sorted(r.student_id for r in jobs.curated_rows(spark, job.sink).collect()) == [1, 2, 3]
+
+
+def test_waiting_assessments_are_curated_in_one_micro_batch(spark, scratch):
+    rows = [(1, "5", None, "a"), (1, "5", None, "b"), (1, None, "5", "c")]
+    job, schema = _waiting_files(spark, scratch, "student_id bigint, stress_level string, assessed_on string, source_file string", rows)
+    assert jobs.run(jobs.curate_assessments_stream(spark, job, schema)).lastProgress["batchId"] == 0
+    assert sorted(map(tuple, jobs.curated_rows(spark, job.sink).collect()), key=str) == [(1, 5.0, None), (1, None, "5")]
