@@ -193,3 +193,10 @@ def test_waiting_assessments_are_curated_in_one_micro_batch(spark, scratch):
     job, schema = _waiting_files(spark, scratch, "student_id bigint, stress_level string, assessed_on string, source_file string", rows)
     assert jobs.run(jobs.curate_assessments_stream(spark, job, schema)).lastProgress["batchId"] == 0
     assert sorted(map(tuple, jobs.curated_rows(spark, job.sink).collect()), key=str) == [(1, 5.0, None), (1, None, "5")]
+
+
+def test_bucket_counts_of_files_curated_together(spark, scratch):
+    job = _curated_at_once(spark, scratch)
+    out = os.path.join(scratch, "buckets")
+    jobs.run(jobs.bucket_counts_stream(spark, job.sink, out, out + "_cp", (4.0, 6.0)))
+    assert dict(jobs.bucket_counts_result(spark, out).collect()) == {"moderate": 1, "high": 1}
