@@ -200,3 +200,11 @@ def test_bucket_counts_of_files_curated_together(spark, scratch):
     out = os.path.join(scratch, "buckets")
     jobs.run(jobs.bucket_counts_stream(spark, job.sink, out, out + "_cp", (4.0, 6.0)))
     assert dict(jobs.bucket_counts_result(spark, out).collect()) == {"moderate": 1, "high": 1}
+
+
+def test_chart_counts_of_files_curated_together(spark, scratch):
+    job = _curated_at_once(spark, scratch)
+    out = os.path.join(scratch, "charts")
+    jobs.run(jobs.chart_counts_stream(spark, job.sink, out, out + "_cp"))
+    got = {(r.chart, r.value): r.rows for r in jobs.chart_counts_result(spark, out).collect()}
+    assert got == {("stress_level", "5.0"): 1, ("stress_level", "8.0"): 1, ("stress_level", None): 1, ("age", "20"): 3, ("gender", "F"): 3}
