@@ -208,3 +208,10 @@ def test_chart_counts_of_files_curated_together(spark, scratch):
     jobs.run(jobs.chart_counts_stream(spark, job.sink, out, out + "_cp"))
     got = {(r.chart, r.value): r.rows for r in jobs.chart_counts_result(spark, out).collect()}
     assert got == {("stress_level", "5.0"): 1, ("stress_level", "8.0"): 1, ("stress_level", None): 1, ("age", "20"): 3, ("gender", "F"): 3}
+
+
+def test_headline_of_files_curated_together(spark, scratch):
+    job = _curated_at_once(spark, scratch)
+    out = os.path.join(scratch, "headline")
+    jobs.run(jobs.headline_stream(spark, job.sink, out, out + "_cp"))
+    assert [tuple(r) for r in jobs.headline_result(spark, out).collect()] == [(3, 6.5, 7.5, 3.0)]
