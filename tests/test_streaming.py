@@ -215,3 +215,10 @@ def test_headline_of_files_curated_together(spark, scratch):
     out = os.path.join(scratch, "headline")
     jobs.run(jobs.headline_stream(spark, job.sink, out, out + "_cp"))
     assert [tuple(r) for r in jobs.headline_result(spark, out).collect()] == [(3, 6.5, 7.5, 3.0)]
+
+
+def test_waiting_listings_are_tallied_in_one_micro_batch(spark, scratch):
+    rows = [("/l/d/Stress_Dataset.csv", "/l/d", "Stress_Dataset.csv", 5), ("/l/d/stressleveldataset.csv", "/l/d", "stressleveldataset.csv", 5)]
+    job, schema = _waiting_files(spark, scratch, "path string, folder string, file_name string, size_bytes bigint", rows)
+    assert jobs.run(jobs.landing_manifest_stream(spark, job, schema)).lastProgress["batchId"] == 0
+    assert [(r.status, r.complete) for r in jobs.landing_manifest_result(spark, job.sink).collect()] == [("found", True)] * 2
