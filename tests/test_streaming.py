@@ -222,3 +222,13 @@ def test_waiting_listings_are_tallied_in_one_micro_batch(spark, scratch):
     job, schema = _waiting_files(spark, scratch, "path string, folder string, file_name string, size_bytes bigint", rows)
     assert jobs.run(jobs.landing_manifest_stream(spark, job, schema)).lastProgress["batchId"] == 0
     assert [(r.status, r.complete) for r in jobs.landing_manifest_result(spark, job.sink).collect()] == [("found", True)] * 2
+
+
+def test_master_of_files_curated_together(spark, scratch):
+    left = _curated_at_once(spark, scratch)
+    right, schema = _waiting_files(spark, scratch, "student_id bigint, anxiety_score int, source_file string", [(1, 11, "a"), (1, 12, "b"), (4, 13, "c")], "levels")
+    assert jobs.run(jobs.curate_assessments_stream(spark, right, schema)).lastProgress["batchId"] == 0
+    pairs = os.path.join(scratch, "pairs")
+    jobs.run(jobs.master_pairs_stream(spark, left.sink, right.sink, pairs, pairs + "_cp", (4.0, 6.0), hot_keys=[1]))
+    master = jobs.master_result(spark, left.sink, right.sink, pairs, (4.0, 6.0)).collect()
+    assert sorted((r.student_id, r.anxiety_score or 0) for r in master) == [(1, 11), (1, 12), (2, 0), (3, 0)]
