@@ -232,3 +232,13 @@ def test_master_of_files_curated_together(spark, scratch):
     jobs.run(jobs.master_pairs_stream(spark, left.sink, right.sink, pairs, pairs + "_cp", (4.0, 6.0), hot_keys=[1]))
     master = jobs.master_result(spark, left.sink, right.sink, pairs, (4.0, 6.0)).collect()
     assert sorted((r.student_id, r.anxiety_score or 0) for r in master) == [(1, 11), (1, 12), (2, 0), (3, 0)]
+
+
+def test_waiting_uploads_are_parsed_in_one_micro_batch(spark, scratch):
+    rows = [("/u/a.csv", 2, '1,F,20,Arts,5,7,3,high,"a ""b"", c"'), ("/u/b.csv", 2, "2,M"), ("/u/b.csv", 3, "3,M,,Arts,5,7,3,low,")]
+    job, schema = _waiting_files(spark, scratch, "upload_path string, line_no bigint, line string", rows)
+    bad = os.path.join(scratch, "bad")
+    assert jobs.run(jobs.parse_uploads_stream(spark, job, schema, bad)).lastProgress["batchId"] == 0
+    records = jobs.changelog.appended(spark, job.sink).collect()
+    assert sorted((r.student_id, r.age, r.comments) for r in records) == [("1", "20", 'a "b", c'), ("3", None, None)]
+    assert jobs.changelog.appended(spark, bad).count() == 1
