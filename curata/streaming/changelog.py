@@ -2,7 +2,8 @@
 
 A replayed batch (after a restart) overwrites its own folder, so nothing is counted
 twice; readers take, per key, the row of the highest batch.  Aggregate streams run in
-update mode, so a batch writes only the keys it changed, never the whole result.
+update mode, so a batch writes only the keys it changed, never the whole result.  Days,
+which are few, are all written by each batch.
 """
 
 from __future__ import annotations
@@ -13,20 +14,22 @@ from pyspark.sql import functions as F
 BATCH_COL = "batch_id"
 
 
+def batch_folder(path: str, batch_id: int) -> str:
+    return f"{path.rstrip('/')}/{BATCH_COL}={batch_id}"
+
+
 def batch_writer(path: str):
     """``foreachBatch`` function writing each batch to ``<path>/batch_id=<n>``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COL}={batch_id}")
+        batch.write.mode("overwrite").parquet(batch_folder(path, batch_id))
 
     return write
 
 
-def latest(spark: SparkSession, path: str, keys, before: int | None = None) -> DataFrame:
-    """Per key, the values written by the latest batch, or the latest one before ``before``."""
+def latest(spark: SparkSession, path: str, keys) -> DataFrame:
+    """Per key, the values written by the latest batch."""
     df = spark.read.parquet(path)
-    if before is not None:
-        df = df.where(F.col(BATCH_COL) < before)
     values = [c for c in df.columns if c not in keys and c != BATCH_COL]
     newest = F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("v")
     if keys:

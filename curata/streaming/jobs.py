@@ -164,39 +164,35 @@ def headline_result(spark, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- days closed by arrival time
 
-DAY_FILES_PER_BATCH = 200
-
-_DAY_COLUMNS = ["day", "rows", "dropped_rows", "stress_sum", "stress_n", "deadline", "newest", "final"]
+_DAY_COLUMNS = ["day", "rows", "dropped_rows", "stress_sum", "stress_n", "deadline", "newest"]
 
 
 def _day_writer(sink: str):
-    """``foreachBatch`` function that writes each batch's changed days, and the days it closes.
+    """``foreachBatch`` function that writes all days so far, and which of them are closed.
 
     A day closes once a file has landed after its deadline.  Every batch folder holds a row
-    for each day that changed or closed, so the batch before it and all earlier ones tell
-    which days are still open.
+    for each day, so a batch reads the one before it alone, however many there are.
     """
     write = changelog.batch_writer(sink)
 
     def close(batch: DataFrame, batch_id: int) -> None:
-        now = batch.withColumn("final", F.lit(False))
+        changed = batch.select(*_DAY_COLUMNS).persist()
+        days = changed
         if batch_id:
-            before = changelog.latest(batch.sparkSession, sink, ["day"], before=batch_id).withColumnRenamed("final", "was_final")
-            unchanged = before.join(now.select(F.col("day").alias("_day")), F.col("day").eqNullSafe(F.col("_day")), "left_anti")
-            now = now.join(before.select(F.col("day").alias("_day"), "was_final"), F.col("day").eqNullSafe(F.col("_day")), "left").drop("_day").withColumn("changed", F.lit(True))
-            now = now.unionByName(unchanged.withColumns({"final": F.lit(False), "changed": F.lit(False)}))
-        else:
-            now = now.withColumns({"was_final": F.lit(False), "changed": F.lit(True)})
-        newest = now.agg(F.max("newest")).first()[0]
+            before = batch.sparkSession.read.parquet(changelog.batch_folder(sink, batch_id - 1)).select(*_DAY_COLUMNS)
+            again = F.broadcast(changed.select(F.col("day").alias("_day")))
+            days = changed.unionByName(before.join(again, F.col("day").eqNullSafe(F.col("_day")), "left_anti"))
+        newest = days.agg(F.max("newest")).first()[0]
         final = F.coalesce(F.col("deadline") < F.lit(newest), F.lit(False))
-        now = now.withColumn("final", final).where(F.col("changed") | (F.col("final") & ~F.coalesce("was_final", F.lit(False))))
-        write(now.select(*_DAY_COLUMNS), batch_id)
+        # One row per calendar day fits one file.
+        write(days.withColumn("final", final).coalesce(1), batch_id)
+        changed.unpersist()
 
     return close
 
 
 def daily_counts_stream(
-    spark, job: Stream, schema, listing: DataFrame, grace_days: int = DAY_GRACE_DAYS, max_files: int = DAY_FILES_PER_BATCH, trigger=None
+    spark, job: Stream, schema, listing: DataFrame, grace_days: int = DAY_GRACE_DAYS, max_files: int = FILES_PER_BATCH, trigger=None
 ) -> StreamingQuery:
     """Responses and stress totals per submission day, each day closed when it is old.
 

@@ -242,3 +242,20 @@ def test_waiting_uploads_are_parsed_in_one_micro_batch(spark, scratch):
     records = jobs.changelog.appended(spark, job.sink).collect()
     assert sorted((r.student_id, r.age, r.comments) for r in records) == [("1", "20", 'a "b", c'), ("3", None, None)]
     assert jobs.changelog.appended(spark, bad).count() == 1
+
+
+def _days_file_by_file(spark, scratch):
+    """Days of September answered in three files, one micro-batch each; the last lands after the first day's deadline."""
+    landed = [datetime(2025, 9, 1, 12), datetime(2025, 9, 2, 12), datetime(2025, 10, 2, 12)]
+    rows = [_row(1, "5", "2025-09-01", src="0"), _row(2, "7", "2025-09-02", src="1"), _row(3, "9", "2025-09-01", src="2")]
+    job, schema = _waiting_files(spark, scratch, RAW_SCHEMA, rows)
+    listing = spark.createDataFrame([(str(i), t) for i, t in enumerate(landed)], "path string, modified_at timestamp_ntz")
+    jobs.run(jobs.daily_counts_stream(spark, job, schema, listing, max_files=1))
+    return job
+
+
+def test_each_batch_holds_all_days_so_that_the_next_reads_no_other(spark, scratch):
+    job = _days_file_by_file(spark, scratch)
+    held = spark.read.parquet(job.sink).groupBy("batch_id").agg(F.sort_array(F.collect_list(F.dayofmonth("day"))).alias("days"))
+    assert dict(held.collect()) == {0: [1], 1: [1, 2], 2: [1, 2]}
+    assert sorted((r.day.day, r.rows, r.avg_stress) for r in jobs.daily_counts_result(spark, job.sink).collect()) == [(1, 1, 5.0), (2, 1, 7.0)]
