@@ -259,3 +259,9 @@ def test_each_batch_holds_all_days_so_that_the_next_reads_no_other(spark, scratc
     held = spark.read.parquet(job.sink).groupBy("batch_id").agg(F.sort_array(F.collect_list(F.dayofmonth("day"))).alias("days"))
     assert dict(held.collect()) == {0: [1], 1: [1, 2], 2: [1, 2]}
     assert sorted((r.day.day, r.rows, r.avg_stress) for r in jobs.daily_counts_result(spark, job.sink).collect()) == [(1, 1, 5.0), (2, 1, 7.0)]
+
+
+def test_days_close_with_the_batch_that_passes_their_deadline(spark, scratch):
+    job = _days_file_by_file(spark, scratch)
+    closed = jobs.closed_days_result(spark, job.sink).collect()
+    assert [(r.day.day, r.batch_id, r.rows, r.dropped_rows) for r in closed] == [(1, 2, 1, 1)]
