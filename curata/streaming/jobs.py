@@ -47,6 +47,10 @@ DAY_GRACE_DAYS = 30
 # A micro-batch costs about the same for one small file as for hundreds.
 FILES_PER_BATCH = 1000
 
+# Every micro-batch loads and commits each part of a stream's state, however little it holds.
+# So a state with a row per bucket, day or folder has few parts.
+FEW_PARTS = 4
+
 
 @dataclass
 class Stream:
@@ -72,6 +76,23 @@ def sink_stream(spark: SparkSession, sink: str) -> DataFrame:
     return spark.readStream.schema(spark.read.parquet(sink).schema).parquet(sink)
 
 
+def in_parts(spark: SparkSession, parts: int | None) -> SparkSession:
+    """A session like ``spark`` for a stream that keeps its state in ``parts`` parts, at most as many as its shuffles have.
+
+    Spark takes their number from the session in which a stream first starts, and keeps it in
+    the checkpoint from then on.  ``spark`` itself is not changed, and serves where ``parts`` is None.
+    """
+    name = "spark.sql.shuffle.partitions"
+    if parts is None or parts >= int(spark.conf.get(name)):
+        return spark
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if own.conf.get(key, None) != value:
+            own.conf.set(key, value)
+    own.conf.set(name, parts)
+    return own
+
+
 def _start(writer, trigger) -> StreamingQuery:
     return writer.trigger(**(trigger or AVAILABLE_NOW)).start()
 
@@ -128,7 +149,7 @@ def _update(df: DataFrame, out: str, checkpoint: str, trigger) -> StreamingQuery
 
 def bucket_counts_stream(spark, curated_sink: str, out: str, checkpoint: str, cut_points, trigger=None) -> StreamingQuery:
     """Running rows per stress bucket by fixed cut points; unlabelled rows not counted."""
-    rows = with_bucket_label(sink_stream(spark, curated_sink), cut_points)
+    rows = with_bucket_label(sink_stream(in_parts(spark, FEW_PARTS), curated_sink), cut_points)
     counts = rows.where(F.col("stress_bucket").isNotNull()).groupBy("stress_bucket").agg(F.count(F.lit(1)).alias("rows"))
     return _update(counts, out, checkpoint, trigger)
 

@@ -265,3 +265,15 @@ def test_days_close_with_the_batch_that_passes_their_deadline(spark, scratch):
     job = _days_file_by_file(spark, scratch)
     closed = jobs.closed_days_result(spark, job.sink).collect()
     assert [(r.day.day, r.batch_id, r.rows, r.dropped_rows) for r in closed] == [(1, 2, 1, 1)]
+
+
+def _state_parts(query):
+    """In how many parts the finished ``query`` keeps its state."""
+    return {s.numShufflePartitions for s in jobs.run(query).lastProgress.stateOperators}
+
+
+def test_bucket_counts_have_a_state_of_few_parts(spark, scratch):
+    job, shuffles = _curated_at_once(spark, scratch), spark.conf.get("spark.sql.shuffle.partitions")
+    out = os.path.join(scratch, "buckets")
+    assert _state_parts(jobs.bucket_counts_stream(spark, job.sink, out, out + "_cp", (4.0, 6.0))) == {jobs.FEW_PARTS}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == shuffles
