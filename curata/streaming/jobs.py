@@ -163,7 +163,7 @@ CHARTS = ("stress_level", "age", "gender")
 
 def chart_counts_stream(spark, curated_sink: str, out: str, checkpoint: str, trigger=None) -> StreamingQuery:
     """Running rows per (chart, value) for the stress level, age and gender charts."""
-    rows = sink_stream(spark, curated_sink)
+    rows = sink_stream(in_parts(spark, FEW_PARTS), curated_sink)
     pairs = F.array(*[F.struct(F.lit(c).alias("chart"), F.col(c).cast("string").alias("value")) for c in CHARTS])
     exploded = rows.select(F.explode(pairs).alias("p")).select("p.chart", "p.value")
     counts = exploded.groupBy("chart", "value").agg(F.count(F.lit(1)).alias("rows"))

@@ -277,3 +277,8 @@ def test_bucket_counts_have_a_state_of_few_parts(spark, scratch):
     out = os.path.join(scratch, "buckets")
     assert _state_parts(jobs.bucket_counts_stream(spark, job.sink, out, out + "_cp", (4.0, 6.0))) == {jobs.FEW_PARTS}
     assert spark.conf.get("spark.sql.shuffle.partitions") == shuffles
+
+
+def test_chart_counts_have_a_state_of_few_parts(spark, scratch):
+    job, out = _curated_at_once(spark, scratch), os.path.join(scratch, "charts")
+    assert _state_parts(jobs.chart_counts_stream(spark, job.sink, out, out + "_cp")) == {jobs.FEW_PARTS}
