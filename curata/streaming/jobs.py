@@ -48,8 +48,9 @@ DAY_GRACE_DAYS = 30
 FILES_PER_BATCH = 1000
 
 # Every micro-batch loads and commits each part of a stream's state, however little it holds.
-# So a state with a row per bucket, day or folder has few parts.
+# So a state with a row per bucket, day or folder has few parts, others one for so many rows.
 FEW_PARTS = 4
+ROWS_PER_PART = 100_000
 
 
 @dataclass
@@ -76,6 +77,11 @@ def sink_stream(spark: SparkSession, sink: str) -> DataFrame:
     return spark.readStream.schema(spark.read.parquet(sink).schema).parquet(sink)
 
 
+def state_parts(rows: int) -> int:
+    """Parts for a state that keeps something of each of about ``rows`` rows over the life of its stream."""
+    return max(2 * FEW_PARTS, -(-rows // ROWS_PER_PART))
+
+
 def in_parts(spark: SparkSession, parts: int | None) -> SparkSession:
     """A session like ``spark`` for a stream that keeps its state in ``parts`` parts, at most as many as its shuffles have.
 
@@ -108,9 +114,12 @@ def run(query: StreamingQuery) -> StreamingQuery:
 # ---------------------------------------------------------------- curated forms
 
 
-def curate_stream(spark: SparkSession, job: Stream, schema, types: dict, trigger=None) -> StreamingQuery:
-    """Append each new distinct typed row once to a Parquet sink."""
-    rows = typed_rows(arrivals(spark, job.source, schema), types)
+def curate_stream(spark: SparkSession, job: Stream, schema, types: dict, trigger=None, parts: int | None = None) -> StreamingQuery:
+    """Append each new distinct typed row once to a Parquet sink.
+
+    ``parts`` of the state (see ``state_parts``) are as many as the session's shuffles have unless given.
+    """
+    rows = typed_rows(arrivals(in_parts(spark, parts), job.source, schema), types)
     digest = row_digest(rows.columns)
     rows = rows.withColumns(digest).dropDuplicates(list(digest)).drop(*digest)
     writer = (
@@ -122,12 +131,12 @@ def curate_stream(spark: SparkSession, job: Stream, schema, types: dict, trigger
     return _start(writer, trigger)
 
 
-def curate_responses_stream(spark, job: Stream, schema, trigger=None) -> StreamingQuery:
-    return curate_stream(spark, job, schema, RESPONSE_TYPES, trigger=trigger)
+def curate_responses_stream(spark, job: Stream, schema, trigger=None, parts: int | None = None) -> StreamingQuery:
+    return curate_stream(spark, job, schema, RESPONSE_TYPES, trigger=trigger, parts=parts)
 
 
-def curate_assessments_stream(spark, job: Stream, schema, trigger=None) -> StreamingQuery:
-    return curate_stream(spark, job, schema, ASSESSMENT_TYPES, trigger=trigger)
+def curate_assessments_stream(spark, job: Stream, schema, trigger=None, parts: int | None = None) -> StreamingQuery:
+    return curate_stream(spark, job, schema, ASSESSMENT_TYPES, trigger=trigger, parts=parts)
 
 
 def curated_rows(spark: SparkSession, sink: str) -> DataFrame:

@@ -282,3 +282,13 @@ def test_bucket_counts_have_a_state_of_few_parts(spark, scratch):
 def test_chart_counts_have_a_state_of_few_parts(spark, scratch):
     job, out = _curated_at_once(spark, scratch), os.path.join(scratch, "charts")
     assert _state_parts(jobs.chart_counts_stream(spark, job.sink, out, out + "_cp")) == {jobs.FEW_PARTS}
+
+
+def test_curated_rows_have_a_state_of_as_many_parts_as_asked_for(spark, scratch):
+    rows = [(1, "5", None, "a"), (1, "5", None, "b"), (1, None, "5", "c")]
+    job, schema = _waiting_files(spark, scratch, "student_id bigint, stress_level string, assessed_on string, source_file string", rows)
+    assert _state_parts(jobs.curate_assessments_stream(spark, job, schema, parts=3)) == {3}
+    _place(spark, [(1, "5", None, "d"), (2, "5", None, "d")], schema, job.source, "later", datetime(2025, 9, 9))
+    assert _state_parts(jobs.curate_assessments_stream(spark, job, schema)) == {3}
+    assert sorted(map(tuple, jobs.curated_rows(spark, job.sink).collect()), key=str) == [(1, 5.0, None), (1, None, "5"), (2, 5.0, None)]
+    assert [jobs.state_parts(n) for n in (0, 800_001, 10**8)] == [8, 9, 1000]
