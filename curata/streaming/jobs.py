@@ -185,7 +185,7 @@ def chart_counts_result(spark, out: str) -> DataFrame:
 
 def headline_stream(spark, curated_sink: str, out: str, checkpoint: str, trigger=None) -> StreamingQuery:
     """Running row count and 2-decimal means of the headline measures."""
-    return _update(kpis(sink_stream(spark, curated_sink), MEASURES), out, checkpoint, trigger)
+    return _update(kpis(sink_stream(in_parts(spark, FEW_PARTS), curated_sink), MEASURES), out, checkpoint, trigger)
 
 
 def headline_result(spark, out: str) -> DataFrame:

@@ -292,3 +292,8 @@ def test_curated_rows_have_a_state_of_as_many_parts_as_asked_for(spark, scratch)
     assert _state_parts(jobs.curate_assessments_stream(spark, job, schema)) == {3}
     assert sorted(map(tuple, jobs.curated_rows(spark, job.sink).collect()), key=str) == [(1, 5.0, None), (1, None, "5"), (2, 5.0, None)]
     assert [jobs.state_parts(n) for n in (0, 800_001, 10**8)] == [8, 9, 1000]
+
+
+def test_headline_metrics_have_a_state_of_few_parts(spark, scratch):
+    job, out = _curated_at_once(spark, scratch), os.path.join(scratch, "headline")
+    assert _state_parts(jobs.headline_stream(spark, job.sink, out, out + "_cp")) == {jobs.FEW_PARTS}
