@@ -277,7 +277,7 @@ def parse_uploads_stream(spark, job: Stream, schema, quarantine: str, trigger=No
 
 def landing_manifest_stream(spark, job: Stream, schema, required=REQUIRED_FORMS, trigger=None) -> StreamingQuery:
     """Per drop folder, keep match tallies for the required forms as files appear."""
-    listing = arrivals(spark, job.source, schema)
+    listing = arrivals(in_parts(spark, FEW_PARTS), job.source, schema)
     return _update(folder_tallies(listing, required), job.sink, job.checkpoint, trigger)
 
 

@@ -297,3 +297,9 @@ def test_curated_rows_have_a_state_of_as_many_parts_as_asked_for(spark, scratch)
 def test_headline_metrics_have_a_state_of_few_parts(spark, scratch):
     job, out = _curated_at_once(spark, scratch), os.path.join(scratch, "headline")
     assert _state_parts(jobs.headline_stream(spark, job.sink, out, out + "_cp")) == {jobs.FEW_PARTS}
+
+
+def test_landing_manifest_has_a_state_of_few_parts(spark, scratch):
+    rows = [("/l/d/Stress_Dataset.csv", "/l/d", "Stress_Dataset.csv", 5)]
+    job, schema = _waiting_files(spark, scratch, "path string, folder string, file_name string, size_bytes bigint", rows)
+    assert _state_parts(jobs.landing_manifest_stream(spark, job, schema)) == {jobs.FEW_PARTS}
