@@ -232,7 +232,7 @@ def daily_counts_stream(
     are added up before the shuffle, so a busy day costs no more than others.
     """
     files, _ = broadcast_if_small(listing.select(F.col("path").alias("source_file"), "modified_at"))
-    raw = arrivals(spark, job.source, schema, max_files)
+    raw = arrivals(in_parts(spark, FEW_PARTS), job.source, schema, max_files)
     rows = typed_rows(raw, RESPONSE_TYPES, keep=("source_file",)).join(files, "source_file")
     day = F.to_date(F.col("submit_time"))
     deadline, arrival = day_start_micros(F.date_add(day, grace_days + 1)), epoch_micros(F.col("modified_at"))

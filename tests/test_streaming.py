@@ -303,3 +303,10 @@ def test_landing_manifest_has_a_state_of_few_parts(spark, scratch):
     rows = [("/l/d/Stress_Dataset.csv", "/l/d", "Stress_Dataset.csv", 5)]
     job, schema = _waiting_files(spark, scratch, "path string, folder string, file_name string, size_bytes bigint", rows)
     assert _state_parts(jobs.landing_manifest_stream(spark, job, schema)) == {jobs.FEW_PARTS}
+
+
+def test_days_have_a_state_of_few_parts(spark, scratch):
+    job, schema = _waiting_files(spark, scratch, RAW_SCHEMA, [_row(1, "5", "2025-09-01", src="0")])
+    listing = spark.createDataFrame([("0", datetime(2025, 9, 1))], "path string, modified_at timestamp_ntz")
+    assert _state_parts(jobs.daily_counts_stream(spark, job, schema, listing)) == {jobs.FEW_PARTS}
+    assert [(r.day.day, r.rows) for r in jobs.daily_counts_result(spark, job.sink).collect()] == [(1, 1)]
