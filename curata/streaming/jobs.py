@@ -319,14 +319,17 @@ def master_pairs_stream(
     hot_keys=(),
     salt_buckets: int = 8,
     trigger=None,
+    parts: int | None = None,
 ) -> StreamingQuery:
     """Append every (response, assessment) pair of equal student id once, as either arrives.
 
     A stream-stream inner join: each side's rows wait in state for matches from the
     other, so a pair is written when its later half arrives, whichever side that is.
     Keys known to be hot (a shared account, say, from a batch ``hot_keys`` pass) are
-    salted so their state is spread over several partitions.
+    salted so their state is spread over several partitions.  ``parts`` are those of the
+    state, which holds the rows of both sides.
     """
+    spark = in_parts(spark, parts)
     left, right = _master_sides(sink_stream(spark, left_sink), sink_stream(spark, right_sink), cut_points)
     salted_left, salted_right = _salted_sides(left, right, hot_keys, salt_buckets)
     joined = salted_left.join(salted_right, ["student_id", "__salt"]).drop("__salt")

@@ -310,3 +310,13 @@ def test_days_have_a_state_of_few_parts(spark, scratch):
     listing = spark.createDataFrame([("0", datetime(2025, 9, 1))], "path string, modified_at timestamp_ntz")
     assert _state_parts(jobs.daily_counts_stream(spark, job, schema, listing)) == {jobs.FEW_PARTS}
     assert [(r.day.day, r.rows) for r in jobs.daily_counts_result(spark, job.sink).collect()] == [(1, 1)]
+
+
+def test_master_pairs_have_a_state_of_as_many_parts_as_asked_for(spark, scratch):
+    # Made-up curated sinks.
+    left, right, pairs = (os.path.join(scratch, n) for n in ("left", "right", "pairs"))
+    spark.createDataFrame([(1, "x", 5.0), (2, "y", 5.0)], "student_id bigint, comments string, stress_level double").write.parquet(left)
+    spark.createDataFrame([(1, 11), (1, 12)], "student_id bigint, anxiety_score int").write.parquet(right)
+    assert _state_parts(jobs.master_pairs_stream(spark, left, right, pairs, pairs + "_cp", (4.0, 6.0), hot_keys=[1], parts=3)) == {3}
+    master = jobs.master_result(spark, left, right, pairs, (4.0, 6.0)).collect()
+    assert sorted((r.student_id, r.anxiety_score or 0) for r in master) == [(1, 11), (1, 12), (2, 0)]
