@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curata.llm.shared import components, read, written
@@ -21,13 +21,11 @@ from curata.llm.sketches import keys, shingle_sets, sketch
 from curata.llm.tokens import small_batches
 from curata.llm.words import text_blocks
 
-#: A part that more nodes share says little, as frequent passages do.
-COMMON = 16
-#: Sets of up to so many shingles have a part for each of them in both of their size bands.  In a
-#: band where so many parts are rarer that similar sets share one, a node does without the common ones.
+#: Sets of up to so many shingles have a part for each of them in both of their size bands.
 SMALL = 24
 #: Nodes that have to share more shingles than this outside a centre's set meet in about so many.
-MEET_IN = 16
+#: They do without the ``SPARED`` most frequent of these: a similar pair has no more in common once in ten million times.
+MEET_IN, SPARED = 22, 2
 #: Ids that are sent to every task to pick rows before these are shuffled; 1,000,000 take some 20 MB.
 SENT_IDS = 1_000_000
 
@@ -53,21 +51,33 @@ def document_sets(documents: DataFrame, width: int) -> DataFrame:
                 each = lambda f: [None if s is None else f(s) for s in some]
                 yield pa.RecordBatch.from_arrays([
                     batch.column(1).slice(at, len(part)), batch.column(2).slice(at, len(part)), pa.array(np.diff(starts)), pa.array(each(lambda s: int(np.bitwise_xor.reduce(s).view(np.int64))), pa.int64()),
-                    pa.array(each(lambda s: int(s.sum(dtype=np.uint64).view(np.int64))), pa.int64()), pa.array(each(lambda s: keys(s).view(np.int64)), pa.list_(pa.int64())),
+                    pa.array(each(lambda s: int(s.sum(dtype=np.uint64).view(np.int64))), pa.int64()), pa.array(each(lambda s: [k.view(np.int64) for k in keys(s)]), pa.list_(pa.list_(pa.int64()))),
                     pa.array(each(sketch), pa.binary()), pa.array(each(lambda s: np.unique((s >> np.uint64(32)).astype("<u4")).tobytes()), pa.binary()),
                 ], ["doc_id", "text_hash", "n_shingles", "first", "second", "keys", "sketch", "shingles"])
 
-    return documents.select("text", F.col("doc_id").cast("long"), F.xxhash64("text")).mapInArrow(build, "doc_id long, text_hash long, n_shingles long, first long, second long, keys array<long>, sketch binary, shingles binary")
+    return documents.select("text", F.col("doc_id").cast("long"), F.xxhash64("text")).mapInArrow(build, "doc_id long, text_hash long, n_shingles long, first long, second long, keys array<array<long>>, sketch binary, shingles binary")
 
 
-def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The written ``pairs`` with the sketches and sets of both nodes."""
+def _spare(size: Column, parts: Column, similarity: float) -> Column:
+    """How many of its most frequent parts in a size band a set of ``size`` shingles can do without.
+
+    A similar set has at least ``similarity`` of these shingles, and differs from this one in
+    ``size * (1 - similarity) / similarity`` at most, each of which changes one part.  All
+    other parts are shared, and the rarest of them is left to both sets if each spares one
+    less than it is bound to share.
+    """
+    bound = F.when(size <= SMALL, F.ceil(similarity * size)).otherwise(parts - F.floor(size * (1 - similarity) / similarity))
+    return F.greatest(F.lit(0), bound - 1)
+
+
+def _with_both(pairs: DataFrame, sets: DataFrame, *names: str) -> DataFrame:
+    """The written ``pairs`` (a, b) with the columns ``names`` of both nodes: those of a, then those of b."""
 
     def side(name: str) -> DataFrame:
         met = _only(sets, pairs.select(F.col(name).alias("node")).distinct(), "node")
-        return met.select(F.col("node").alias(name), F.col("sketch").alias(f"{name}_sketch"), F.col("shingles").alias(f"{name}_set"))
+        return met.select(F.col("node").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in names])
 
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_sketch", "b_sketch", "a_set", "b_set")
+    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", *[f"{side}_{c}" for side in "ab" for c in names])
 
 
 def _around_centres(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -93,26 +103,32 @@ def _around_centres(pairs: DataFrame, sets: DataFrame, similarity: float) -> Dat
             types = [pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.list_(pa.int32())]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *(pa.array(c, t) for c, t in zip(columns, types))], ["centre", "node", "centre_size", "size", "common", "whole", "outside"])
 
-    return _with_sets(pairs, sets).drop("a_sketch", "b_sketch").mapInArrow(compare, "centre long, node long, centre_size long, size long, common long, whole boolean, outside array<int>")
+    return _with_both(pairs, sets, "shingles").mapInArrow(compare, "centre long, node long, centre_size long, size long, common long, whole boolean, outside array<int>")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) of nodes whose sets are similar; sketches rule out most of the others."""
+    """The written ``pairs`` (a, b) of nodes whose sets are similar.
 
-    def compare(batches):
+    Sketches rule out most of the others, so that few pairs need the sets, which are much larger.
+    """
+
+    def may_be(batches):
+        for batch in small_batches(batches, 1024):
+            size = np.add(*(batch.column(i).to_numpy() for i in (2, 4)))
+            x, y = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint64).reshape(len(size), -1) for i in (3, 5))
+            differ = np.bitwise_count(x ^ y).sum(1, dtype=np.int64)
+            yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(size - differ >= similarity * (size + differ)))
+
+    def are(batches):
         for batch in small_batches(batches, 1024):
             keep = []
-            for x, y, p, q in zip(*(c.to_pylist() for c in batch.columns[2:])):
-                size = (len(p) + len(q)) // 4
-                differ = (int.from_bytes(x) ^ int.from_bytes(y)).bit_count()
-                if size - differ >= similarity * (size + differ):
-                    both = len(np.intersect1d(np.frombuffer(p, "<u4"), np.frombuffer(q, "<u4"), assume_unique=True))
-                    keep.append(both >= similarity * (size - both))
-                else:
-                    keep.append(False)
+            for p, q in zip(*(c.to_pylist() for c in batch.columns[2:])):
+                both = len(np.intersect1d(np.frombuffer(p, "<u4"), np.frombuffer(q, "<u4"), assume_unique=True))
+                keep.append(both >= similarity * ((len(p) + len(q)) // 4 - both))
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return _with_sets(pairs, sets).mapInArrow(compare, "a long, b long")
+    close = written(_with_both(pairs, sets, "n_shingles", "sketch").mapInArrow(may_be, "a long, b long"), "close")
+    return _with_both(close, sets, "shingles").mapInArrow(are, "a long, b long")
 
 
 def _pairs_left(around: DataFrame, found: DataFrame, similarity: float) -> DataFrame:
@@ -122,6 +138,7 @@ def _pairs_left(around: DataFrame, found: DataFrame, similarity: float) -> DataF
     mixed = around.groupBy("centre").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("size").alias("least_size")).where("low < high")
     placed = written(around.join(mixed.select("centre", "least_size"), "centre"), "around")
     apart = (F.col("x.centre") == F.col("y.centre")) & (F.col("x.component") != F.col("y.component"))
+    apart &= F.least("x.size", "y.size") >= similarity * F.greatest("x.size", "y.size")
     # What two sets have in common beyond this has to lie outside the centre's set.
     needed = share * (F.col("x.size") + F.col("y.size")) - F.least("x.common", "y.common")
     columns = [F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")]
@@ -129,12 +146,15 @@ def _pairs_left(around: DataFrame, found: DataFrame, similarity: float) -> DataF
     # A node that has to share several shingles can spare its most frequent ones but for one.  It
     # spares half of ``MEET_IN`` at most, so that it still meets nodes that hold a part of theirs.
     partner = F.greatest("least_size", similarity * F.col("size"))
-    spare = F.when(F.col("whole"), F.greatest(F.lit(0), F.least(F.lit(MEET_IN // 2), F.ceil(share * (F.col("size") + partner) - F.col("common") - 1e-6) - 1))).otherwise(0)
+    spare = F.when(F.col("whole"), F.greatest(F.lit(0), F.least(F.lit(MEET_IN // 2), F.ceil(share * (F.col("size") + partner) - F.col("common") - 1e-6) - 1))).otherwise(SPARED)
     met = placed.select("centre", "node", "component", "size", "common", "whole", spare.alias("spare"), F.explode("outside").alias("shingle"))
     met = met.join(met.groupBy("centre", "shingle").agg(F.count("*").alias("nodes")).where("nodes > 1"), ["centre", "shingle"])
-    frequent = Window.partitionBy("centre", "node").orderBy(F.desc("nodes"), "shingle")
-    met = written(met.withColumn("nth", F.row_number().over(frequent)).where("nth > spare").drop("nth", "nodes"), "met")
-    met = met.alias("x").join(met.alias("y"), apart & (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.node") < F.col("y.node")))
+    own = Window.partitionBy("centre", "node")
+    met = met.withColumns({"held": F.count("*").over(own), "nth": F.row_number().over(own.orderBy(F.desc("nodes"), "shingle"))})
+    met = written(met.where("nth > spare").drop("nth", "nodes"), "met")
+    # Two nodes can't share more than either holds.
+    enough = ~F.col("x.whole") | ~F.col("y.whole") | (F.least("x.held", "y.held") >= needed)
+    met = met.alias("x").join(met.alias("y"), apart & enough & (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.node") < F.col("y.node")))
     met = met.select("x.centre", *columns, (needed - F.col("x.spare") - F.col("y.spare")).alias("needed"), (F.col("x.whole") & F.col("y.whole")).alias("whole"))
     met = met.groupBy("centre", "a", "b", "needed", "whole").agg(F.count("*").alias("n")).where("n >= needed or not whole").select("a", "b")
 
@@ -158,14 +178,12 @@ def link_documents(documents: DataFrame, similarity: float = 0.75, width: int =
     nodes = written(sets.where("n_shingles > 0").groupBy("first", "second", "n_shingles").agg(F.min("row").alias("node"), F.min("doc_id").alias("doc_id")), "nodes")
     own = _only(sets, nodes.select(F.col("node").alias("row")), "row").withColumnRenamed("row", "node")
 
-    # Larger sets have only a sample of their parts here, and may differ in all the rarer ones: they keep the common parts.
-    meets = own.select("node", "n_shingles", F.posexplode("keys").alias("nth", "key")).withColumn("band", F.col("nth") >= F.col("n_shingles"))
+    meets = own.select("node", "n_shingles", F.posexplode("keys").alias("band", "keys"))
+    meets = meets.select("node", "band", _spare(F.col("n_shingles"), F.size("keys"), least).alias("spare"), F.explode("keys").alias("key"))
     shared = meets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    meets = written(meets.drop("nth").join(shared, "key"), "meets")
-    others = meets.groupBy("node").agg(F.avg("n").alias("others"))
-    spared = meets.where(F.col("n_shingles") <= SMALL).groupBy("node", "n_shingles", "band").agg(F.count_if(F.col("n") > COMMON).alias("common"))
-    spared = spared.where(F.col("common") < least * F.col("n_shingles")).select("node", "band", F.lit(True).alias("spared"))
-    meets = meets.join(others, "node").join(spared, ["node", "band"], "left").where((F.col("n") <= COMMON) | F.col("spared").isNull()).select("node", "key", "others")
+    meets = written(meets.join(shared, "key"), "meets")
+    common = Window.partitionBy("node", "band").orderBy(F.desc("n"), "key")
+    meets = meets.withColumns({"others": F.avg("n").over(Window.partitionBy("node")), "nth": F.row_number().over(common)}).where("nth > spare").select("node", "key", "others")
     centres = meets.groupBy("key").agg(F.max(F.struct("others", "node")).alias("centre"), F.count("*").alias("n")).where("n > 1").select("key", "centre.node")
     pairs = meets.select("key", F.col("node").alias("b")).join(centres.withColumnRenamed("node", "a"), "key").where("a != b").select("a", "b").distinct()
 

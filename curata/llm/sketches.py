@@ -54,10 +54,10 @@ def band_keys(shingles: np.ndarray, band: int) -> np.ndarray:
     return mixed(mixed(np.bitwise_xor.reduceat(held, starts)) ^ salt ^ part[starts].astype(np.uint64)) if len(starts) else held
 
 
-def keys(shingles: np.ndarray) -> np.ndarray:
-    """Keys for the set's own size band and the next, where it meets sets up to a third larger."""
+def keys(shingles: np.ndarray) -> list[np.ndarray]:
+    """Keys for the set's own size band and for the next, where it meets sets up to a third larger."""
     band = int(np.log(len(shingles)) / _RATIO + 1e-9)
-    return np.concatenate([band_keys(shingles, band), band_keys(shingles, band + 1)])
+    return [band_keys(shingles, band), band_keys(shingles, band + 1)]
 
 
 def sketch(shingles: np.ndarray) -> bytes:

@@ -234,7 +234,31 @@ def beside_groups(spark):
     return spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(3).persist()
 
 
-@pytest.mark.parametrize("table", ["documents", "copies", "beside_groups"])
+@pytest.fixture(scope="module")
+def around_passages(spark):
+    """Made-up documents that share frequent passages, and copies of some with 4 to 6 other words at the end."""
+    rng = random.Random(23)
+    run = lambda n: ["".join(rng.choices("abcdefghij", k=8)) for _ in range(n)]
+    frequent = [run(12) for _ in range(4)]
+    texts = [frequent[0] + frequent[1 + i % 3] + run(20) for i in range(240)]
+    texts += [t[:-n] + run(n) for i, t in enumerate(texts[::4]) for n in [4 + i % 3]]
+    return spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(3).persist()
+
+
+def test_frequent_passages_bring_few_documents_together(around_passages, monkeypatch):
+    rows, write = Counter(), shingle_join.written
+
+    def written(df, name):
+        df = write(df, name)
+        rows[name] += df.count()
+        return df
+
+    monkeypatch.setattr(shingle_join, "written", written)
+    assert shingle_join.link_documents(around_passages).count() == 300
+    assert 40 <= rows["pairs"] + rows["pairs-left"] <= 300
+
+
+@pytest.mark.parametrize("table", ["documents", "copies", "beside_groups", "around_passages"])
 def test_similar_documents_link(table, request):
     documents = request.getfixturevalue(table)
     rows = documents.select("doc_id", "text").collect()
